@@ -325,3 +325,74 @@ SELECT 'channels', CAST(row_number() OVER (ORDER BY campaignId ASC NULLS FIRST)
 FROM top_channels
 QUALIFY row_number() OVER (ORDER BY campaignId ASC NULLS FIRST) <= 25
 """
+
+# Raw shard lines: each file's first line is its header; data lines are
+# tokenized with a CSV regex and bound to the header by column name.
+_JSON_STRING = "(''[^'']*''|\"([^\"\\\\]|\\\\.)*\")"
+_JSON_SCALAR = "(" + _JSON_STRING + "|-?[0-9]+([.][0-9]+)?|true|false|null)"
+_FLAT_OBJECT = (
+    "\\s*\\{\\s*(" + _JSON_STRING + "\\s*:\\s*" + _JSON_SCALAR
+    + "(\\s*,\\s*" + _JSON_STRING + "\\s*:\\s*" + _JSON_SCALAR + ")*)?\\s*\\}\\s*"
+)
+
+CLASSIFIED_LINES_CTE = f"""
+l AS (
+  SELECT sourceFile, lineNo, regexp_replace(line, '\\r$', '') AS text
+  FROM clickstream_shard_lines
+), h AS (
+  SELECT sourceFile, min(lineNo) AS hno,
+         string_split(regexp_replace(arg_min(text, lineNo), '^' || chr(65279), ''), ',') AS names
+  FROM l GROUP BY sourceFile
+), tok AS (
+  SELECT l.sourceFile, l.lineNo, l.text, h.names,
+         regexp_extract_all(',' || l.text, ',("(?:[^"]|"")*"|[^,"]*)', 1) AS raw
+  FROM l JOIN h USING (sourceFile)
+  WHERE l.lineNo <> h.hno AND l.text <> ''
+), vals AS (
+  SELECT *, list_transform(raw, lambda x: CASE WHEN x = '' THEN NULL
+                                          WHEN x LIKE '"%"' THEN replace(substr(x, 2, length(x) - 2), '""', '"')
+                                          ELSE x END) AS v
+  FROM tok
+), bound AS (
+  SELECT sourceFile, lineNo, text, len(raw) <> len(names) AS badLine,
+         v[list_position(names, 'userId')] AS userId,
+         v[list_position(names, 'eventId')] AS eventId,
+         v[list_position(names, 'eventType')] AS eventType,
+         v[list_position(names, 'eventTime')] AS eventTimeText,
+         v[list_position(names, 'attributes')] AS attributes
+  FROM vals
+), typed AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(eventTimeText, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                THEN try_strptime(eventTimeText, '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(eventTimeText, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
+                THEN try_strptime(eventTimeText, '%Y-%m-%dT%H:%M:%SZ') END AS eventTime
+  FROM bound
+), classified AS (
+  SELECT *,
+         CASE WHEN badLine THEN 'bad_line'
+              WHEN eventTime IS NULL THEN 'bad_event_time'
+              WHEN eventType IN ('app_open', 'purchase') AND attributes IS NULL THEN 'missing_attributes'
+              WHEN eventType IN ('app_open', 'purchase')
+                   AND NOT regexp_full_match(attributes, '{_FLAT_OBJECT}') THEN 'bad_attributes'
+         END AS reason
+  FROM typed
+)"""
+
+READ_CLICKSTREAM_SQL = _with(CLASSIFIED_LINES_CTE) + """
+SELECT sourceFile, lineNo, userId, eventId, eventType, eventTime, attributes FROM classified
+"""
+
+CLICKSTREAM_QUARANTINE_SQL = _with(CLASSIFIED_LINES_CTE) + """
+SELECT sourceFile, lineNo, reason, text AS line FROM classified WHERE reason IS NOT NULL
+"""
+
+SHARD_LOAD_AUDIT_SQL = _with(CLASSIFIED_LINES_CTE) + """
+SELECT f.sourceFile, coalesce(c.dataLines, 0) AS dataLines,
+       coalesce(c.dataLines, 0) - coalesce(c.quarantinedRows, 0) AS loadedRows,
+       coalesce(c.quarantinedRows, 0) AS quarantinedRows
+FROM (SELECT DISTINCT sourceFile FROM clickstream_shard_lines) f
+LEFT JOIN (SELECT sourceFile, count(*) AS dataLines,
+                  count(*) FILTER (WHERE reason IS NOT NULL) AS quarantinedRows
+           FROM classified GROUP BY sourceFile) c USING (sourceFile)
+"""

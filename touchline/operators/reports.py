@@ -21,9 +21,9 @@ _HERE = Path(__file__).parent
 TOP_CAMPAIGNS_SQL = (_HERE / "top_campaigns.sql").read_text()
 TOP_CHANNELS_SQL = (_HERE / "top_channels.sql").read_text()
 
-# Revenue ranking order: revenue descending (nulls last), then campaign id
-# ascending with the null campaign first.
-REVENUE_ORDER = [F.desc_nulls_last("confirmedRevenue"), F.asc_nulls_first("campaignId")]
+def revenue_order() -> list[Column]:
+    """Revenue descending (nulls last), then campaign id ascending, null first."""
+    return [F.desc_nulls_last("confirmedRevenue"), F.asc_nulls_first("campaignId")]
 
 
 def _revenue(cost: Column | str = "billingCost") -> Column:
@@ -41,7 +41,7 @@ def campaign_revenue(projection: DataFrame) -> DataFrame:
 
 def top_campaigns(projection: DataFrame, limit: int | None = None) -> DataFrame:
     """Campaigns ranked by confirmed revenue; ``limit`` keeps the first rows."""
-    return _limited(campaign_revenue(projection).orderBy(*REVENUE_ORDER), limit)
+    return _limited(campaign_revenue(projection).orderBy(*revenue_order()), limit)
 
 
 def top_campaigns_sql(
@@ -186,7 +186,7 @@ def campaign_report_with_top_channel(projection: DataFrame) -> DataFrame:
         "confirmedRevenue",
         "matchedPurchases",
         F.col("p.channelId").alias("topChannel"),
-    ).orderBy(*REVENUE_ORDER)
+    ).orderBy(*revenue_order())
 
 
 def campaign_report_enriched(
@@ -210,7 +210,7 @@ def campaign_report_enriched(
             "confirmedRevenue",
             F.coalesce(F.col("_known"), F.lit(False)).alias("inCatalog"),
         )
-        .orderBy(*REVENUE_ORDER)
+        .orderBy(*revenue_order())
     )
 
 

@@ -19,6 +19,7 @@ from touchline.operators import events as event_ops
 from touchline.operators import reports
 from touchline.operators import sessions as session_ops
 from touchline.plans import refresh
+from touchline.sources import clickstream_csv
 from touchline.sources import ledger as ledger_source
 from touchline.sources import tables
 from touchline.sources.store import new_store
@@ -69,6 +70,21 @@ def clickstream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_ops.dedupe_events(_events(spark, tables_dir))
 
 
+# Raw shard lines ---------------------------------------------------------
+
+
+def read_clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clickstream_csv.read_clickstream(tables.shard_lines(spark, tables_dir))
+
+
+def clickstream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clickstream_csv.clickstream_quarantine(tables.shard_lines(spark, tables_dir))
+
+
+def shard_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clickstream_csv.shard_load_audit(tables.shard_lines(spark, tables_dir))
+
+
 # Sessions ----------------------------------------------------------------
 
 

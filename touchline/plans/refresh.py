@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.attribution import attribute_purchases
-from touchline.operators.reports import REVENUE_ORDER, top_campaigns, top_channels
+from touchline.operators.reports import revenue_order, top_campaigns, top_channels
 from touchline.operators.sessions import sessionize
 from touchline.schemas import PROJECTION_COLUMNS, PROJECTION_RECORD, hold_to_record
 from touchline.sources.ledger import read_purchases
@@ -77,7 +77,7 @@ def refresh_and_report(
     refresh_projection(events, ledger, path)
     campaigns = top10_campaigns(spark, path).select(
         F.lit("campaigns").alias("report"),
-        F.row_number().over(Window.orderBy(*REVENUE_ORDER)).alias("position"),
+        F.row_number().over(Window.orderBy(*revenue_order())).alias("position"),
         "campaignId",
         F.lit(None).cast("string").alias("channelId"),
         "confirmedRevenue",
