@@ -50,6 +50,11 @@ CASES = [
     (jobs.top10_campaigns, ref.TOP10_CAMPAIGNS_SQL, True),
     (jobs.first25_channels, ref.FIRST25_CHANNELS_SQL, True),
     (jobs.refresh_and_report, ref.REFRESH_AND_REPORT_SQL, False),
+    (jobs.ledger_latest_version, ref.LEDGER_LATEST_VERSION_SQL, False),
+    (jobs.projection_ledger_upsert, ref.PROJECTION_LEDGER_UPSERT_SQL, False),
+    (jobs.top_campaigns_current_status, ref.TOP_CAMPAIGNS_CURRENT_STATUS_SQL, True),
+    (jobs.ingest_new_shards, ref.INGEST_NEW_SHARDS_SQL, False),
+    (jobs.incremental_projection_refresh, ref.INCREMENTAL_PROJECTION_REFRESH_SQL, False),
 ]
 
 

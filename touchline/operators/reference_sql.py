@@ -31,17 +31,22 @@ _ORDER = (
     "channelId NULLS FIRST, purchaseId NULLS FIRST"
 )
 
-KEYED_EVENTS_CTE = f"""
+def keyed_events_cte(source: str = "app_clickstream") -> str:
+    """Attribution events of ``source`` with their extracted ids."""
+    return f"""
 keyed AS (
   SELECT userId, eventId, eventType, eventTime,
          eventType = 'purchase' AS isPurchase,
          CASE WHEN eventType = 'app_open' THEN {_attribute_value('campaign_id')} END AS campaignId,
          CASE WHEN eventType = 'app_open' THEN {_attribute_value('channel_id')} END AS channelId,
          CASE WHEN eventType = 'purchase' THEN {_attribute_value('purchase_id')} END AS purchaseId
-  FROM app_clickstream
+  FROM {source}
   WHERE eventType IN ('app_open', 'purchase')
 )"""
 
+
+KEYED_EVENTS_CTE = keyed_events_cte()
+
 NUMBERED_CTE = f"""
 numbered AS (
   SELECT *,
@@ -396,3 +401,53 @@ LEFT JOIN (SELECT sourceFile, count(*) AS dataLines,
                   count(*) FILTER (WHERE reason IS NOT NULL) AS quarantinedRows
            FROM classified GROUP BY sourceFile) c USING (sourceFile)
 """
+
+LEDGER_LATEST_CTE = """
+latest AS (
+  SELECT purchaseId, purchaseTime, billingCost, isConfirmed, recordedAt FROM (
+    SELECT *, row_number() OVER (
+             PARTITION BY purchaseId
+             ORDER BY recordedAt DESC,
+                      CASE WHEN isConfirmed THEN 2 WHEN NOT isConfirmed THEN 1 ELSE 0 END DESC,
+                      billingCost DESC NULLS LAST, sourceFile DESC,
+                      purchaseTime DESC NULLS LAST) AS r
+    FROM (SELECT purchaseId, purchaseTime, recordedAt, sourceFile, isConfirmed,
+                 CASE WHEN regexp_full_match(trim(billingCost), '[+-]?[0-9]+([.][0-9]+)?')
+                      THEN try_cast(trim(billingCost) AS DECIMAL(10, 2)) END AS billingCost
+          FROM purchase_ledger WHERE purchaseId IS NOT NULL))
+  WHERE r = 1
+)"""
+
+PROJECTION_LEDGER_UPSERT_SQL = _with(*_SESSION_BASE, LEDGER_LATEST_CTE) + """
+SELECT s.purchaseId, s.sessionId, s.campaignId, s.channelId,
+       l.purchaseTime, l.billingCost, l.isConfirmed
+FROM sessions s JOIN latest l ON s.purchaseId = l.purchaseId
+"""
+
+TOP_CAMPAIGNS_CURRENT_STATUS_SQL = _with(*_SESSION_BASE, LEDGER_LATEST_CTE) + """
+SELECT s.campaignId, CAST(sum(l.billingCost) AS DECIMAL(20, 2)) AS confirmedRevenue
+FROM sessions s JOIN latest l ON s.purchaseId = l.purchaseId
+WHERE l.isConfirmed
+GROUP BY s.campaignId
+ORDER BY confirmedRevenue DESC NULLS LAST, s.campaignId ASC NULLS FIRST
+"""
+
+LOADED_CLICKSTREAM_CTE = """
+loaded AS (
+  SELECT sourceFile, userId, eventId, eventType, eventTime, attributes FROM app_clickstream
+  UNION ALL
+  SELECT sourceFile, userId, eventId, eventType, eventTime, attributes
+  FROM classified WHERE reason IS NULL
+)"""
+
+INGEST_NEW_SHARDS_SQL = _with(CLASSIFIED_LINES_CTE, LOADED_CLICKSTREAM_CTE) + "SELECT * FROM loaded\n"
+
+INCREMENTAL_PROJECTION_REFRESH_SQL = _with(
+    CLASSIFIED_LINES_CTE,
+    LOADED_CLICKSTREAM_CTE,
+    keyed_events_cte("loaded"),
+    NUMBERED_CTE,
+    SESSIONS_CTE,
+    PURCHASES_CTE,
+    PROJECTION_CTE,
+) + "SELECT * FROM projection\n"

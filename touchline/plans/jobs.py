@@ -18,11 +18,11 @@ from touchline.operators import catalog as catalog_ops
 from touchline.operators import events as event_ops
 from touchline.operators import reports
 from touchline.operators import sessions as session_ops
-from touchline.plans import refresh
+from touchline.plans import maintenance, refresh
 from touchline.sources import clickstream_csv
 from touchline.sources import ledger as ledger_source
 from touchline.sources import tables
-from touchline.sources.store import new_store
+from touchline.sources.store import new_store, overwrite_parquet
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,3 +314,55 @@ def refresh_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.ledger(spark, tables_dir),
         new_store(spark, "projection"),
     )
+
+
+# Maintained stores -------------------------------------------------------
+
+
+def ledger_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the ledger into a current-purchases store; return the store."""
+    store = new_store(spark, "purchases-current")
+    maintenance.merge_ledger(spark, tables.ledger(spark, tables_dir), store)
+    return maintenance.read_current_purchases(spark, store)
+
+
+def projection_ledger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the projection, then merge the ledger's current records into it."""
+    root = new_store(spark, "projection-upsert")
+    events = _events(spark, tables_dir)
+    ledger = tables.ledger(spark, tables_dir)
+    refresh.write_sessions(events, f"{root}/sessions")
+    stored_sessions = spark.read.parquet(f"{root}/sessions")
+    initial = maintenance.build_projection_by_purchase(events, ledger)
+    overwrite_parquet(initial, f"{root}/projection", [maintenance.BUCKET])
+    touched = maintenance.merge_ledger(spark, ledger, f"{root}/purchases")
+    maintenance.upsert_projection(
+        spark, stored_sessions, f"{root}/purchases", f"{root}/projection", touched
+    )
+    return maintenance.read_projection_store(spark, f"{root}/projection")
+
+
+def top_campaigns_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_campaigns(projection_ledger_upsert(spark, tables_dir))
+
+
+def ingest_new_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the newest shard files into the loaded clickstream; return it."""
+    store = maintenance.ClickstreamStore(
+        spark, _events(spark, tables_dir), new_store(spark, "clickstream")
+    )
+    store.ingest(tables.shard_lines(spark, tables_dir))
+    return store.events()
+
+
+def incremental_projection_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the projection, load new shards, then refresh only what they touch."""
+    root = new_store(spark, "incremental")
+    store = maintenance.ClickstreamStore(spark, _events(spark, tables_dir), f"{root}/clickstream")
+    projection = maintenance.IncrementalProjection(
+        spark, store, tables.ledger(spark, tables_dir), f"{root}/attribution"
+    )
+    projection.refresh()
+    store.ingest(tables.shard_lines(spark, tables_dir))
+    projection.refresh()
+    return projection.read()

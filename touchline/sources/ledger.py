@@ -32,14 +32,15 @@ def typed_purchases(ledger: DataFrame) -> DataFrame:
     return hold_to_record(read_purchases(ledger), PURCHASE_RECORD)
 
 
-def latest_ledger_versions(ledger: DataFrame) -> DataFrame:
+def latest_ledger_versions(ledger: DataFrame, keep_source: bool = False) -> DataFrame:
     """One current record per purchase id; null ids drop.
 
     The current record has the latest ``recordedAt``; ties go to a confirmed
     record over an unconfirmed one over one with unknown status, then to the
     larger normalized cost (null last), then to the larger ``sourceFile``.
     The maximum of a struct in that order picks it in one aggregate, which
-    combines map-side before the shuffle on purchase id.
+    combines map-side before the shuffle on purchase id. ``keep_source``
+    also returns the record's ``sourceFile``, which later merges need.
     """
     require_columns(ledger, (*LEDGER_COLUMNS, "recordedAt", "sourceFile"))
     status_rank = (
@@ -68,5 +69,6 @@ def latest_ledger_versions(ledger: DataFrame) -> DataFrame:
             F.col("c.billingCost").alias("billingCost"),
             F.col("c.isConfirmed").alias("isConfirmed"),
             F.col("c.recordedAt").alias("recordedAt"),
+            *([F.col("c.sourceFile").alias("sourceFile")] if keep_source else []),
         )
     )
