@@ -43,15 +43,21 @@ def parse_attributes(text: Column | str) -> Column:
     """JSON object text to ``map<string,string>``; null unless exactly one object.
 
     Keys and strings may use single or double quotes; numbers and booleans
-    become text, JSON null a null value, nested values their JSON text.
+    become text, JSON null a null value, nested values their JSON text. The
+    parse result is bound once through a one-element ``transform``, so the
+    JSON is parsed once per row however often the result is inspected.
     """
     if isinstance(text, str):
         text = F.col(text)
     wrapped = F.from_json(
         F.concat(F.lit("["), text, F.lit("]")), f"array<{ATTRIBUTE_MAP_TYPE}>"
     )
-    single = F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
-    return F.when(single.isNotNull(), _last_value_wins(single))
+
+    def finish(w: Column) -> Column:
+        single = F.get(w, 0)
+        return F.when((F.size(w) == 1) & single.isNotNull(), _last_value_wins(single))
+
+    return F.get(F.transform(F.array(wrapped), finish), 0)
 
 
 def attribute(parsed: Column, key: str) -> Column:

@@ -67,9 +67,11 @@ def extract_keys(parsed: F.Column, event_type: F.Column) -> dict[str, F.Column]:
 
 def extract_attribution_keys(events: DataFrame) -> DataFrame:
     """Attribution events with their campaign, channel and purchase ids."""
-    parsed = parse_attributes("attributes")
-    keys = extract_keys(parsed, F.col("eventType"))
-    return events.where(is_attribution_event()).select(
+    staged = events.where(is_attribution_event()).select(
+        "userId", "eventId", "eventType", "eventTime", parse_attributes("attributes").alias("_attrs")
+    )
+    keys = extract_keys(F.col("_attrs"), F.col("eventType"))
+    return staged.select(
         "userId",
         "eventId",
         "eventType",

@@ -388,6 +388,11 @@ READ_CLICKSTREAM_SQL = _with(CLASSIFIED_LINES_CTE) + """
 SELECT sourceFile, lineNo, userId, eventId, eventType, eventTime, attributes FROM classified
 """
 
+LOADED_SHARD_LINES_SQL = _with(CLASSIFIED_LINES_CTE) + """
+SELECT sourceFile, lineNo, userId, eventId, eventType, eventTime, attributes
+FROM classified WHERE reason IS NULL
+"""
+
 CLICKSTREAM_QUARANTINE_SQL = _with(CLASSIFIED_LINES_CTE) + """
 SELECT sourceFile, lineNo, reason, text AS line FROM classified WHERE reason IS NOT NULL
 """

@@ -22,11 +22,12 @@ ordered scan runs in two levels:
    key gives each event its rank among purchases and its predecessor
    *within the slice*. A hot user spreads over as many tasks as it has
    slices.
-2. The last row of every slice becomes one summary row. A window per user
-   over these summaries (one row per active slice, not per event) gives the
-   purchases in earlier slices and the last event of the previous slice,
-   which are joined back on the same key the events are already partitioned
-   by, so the large side is not shuffled again.
+2. A partial aggregate gives one summary row per (user, slice): its
+   purchases and its last event. A window per user over these summaries
+   (one row per active slice, not per event) gives the purchases in earlier
+   slices and the last event of the previous slice, which are joined back on
+   the key the events are already partitioned by, so the large side is not
+   shuffled again.
 
 The result is the same as one window per user whatever the slice width;
 the width only trades summary size against slice size.
@@ -34,6 +35,7 @@ the width only trades summary size against slice size.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,10 +68,16 @@ def counted_events(events: DataFrame, fail_on_bad_rows: bool = True) -> DataFram
     """
     counted = is_attribution_event()
     time_missing = F.col("eventTime").isNull()
-    parsed = parse_attributes("attributes")
+    rows = events.where(counted | time_missing) if fail_on_bad_rows else events.where(
+        counted & ~time_missing
+    )
+    # The parsed map is its own column so the JSON is parsed once per row.
+    staged = rows.select(
+        "userId", "eventId", "eventType", "eventTime", parse_attributes("attributes").alias("_attrs")
+    )
+    parsed = F.col("_attrs")
     keys = extract_keys(parsed, F.col("eventType"))
     if fail_on_bad_rows:
-        rows = events.where(counted | time_missing)
         event_ref = F.coalesce(F.col("eventId"), F.lit("<null>"))
         event_time = (
             F.when(
@@ -88,9 +96,8 @@ def counted_events(events: DataFrame, fail_on_bad_rows: bool = True) -> DataFram
             .otherwise(F.col("eventTime"))
         )
     else:
-        rows = events.where(counted & ~time_missing)
         event_time = F.col("eventTime")
-    return rows.select(
+    return staged.select(
         "userId",
         "eventId",
         "eventType",
@@ -123,33 +130,46 @@ def sequence_events(
       the event just before it, null for a user's first event);
     * ``users``: one row per user with ``lastTouch``, the touch struct of the
       user's last event.
+
+    The narrowed events are persisted (memory, spilling to disk) because two
+    plans read them: the ordered scan within slices and the slice summary.
+    They hold ids and flags only, no attribute text, so keeping them costs a
+    fraction of scanning and parsing the clickstream a second time; a lost
+    partition is recomputed from its lineage.
     """
     keyed = counted.select(
         "*",
         F.coalesce(F.col("userId"), F.lit("")).alias(_USER),
         F.col("userId").isNull().alias(_USER_IS_NULL),
-        epoch_slice(F.col("eventTime"), slice_seconds).alias(_SLICE),
-    )
+        # Non-null by construction (null times fail or are dropped earlier);
+        # a non-null key keeps Catalyst from inferring an is-not-null filter
+        # that would push the parse below the shuffle a second time.
+        F.coalesce(epoch_slice(F.col("eventTime"), slice_seconds), F.lit(0)).alias(_SLICE),
+        F.col("isPurchase").cast("long").alias("_purchase"),
+        _touch().alias("_touch"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+
+    # Level 1: rank and predecessor within each (user, slice).
     in_slice = Window.partitionBy(*_KEY, _SLICE).orderBy(*EVENT_ORDER)
-    purchase_flag = F.col("isPurchase").cast("long")
     level1 = keyed.select(
         "*",
         F.coalesce(
-            F.sum(purchase_flag).over(in_slice.rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_purchase").over(in_slice.rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_purchasesBefore"),
-        F.lag(_touch()).over(in_slice).alias("_prev"),
-        F.lead(F.lit(True)).over(in_slice).isNull().alias("_lastInSlice"),
+        F.lag("_touch").over(in_slice).alias("_prev"),
     )
 
-    # One summary row per (user, slice): its purchases and its last touch.
-    per_user = Window.partitionBy(*_KEY).orderBy(_SLICE)
-    summary = level1.where("_lastInSlice").select(
-        *_KEY,
-        _SLICE,
-        (F.col("_purchasesBefore") + purchase_flag).alias("_slicePurchases"),
-        _touch().alias("_sliceLastTouch"),
+    # One summary row per (user, slice): its purchases and its last touch, as
+    # a partial aggregate (combined map-side, so a hot slice ships one row
+    # per task). The maximum of the order key picks the slice's last event.
+    summary = keyed.groupBy(*_KEY, _SLICE).agg(
+        F.sum("_purchase").alias("_slicePurchases"),
+        F.max(F.struct(*EVENT_ORDER, "_touch")).alias("_last"),
     )
+
+    # Level 2: carry purchases and the last touch across a user's slices.
+    per_user = Window.partitionBy(*_KEY).orderBy(_SLICE)
     level2 = summary.select(
         *_KEY,
         _SLICE,
@@ -157,9 +177,9 @@ def sequence_events(
             F.sum("_slicePurchases").over(per_user.rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_purchasesInEarlierSlices"),
-        F.lag("_sliceLastTouch").over(per_user).alias("_prevSliceTouch"),
+        F.lag("_last._touch").over(per_user).alias("_prevSliceTouch"),
         F.lead(_SLICE).over(per_user).isNull().alias("_lastSlice"),
-        "_sliceLastTouch",
+        F.col("_last._touch").alias("_sliceLastTouch"),
     )
 
     events = level1.join(

@@ -36,8 +36,19 @@ def read_shard_lines(
         .option("lineSep", "\n")
         .text(base)
     )
+    return number_shard_lines(raw, base)
+
+
+def number_shard_lines(raw: DataFrame, base: str) -> DataFrame:
+    """Give rows of a text read of whole gzip files their file and line number.
+
+    ``raw`` is the output of Spark's text source over shard files under
+    ``base``, or one micro-batch of a stream of it that already carries the
+    file path as ``_path``.
+    """
+    path = F.col("_path") if "_path" in raw.columns else F.col("_metadata.file_path")
     located = raw.select(
-        F.col("_metadata.file_path").alias("_path"),
+        path.alias("_path"),
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
