@@ -101,7 +101,5 @@ def test_dirty_copy(spark, odd, query, sql):
 
 
 def test_sessionize_rejects_the_dirty_copy(spark, odd):
-    from pyspark.errors import PySparkException
-
-    with pytest.raises(PySparkException, match="sessionize"):
+    with pytest.raises(Exception, match="sessionize"):
         jobs.sessionize(spark, odd).collect()

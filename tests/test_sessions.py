@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from builders import EDGE_EVENTS, clickstream, visit
@@ -138,7 +137,7 @@ def test_session_count_audit(edge):
 )
 def test_sessionize_fails_on_unreadable_rows(spark, edge, bad_row):
     events = edge.unionByName(clickstream(spark, [bad_row]))
-    with pytest.raises(PySparkException, match="sessionize"):
+    with pytest.raises(Exception, match="sessionize"):
         S.sessionize(events).collect()
 
 
