@@ -84,15 +84,16 @@ def test_ingest_is_exactly_once(spark, small, scratch_dir):
     store = M.ClickstreamStore(spark, base, scratch_dir)
     first = store.ingest(lines)
     count = store.events().count()
-    assert first and store.ingest(lines) == []
+    assert first > 0 and store.ingest(lines) == 0
     assert store.events().count() == count
     # A stop after the data but before the manifest: the rerun redoes those files.
-    files = sorted(first)
+    files = sorted(r.sourceFile for r in store.manifest().collect())
+    assert len(files) == first
     manifest = spark.read.parquet(store.manifest_path).where(F.col("sourceFile") != files[0])
     manifest = manifest.checkpoint(eager=True)
     manifest.write.mode("overwrite").parquet(store.manifest_path)
     assert store.events().count() < count
-    assert store.ingest(lines) == [files[0]]
+    assert store.ingest(lines) == 1
     assert store.events().count() == count
 
 

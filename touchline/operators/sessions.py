@@ -120,16 +120,13 @@ def _touch() -> Column:
 
 def sequence_events(
     counted: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS
-) -> tuple[DataFrame, DataFrame]:
+) -> DataFrame:
     """Number every counted event's session and find its predecessor.
 
-    Returns ``(events, users)``:
-
-    * ``events``: each counted event with ``seq`` (1 plus the purchases
-      before it in its user's order) and ``prevTouch`` (the touch struct of
-      the event just before it, null for a user's first event);
-    * ``users``: one row per user with ``lastTouch``, the touch struct of the
-      user's last event.
+    Returns each counted event with ``seq`` (1 plus the purchases before it
+    in its user's order), ``prevTouch`` (the touch struct of the event just
+    before it, null for a user's first event) and ``isUserLast`` (it is its
+    user's last event).
 
     The narrowed events are persisted (memory, spilling to disk) because two
     plans read them: the ordered scan within slices and the slice summary.
@@ -158,6 +155,7 @@ def sequence_events(
             F.lit(0),
         ).alias("_purchasesBefore"),
         F.lag("_touch").over(in_slice).alias("_prev"),
+        F.lead(F.lit(True)).over(in_slice).isNull().alias("_lastInSlice"),
     )
 
     # One summary row per (user, slice): its purchases and its last touch, as
@@ -179,11 +177,10 @@ def sequence_events(
         ).alias("_purchasesInEarlierSlices"),
         F.lag("_last._touch").over(per_user).alias("_prevSliceTouch"),
         F.lead(_SLICE).over(per_user).isNull().alias("_lastSlice"),
-        F.col("_last._touch").alias("_sliceLastTouch"),
     )
 
-    events = level1.join(
-        level2.select(*_KEY, _SLICE, "_purchasesInEarlierSlices", "_prevSliceTouch"),
+    return level1.join(
+        level2.select(*_KEY, _SLICE, "_purchasesInEarlierSlices", "_prevSliceTouch", "_lastSlice"),
         on=[*_KEY, _SLICE],
         how="inner",
     ).select(
@@ -197,12 +194,8 @@ def sequence_events(
         "purchaseId",
         (F.col("_purchasesInEarlierSlices") + F.col("_purchasesBefore") + F.lit(1)).alias("seq"),
         F.coalesce(F.col("_prev"), F.col("_prevSliceTouch")).alias("prevTouch"),
+        (F.col("_lastInSlice") & F.col("_lastSlice")).alias("isUserLast"),
     )
-    users = level2.where("_lastSlice").select(
-        F.when(~F.col(_USER_IS_NULL), F.col(_USER)).alias("userId"),
-        F.col("_sliceLastTouch").alias("lastTouch"),
-    )
-    return events, users
 
 
 def _inherited(touch: Column, field: str) -> Column:
@@ -213,13 +206,13 @@ def session_boundaries(
     events: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS
 ) -> DataFrame:
     """Every open and purchase tagged with its user's session number ``seq``."""
-    seq, _ = sequence_events(counted_events(events, fail_on_bad_rows=False), slice_seconds)
+    seq = sequence_events(counted_events(events, fail_on_bad_rows=False), slice_seconds)
     return seq.select("userId", "eventId", "eventType", "eventTime", "seq")
 
 
 def last_touch(events: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Each purchase event with the campaign and channel of its session's last open."""
-    seq, _ = sequence_events(counted_events(events, fail_on_bad_rows=False), slice_seconds)
+    seq = sequence_events(counted_events(events, fail_on_bad_rows=False), slice_seconds)
     return seq.where("isPurchase").select(
         "userId",
         "eventId",
@@ -233,7 +226,7 @@ def assign_session_ids(
     events: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS
 ) -> DataFrame:
     """One row per user and closed session number, with its deterministic id."""
-    seq, _ = sequence_events(counted_events(events, fail_on_bad_rows=False), slice_seconds)
+    seq = sequence_events(counted_events(events, fail_on_bad_rows=False), slice_seconds)
     return seq.where("isPurchase").select(
         "userId",
         F.col("seq").cast("long").alias("seq"),
@@ -247,26 +240,24 @@ def sessionize_with_users(
     fail_on_bad_rows: bool = True,
 ) -> DataFrame:
     """Session rows with the owning ``userId``, ``seq`` and an ``isTail`` flag."""
-    seq, users = sequence_events(counted_events(events, fail_on_bad_rows), slice_seconds)
-    closed = seq.where("isPurchase").select(
+    seq = sequence_events(counted_events(events, fail_on_bad_rows), slice_seconds)
+    # Closed sessions are the purchases; the open tail of a user is its last
+    # event when that event is an open. Both come out of the same pass.
+    rows = seq.where(F.col("isPurchase") | F.col("isUserLast"))
+    is_tail = ~F.col("isPurchase")
+    return rows.select(
         "userId",
-        F.col("seq").cast("long").alias("seq"),
-        F.lit(False).alias("isTail"),
-        session_id(F.col("seq"), F.col("userId")).alias("sessionId"),
+        F.when(~is_tail, F.col("seq").cast("long")).alias("seq"),
+        is_tail.alias("isTail"),
+        F.when(~is_tail, session_id(F.col("seq"), F.col("userId"))).alias("sessionId"),
         "purchaseId",
-        _inherited(F.col("prevTouch"), "campaignId").alias("campaignId"),
-        _inherited(F.col("prevTouch"), "channelId").alias("channelId"),
-    )
-    tails = users.where(F.col("lastTouch.isOpen")).select(
-        "userId",
-        F.lit(None).cast("long").alias("seq"),
-        F.lit(True).alias("isTail"),
-        F.lit(None).cast("string").alias("sessionId"),
-        F.lit(None).cast("string").alias("purchaseId"),
-        F.col("lastTouch.campaignId").alias("campaignId"),
-        F.col("lastTouch.channelId").alias("channelId"),
+        F.when(is_tail, F.col("campaignId"))
+        .otherwise(_inherited(F.col("prevTouch"), "campaignId"))
+        .alias("campaignId"),
+        F.when(is_tail, F.col("channelId"))
+        .otherwise(_inherited(F.col("prevTouch"), "channelId"))
+        .alias("channelId"),
     )
-    return closed.unionByName(tails)
 
 
 def sessionize(
