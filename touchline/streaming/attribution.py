@@ -8,14 +8,15 @@ bucketed tables on shared storage and, per micro-batch, recomputes only the
 user buckets the batch touches:
 
 1. the batch's events and ledger records are appended to their state tables,
-   partitioned by bucket and batch id (a replayed batch overwrites its own
-   partitions, so nothing doubles);
+   partitioned by user or purchase bucket and batch id (a replayed batch
+   overwrites its own partitions, so nothing doubles);
 2. the user buckets with new events are sessionized again from all their
    events (``touchline.operators.sessions``, the same skew-safe scan as the
    batch job);
 3. buckets whose sessions carry a purchase id with new ledger records are
    added, and the projection of every touched bucket is rebuilt from its
-   sessions and the ledger records of their purchase ids;
+   sessions and the ledger records of their purchase ids, reading only the
+   ledger partitions of those ids' purchase buckets;
 4. per-bucket partial aggregates for the campaign and channel reports are
    rebuilt for the same buckets.
 
@@ -40,7 +41,13 @@ from pyspark.sql.types import (
 
 from touchline.operators.reports import _leading_channel
 from touchline.operators.sessions import sessionize_with_users
-from touchline.plans.maintenance import BUCKET, DEFAULT_BUCKETS, _exists, user_bucket
+from touchline.plans.maintenance import (
+    BUCKET,
+    DEFAULT_BUCKETS,
+    _exists,
+    purchase_bucket,
+    user_bucket,
+)
 from touchline.schemas import PROJECTION_COLUMNS, REVENUE_TYPE, SESSION_COLUMNS
 from touchline.sources.ledger import read_purchases
 from touchline.sources.store import overwrite_partitions
@@ -68,6 +75,7 @@ LEDGER_SCHEMA = StructType(
 
 _KIND = "_kind"
 _EPOCH = "epoch"
+_PURCHASE_BUCKET = "purchaseBucket"
 
 
 class StreamingAttribution:
@@ -118,11 +126,14 @@ class StreamingAttribution:
     def _all_events(self, touched: list[int]) -> DataFrame:
         return self.spark.read.parquet(self.events_path).where(F.col(BUCKET).isin(touched))
 
-    def _ledger(self) -> DataFrame:
+    def _ledger(self, purchase_buckets: list[int]) -> DataFrame:
+        """Ledger records of the given purchase buckets (partition-pruned)."""
         if self.ledger_landing is None or not _exists(self.spark, self.ledger_path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.parquet(self.ledger_path).select(
-            *[f.name for f in LEDGER_SCHEMA.fields]
+        return (
+            self.spark.read.parquet(self.ledger_path)
+            .where(F.col(_PURCHASE_BUCKET).isin(purchase_buckets))
+            .select(*[f.name for f in LEDGER_SCHEMA.fields])
         )
 
     def _buckets_of(self, df: DataFrame) -> list[int]:
@@ -152,11 +163,13 @@ class StreamingAttribution:
         touched = set(event_buckets)
         if self.ledger_landing is not None:
             records = batch.where(F.col(_KIND) == "ledger").select(
-                *[f.name for f in LEDGER_SCHEMA.fields], F.lit(epoch_id).alias(_EPOCH)
+                *[f.name for f in LEDGER_SCHEMA.fields],
+                purchase_bucket(self.buckets).alias(_PURCHASE_BUCKET),
+                F.lit(epoch_id).alias(_EPOCH),
             )
             new_ids = records.where(F.col("purchaseId").isNotNull()).select("purchaseId").distinct()
             if new_ids.limit(1).count():
-                overwrite_partitions(records, self.ledger_path, [_EPOCH])
+                overwrite_partitions(records, self.ledger_path, [_PURCHASE_BUCKET, _EPOCH])
                 if _exists(self.spark, self.sessions_path):
                     claimed = self.spark.read.parquet(self.sessions_path).join(
                         new_ids, "purchaseId", "left_semi"
@@ -172,7 +185,12 @@ class StreamingAttribution:
             .where(F.col(BUCKET).isin(touched))
             .where(F.col("purchaseId").isNotNull())
         )
-        purchases = read_purchases(self._ledger().join(sessions.select("purchaseId"), "purchaseId", "left_semi"))
+        wanted = sorted(
+            r[0]
+            for r in sessions.select(purchase_bucket(self.buckets)).distinct().collect()
+        )
+        records = self._ledger(wanted).join(sessions.select("purchaseId"), "purchaseId", "left_semi")
+        purchases = read_purchases(records)
         projection = sessions.join(purchases, "purchaseId", "inner").select(
             *PROJECTION_COLUMNS, BUCKET
         )
