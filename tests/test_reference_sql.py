@@ -55,6 +55,8 @@ CASES = [
     (jobs.top_campaigns_current_status, ref.TOP_CAMPAIGNS_CURRENT_STATUS_SQL, True),
     (jobs.ingest_new_shards, ref.INGEST_NEW_SHARDS_SQL, False),
     (jobs.incremental_projection_refresh, ref.INCREMENTAL_PROJECTION_REFRESH_SQL, False),
+    (jobs.planned_channel_compliance, ref.PLANNED_CHANNEL_COMPLIANCE_SQL, False),
+    (jobs.campaign_daily_roas, ref.CAMPAIGN_DAILY_ROAS_SQL, False),
 ]
 
 

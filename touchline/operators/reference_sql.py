@@ -456,3 +456,25 @@ INCREMENTAL_PROJECTION_REFRESH_SQL = _with(
     PURCHASES_CTE,
     PROJECTION_CTE,
 ) + "SELECT * FROM projection\n"
+
+PLANNED_CHANNEL_COMPLIANCE_SQL = _with(*_PROJECTION_BASE, CURRENT_CATALOG_CTE) + """
+SELECT p.campaignId, count(*) AS purchases,
+       count(*) FILTER (WHERE list_contains(c.plannedChannels, p.channelId)) AS plannedPurchases,
+       count(*) FILTER (WHERE list_contains(c.plannedChannels, p.channelId)) / count(*) AS plannedShare
+FROM projection p JOIN current_catalog c ON p.campaignId = c.campaignId
+GROUP BY p.campaignId
+"""
+
+CAMPAIGN_DAILY_ROAS_SQL = _with(*_PROJECTION_BASE, CURRENT_CATALOG_CTE) + """,
+daily AS (
+  SELECT campaignId, CAST(timezone('UTC', purchaseTime) AS DATE) AS purchaseDate,
+         CAST(sum(billingCost) AS DECIMAL(20, 2)) AS confirmedRevenue
+  FROM projection WHERE isConfirmed GROUP BY ALL
+)
+SELECT d.campaignId, d.purchaseDate, d.confirmedRevenue, c.dailyBudget,
+       CASE WHEN c.dailyBudget <> 0
+            THEN CAST(d.confirmedRevenue AS DOUBLE) / CAST(c.dailyBudget AS DOUBLE) END AS roas,
+       coalesce(d.purchaseDate >= c.startDate
+                AND (c.endDate IS NULL OR d.purchaseDate <= c.endDate), false) AS inFlight
+FROM daily d JOIN current_catalog c ON d.campaignId = c.campaignId
+"""

@@ -253,3 +253,56 @@ def revenue_reconciliation(
         total("unattributed", "unattributedRevenue"),
         total("report", "reportRevenue"),
     )
+
+
+def planned_channel_compliance(projection: DataFrame, current_catalog: DataFrame) -> DataFrame:
+    """How many of each catalogued campaign's purchases came through a booked channel.
+
+    One row per campaign of the current catalog with at least one projection
+    row (confirmed or not): ``purchases`` counts its projection rows,
+    ``plannedPurchases`` those whose channel id is in the campaign's
+    ``plannedChannels`` (ids compare exactly; a null channel is never
+    planned), ``plannedShare`` their ratio. The projection is aggregated to
+    (campaign, channel) pairs before the catalog is joined.
+    """
+    pairs = projection.groupBy("campaignId", "channelId").agg(F.count(F.lit(1)).alias("n"))
+    plans = current_catalog.select("campaignId", "plannedChannels")
+    joined = pairs.join(plans, on="campaignId", how="inner")
+    planned = F.coalesce(F.array_contains("plannedChannels", F.col("channelId")), F.lit(False))
+    per_campaign = joined.groupBy("campaignId").agg(
+        F.sum("n").cast("long").alias("purchases"),
+        F.sum(F.when(planned, F.col("n")).otherwise(F.lit(0))).cast("long").alias("plannedPurchases"),
+    )
+    return per_campaign.select(
+        "campaignId",
+        "purchases",
+        "plannedPurchases",
+        (F.col("plannedPurchases") / F.col("purchases")).alias("plannedShare"),
+    )
+
+
+def campaign_daily_roas(projection: DataFrame, current_catalog: DataFrame) -> DataFrame:
+    """Confirmed revenue per catalogued campaign and UTC billing day against its budget.
+
+    One row per row of the daily revenue report whose campaign is in the
+    current catalog. ``roas`` is revenue divided by ``dailyBudget`` (null
+    when the budget is null or zero); ``inFlight`` says whether the day lies
+    within the campaign's start and end dates (an open end never closes).
+    """
+    daily = daily_campaign_revenue(projection)
+    catalog = current_catalog.select("campaignId", "dailyBudget", "startDate", "endDate")
+    joined = daily.join(catalog, on="campaignId", how="inner")
+    budget = F.col("dailyBudget")
+    in_flight = (F.col("purchaseDate") >= F.col("startDate")) & (
+        F.col("endDate").isNull() | (F.col("purchaseDate") <= F.col("endDate"))
+    )
+    return joined.select(
+        "campaignId",
+        "purchaseDate",
+        "confirmedRevenue",
+        "dailyBudget",
+        F.when(budget != 0, F.col("confirmedRevenue").cast("double") / budget.cast("double")).alias(
+            "roas"
+        ),
+        F.coalesce(in_flight, F.lit(False)).alias("inFlight"),
+    )

@@ -366,3 +366,16 @@ def incremental_projection_refresh(spark: SparkSession, tables_dir: str) -> Data
     store.ingest(tables.shard_lines(spark, tables_dir))
     projection.refresh()
     return projection.read()
+
+
+# Campaign planning ---------------------------------------------------------
+
+
+def planned_channel_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = catalog_ops.current_campaigns(tables.campaign_catalog(spark, tables_dir))
+    return reports.planned_channel_compliance(_projection(spark, tables_dir), current)
+
+
+def campaign_daily_roas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = catalog_ops.current_campaigns(tables.campaign_catalog(spark, tables_dir))
+    return reports.campaign_daily_roas(_projection(spark, tables_dir), current)
