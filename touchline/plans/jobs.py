@@ -78,7 +78,12 @@ def read_clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clickstream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clickstream_csv.clickstream_quarantine(tables.shard_lines(spark, tables_dir))
+    """Load the shard lines, setting bad ones aside; return the quarantine table."""
+    store = maintenance.ClickstreamStore(
+        spark, _events(spark, tables_dir), new_store(spark, "clickstream")
+    )
+    store.ingest(tables.shard_lines(spark, tables_dir))
+    return store.quarantined()
 
 
 def shard_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

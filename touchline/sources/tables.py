@@ -1,13 +1,24 @@
 """Loading the input tables from a folder of Parquet files.
 
-A tables folder holds one ``<name>.parquet`` per table. Reads declare
-nothing but the path: Parquet carries the schema, and Catalyst prunes the
-columns and pushes the filters of each query into the scan.
+A tables folder holds one ``<name>.parquet`` per table. Reads declare the
+column types of each table; Catalyst prunes the columns and pushes the
+filters of each query into the scan.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DateType,
+    DecimalType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 CLICKSTREAM = "app_clickstream"
 SHARD_LINES = "clickstream_shard_lines"
@@ -16,12 +27,61 @@ CAMPAIGN_CATALOG = "campaign_catalog"
 CHANNEL_CATALOG = "channel_catalog"
 
 
+def _fields(*pairs) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in pairs])
+
+
+# Declared column types of the input tables; reads bind by these names and
+# types rather than trusting whatever a file says.
+SCHEMAS = {
+    CLICKSTREAM: _fields(
+        ("eventId", StringType()),
+        ("userId", StringType()),
+        ("eventType", StringType()),
+        ("eventTime", TimestampType()),
+        ("attributes", StringType()),
+        ("receivedAt", TimestampType()),
+        ("sourceFile", StringType()),
+    ),
+    SHARD_LINES: _fields(
+        ("sourceFile", StringType()), ("lineNo", LongType()), ("line", StringType())
+    ),
+    LEDGER: _fields(
+        ("purchaseId", StringType()),
+        ("purchaseTime", TimestampType()),
+        ("billingCost", StringType()),
+        ("isConfirmed", BooleanType()),
+        ("recordedAt", TimestampType()),
+        ("sourceFile", StringType()),
+    ),
+    CAMPAIGN_CATALOG: _fields(
+        ("campaignId", StringType()),
+        ("campaignName", StringType()),
+        ("objective", StringType()),
+        ("plannedChannels", ArrayType(StringType())),
+        ("startDate", DateType()),
+        ("endDate", DateType()),
+        ("dailyBudget", DecimalType(12, 2)),
+        ("updatedAt", TimestampType()),
+    ),
+    CHANNEL_CATALOG: _fields(
+        ("channelId", StringType()),
+        ("channelName", StringType()),
+        ("channelKind", StringType()),
+        ("isPaid", BooleanType()),
+    ),
+}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
