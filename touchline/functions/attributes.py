@@ -61,5 +61,28 @@ def parse_attributes(text: Column | str) -> Column:
 
 
 def attribute(parsed: Column, key: str) -> Column:
-    """Value of ``key`` in a parsed attribute map; null when absent."""
+    """Value of ``key`` in a parsed attribute map or key struct; null when absent."""
     return parsed.getItem(key)
+
+
+def parse_attribution_keys(text: Column | str) -> Column:
+    """The attribution keys of the attribute text, as one bracket-wrapped parse.
+
+    Returns ``array<struct<campaign_id, channel_id, purchase_id>>``; the text
+    is exactly one JSON object when the array has one non-null element (see
+    ``keys_of``). Parsing into a struct reads only the three keys, keeps the
+    last value of a repeated key, and needs no per-row map building, so it is
+    much cheaper than ``parse_attributes`` when only these keys matter.
+    """
+    if isinstance(text, str):
+        text = F.col(text)
+    schema = "array<struct<{}:string,{}:string,{}:string>>".format(
+        CAMPAIGN_KEY, CHANNEL_KEY, PURCHASE_KEY
+    )
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema)
+
+
+def keys_of(parsed_keys: Column) -> Column:
+    """The key struct of ``parse_attribution_keys`` output; null unless one object."""
+    single = F.get(parsed_keys, 0)
+    return F.when((F.size(parsed_keys) == 1) & single.isNotNull(), single)

@@ -14,6 +14,8 @@ from touchline.functions.attributes import (
     CHANNEL_KEY,
     PURCHASE_KEY,
     attribute,
+    keys_of,
+    parse_attribution_keys,
     parse_attributes,
 )
 from touchline.schemas import (
@@ -68,7 +70,11 @@ def extract_keys(parsed: F.Column, event_type: F.Column) -> dict[str, F.Column]:
 def extract_attribution_keys(events: DataFrame) -> DataFrame:
     """Attribution events with their campaign, channel and purchase ids."""
     staged = events.where(is_attribution_event()).select(
-        "userId", "eventId", "eventType", "eventTime", parse_attributes("attributes").alias("_attrs")
+        "userId",
+        "eventId",
+        "eventType",
+        "eventTime",
+        keys_of(parse_attribution_keys("attributes")).alias("_attrs"),
     )
     keys = extract_keys(F.col("_attrs"), F.col("eventType"))
     return staged.select(

@@ -22,8 +22,8 @@ ordered scan runs in two levels:
    key gives each event its rank among purchases and its predecessor
    *within the slice*. A hot user spreads over as many tasks as it has
    slices.
-2. A partial aggregate gives one summary row per (user, slice): its
-   purchases and its last event. A window per user over these summaries
+2. The last row of each slice gives one summary row per (user, slice):
+   its purchases and its last event. A window per user over these summaries
    (one row per active slice, not per event) gives the purchases in earlier
    slices and the last event of the previous slice, which are joined back on
    the key the events are already partitioned by, so the large side is not
@@ -39,7 +39,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.attributes import parse_attributes
+from touchline.functions.attributes import keys_of, parse_attribution_keys
 from touchline.functions.ids import session_id
 from touchline.functions.times import epoch_slice
 from touchline.operators.events import extract_keys, is_attribution_event
@@ -71,10 +71,14 @@ def counted_events(events: DataFrame, fail_on_bad_rows: bool = True) -> DataFram
     rows = events.where(counted | time_missing) if fail_on_bad_rows else events.where(
         counted & ~time_missing
     )
-    # The parsed map is its own column so the JSON is parsed once per row.
+    # The parsed keys are their own column so the JSON is parsed once per row.
     staged = rows.select(
-        "userId", "eventId", "eventType", "eventTime", parse_attributes("attributes").alias("_attrs")
-    )
+        "userId",
+        "eventId",
+        "eventType",
+        "eventTime",
+        parse_attribution_keys("attributes").alias("_parsed"),
+    ).select("userId", "eventId", "eventType", "eventTime", keys_of(F.col("_parsed")).alias("_attrs"))
     parsed = F.col("_attrs")
     keys = extract_keys(parsed, F.col("eventType"))
     if fail_on_bad_rows:
@@ -119,7 +123,9 @@ def _touch() -> Column:
 
 
 def sequence_events(
-    counted: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS
+    counted: DataFrame,
+    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
 ) -> DataFrame:
     """Number every counted event's session and find its predecessor.
 
@@ -128,11 +134,11 @@ def sequence_events(
     before it, null for a user's first event) and ``isUserLast`` (it is its
     user's last event).
 
-    The narrowed events are persisted (memory, spilling to disk) because two
-    plans read them: the ordered scan within slices and the slice summary.
-    They hold ids and flags only, no attribute text, so keeping them costs a
-    fraction of scanning and parsing the clickstream a second time; a lost
-    partition is recomputed from its lineage.
+    The ranked events of level 1 are persisted (``storage_level``, on disk
+    by default) because two plans read them: the join back and the slice
+    summary. They hold ids and flags only, no attribute text, so keeping
+    them costs a fraction of scanning and parsing the clickstream again; a
+    lost partition is recomputed from its lineage.
     """
     keyed = counted.select(
         "*",
@@ -144,9 +150,11 @@ def sequence_events(
         F.coalesce(epoch_slice(F.col("eventTime"), slice_seconds), F.lit(0)).alias(_SLICE),
         F.col("isPurchase").cast("long").alias("_purchase"),
         _touch().alias("_touch"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
 
-    # Level 1: rank and predecessor within each (user, slice).
+    # Level 1: rank and predecessor within each (user, slice). The result is
+    # persisted because two plans read it: the events themselves and the
+    # slice summary (the last row of every slice).
     in_slice = Window.partitionBy(*_KEY, _SLICE).orderBy(*EVENT_ORDER)
     level1 = keyed.select(
         "*",
@@ -156,14 +164,14 @@ def sequence_events(
         ).alias("_purchasesBefore"),
         F.lag("_touch").over(in_slice).alias("_prev"),
         F.lead(F.lit(True)).over(in_slice).isNull().alias("_lastInSlice"),
-    )
+    ).persist(storage_level)
 
-    # One summary row per (user, slice): its purchases and its last touch, as
-    # a partial aggregate (combined map-side, so a hot slice ships one row
-    # per task). The maximum of the order key picks the slice's last event.
-    summary = keyed.groupBy(*_KEY, _SLICE).agg(
-        F.sum("_purchase").alias("_slicePurchases"),
-        F.max(F.struct(*EVENT_ORDER, "_touch")).alias("_last"),
+    # One summary row per (user, slice): its purchases and its last touch.
+    summary = level1.where("_lastInSlice").select(
+        *_KEY,
+        _SLICE,
+        (F.col("_purchasesBefore") + F.col("_purchase")).alias("_slicePurchases"),
+        F.col("_touch").alias("_sliceLastTouch"),
     )
 
     # Level 2: carry purchases and the last touch across a user's slices.
@@ -175,7 +183,7 @@ def sequence_events(
             F.sum("_slicePurchases").over(per_user.rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_purchasesInEarlierSlices"),
-        F.lag("_last._touch").over(per_user).alias("_prevSliceTouch"),
+        F.lag("_sliceLastTouch").over(per_user).alias("_prevSliceTouch"),
         F.lead(_SLICE).over(per_user).isNull().alias("_lastSlice"),
     )
 
