@@ -76,3 +76,37 @@ def test_replayed_batch_changes_nothing(spark, scratch_dir):
     job._process(batch, 0)
     assert as_multiset(job.sessions().collect()) == once
     assert len(once) == 8
+
+
+def test_incremental_sessions_follow_late_events(spark, scratch_dir):
+    from touchline.streaming.session_state import IncrementalSessions
+
+    events = clickstream(spark, EDGE_EVENTS)
+    expected = as_multiset(sessionize(events).collect())
+    # Waves arrive latest first, so every wave lands before earlier ones.
+    cuts = ["2024-03-01 09:04:00", "2024-03-01 09:01:00", "2000-01-01 00:00:00"]
+    state = IncrementalSessions(spark, scratch_dir, buckets=4)
+    upper = None
+    for n, cut in enumerate(cuts):
+        wave = events.where(F.col("eventTime") >= F.lit(cut).cast("timestamp"))
+        if upper is not None:
+            wave = wave.where(F.col("eventTime") < F.lit(upper).cast("timestamp"))
+        state.apply(wave, f"b{n}")
+        upper = cut
+    assert as_multiset(state.sessions().collect()) == expected
+    # Replaying the last batch changes nothing.
+    state.apply(events.where(F.col("eventTime") < F.lit(cuts[1]).cast("timestamp")), "b2")
+    assert as_multiset(state.sessions().collect()) == expected
+
+
+def test_incremental_sessions_on_the_given_clickstream(spark, tiny, scratch_dir):
+    from touchline.sources import tables
+    from touchline.streaming.session_state import IncrementalSessions
+
+    events = tables.clickstream(spark, tiny)
+    state = IncrementalSessions(spark, scratch_dir, buckets=8)
+    week = F.floor(F.unix_seconds("receivedAt") / F.lit(7 * 86400))
+    weeks = sorted(r[0] for r in events.select(week.alias("w")).distinct().collect())
+    for w in weeks:
+        state.apply(events.where(week == F.lit(w)), f"w{w}")
+    assert as_multiset(state.sessions().collect()) == as_multiset(sessionize(events).collect())

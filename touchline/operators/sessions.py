@@ -140,7 +140,15 @@ def sequence_events(
     them costs a fraction of scanning and parsing the clickstream again; a
     lost partition is recomputed from its lineage.
     """
-    keyed = counted.select(
+    keyed = key_events(counted, slice_seconds)
+    level1 = rank_within_slices(keyed).persist(storage_level)
+    level2 = carry_across_slices(slice_summaries(level1))
+    return join_levels(level1, level2)
+
+
+def key_events(counted: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """Counted events with their user key, time slice and touch."""
+    return counted.select(
         "*",
         F.coalesce(F.col("userId"), F.lit("")).alias(_USER),
         F.col("userId").isNull().alias(_USER_IS_NULL),
@@ -152,11 +160,11 @@ def sequence_events(
         _touch().alias("_touch"),
     )
 
-    # Level 1: rank and predecessor within each (user, slice). The result is
-    # persisted because two plans read it: the events themselves and the
-    # slice summary (the last row of every slice).
+
+def rank_within_slices(keyed: DataFrame) -> DataFrame:
+    """Level 1: purchases before each event and its predecessor, within its slice."""
     in_slice = Window.partitionBy(*_KEY, _SLICE).orderBy(*EVENT_ORDER)
-    level1 = keyed.select(
+    return keyed.select(
         "*",
         F.coalesce(
             F.sum("_purchase").over(in_slice.rowsBetween(Window.unboundedPreceding, -1)),
@@ -164,19 +172,27 @@ def sequence_events(
         ).alias("_purchasesBefore"),
         F.lag("_touch").over(in_slice).alias("_prev"),
         F.lead(F.lit(True)).over(in_slice).isNull().alias("_lastInSlice"),
-    ).persist(storage_level)
+    )
+
 
-    # One summary row per (user, slice): its purchases and its last touch.
-    summary = level1.where("_lastInSlice").select(
+def slice_summaries(level1: DataFrame) -> DataFrame:
+    """One row per (user, slice): its purchases and its last touch."""
+    return level1.where("_lastInSlice").select(
         *_KEY,
         _SLICE,
         (F.col("_purchasesBefore") + F.col("_purchase")).alias("_slicePurchases"),
         F.col("_touch").alias("_sliceLastTouch"),
     )
 
-    # Level 2: carry purchases and the last touch across a user's slices.
+
+def carry_across_slices(summary: DataFrame) -> DataFrame:
+    """Level 2: purchases in earlier slices and the previous slice's last touch.
+
+    A window per user over slice summaries: one row per active slice, not
+    per event, so even the busiest user is a small partition.
+    """
     per_user = Window.partitionBy(*_KEY).orderBy(_SLICE)
-    level2 = summary.select(
+    return summary.select(
         *_KEY,
         _SLICE,
         F.coalesce(
@@ -187,6 +203,13 @@ def sequence_events(
         F.lead(_SLICE).over(per_user).isNull().alias("_lastSlice"),
     )
 
+
+def join_levels(level1: DataFrame, level2: DataFrame) -> DataFrame:
+    """Events with ``seq``, ``prevTouch`` and ``isUserLast`` from both levels.
+
+    The join is on the key level 1 is already partitioned by, so only the
+    small level-2 side moves.
+    """
     return level1.join(
         level2.select(*_KEY, _SLICE, "_purchasesInEarlierSlices", "_prevSliceTouch", "_lastSlice"),
         on=[*_KEY, _SLICE],
@@ -206,6 +229,25 @@ def sequence_events(
     )
 
 
+def session_rows(sequenced: DataFrame) -> DataFrame:
+    """Closed sessions (the purchases) and open tails (a user's last event, an open)."""
+    rows = sequenced.where(F.col("isPurchase") | F.col("isUserLast"))
+    is_tail = ~F.col("isPurchase")
+    return rows.select(
+        "userId",
+        F.when(~is_tail, F.col("seq").cast("long")).alias("seq"),
+        is_tail.alias("isTail"),
+        F.when(~is_tail, session_id(F.col("seq"), F.col("userId"))).alias("sessionId"),
+        "purchaseId",
+        F.when(is_tail, F.col("campaignId"))
+        .otherwise(_inherited(F.col("prevTouch"), "campaignId"))
+        .alias("campaignId"),
+        F.when(is_tail, F.col("channelId"))
+        .otherwise(_inherited(F.col("prevTouch"), "channelId"))
+        .alias("channelId"),
+    )
+
+
 def _inherited(touch: Column, field: str) -> Column:
     return F.when(touch["isOpen"], touch[field])
 
@@ -249,23 +291,7 @@ def sessionize_with_users(
 ) -> DataFrame:
     """Session rows with the owning ``userId``, ``seq`` and an ``isTail`` flag."""
     seq = sequence_events(counted_events(events, fail_on_bad_rows), slice_seconds)
-    # Closed sessions are the purchases; the open tail of a user is its last
-    # event when that event is an open. Both come out of the same pass.
-    rows = seq.where(F.col("isPurchase") | F.col("isUserLast"))
-    is_tail = ~F.col("isPurchase")
-    return rows.select(
-        "userId",
-        F.when(~is_tail, F.col("seq").cast("long")).alias("seq"),
-        is_tail.alias("isTail"),
-        F.when(~is_tail, session_id(F.col("seq"), F.col("userId"))).alias("sessionId"),
-        "purchaseId",
-        F.when(is_tail, F.col("campaignId"))
-        .otherwise(_inherited(F.col("prevTouch"), "campaignId"))
-        .alias("campaignId"),
-        F.when(is_tail, F.col("channelId"))
-        .otherwise(_inherited(F.col("prevTouch"), "channelId"))
-        .alias("channelId"),
-    )
+    return session_rows(seq)
 
 
 def sessionize(

@@ -10,9 +10,9 @@ user buckets the batch touches:
 1. the batch's events and ledger records are appended to their state tables,
    partitioned by user or purchase bucket and batch id (a replayed batch
    overwrites its own partitions, so nothing doubles);
-2. the user buckets with new events are sessionized again from all their
-   events (``touchline.operators.sessions``, the same skew-safe scan as the
-   batch job);
+2. the sessions of users with new events are brought up to date from the
+   first time slice the new events touch (``session_state``), with the
+   same skew-safe two-level scan as the batch job;
 3. buckets whose sessions carry a purchase id with new ledger records are
    added, and the projection of every touched bucket is rebuilt from its
    sessions and the ledger records of their purchase ids, reading only the
@@ -40,17 +40,16 @@ from pyspark.sql.types import (
 )
 
 from touchline.operators.reports import _leading_channel
-from touchline.operators.sessions import sessionize_with_users
 from touchline.plans.maintenance import (
     BUCKET,
     DEFAULT_BUCKETS,
     _exists,
     purchase_bucket,
-    user_bucket,
 )
 from touchline.schemas import PROJECTION_COLUMNS, REVENUE_TYPE, SESSION_COLUMNS
 from touchline.sources.ledger import read_purchases
 from touchline.sources.store import overwrite_partitions
+from touchline.streaming.session_state import IncrementalSessions
 
 EVENT_SCHEMA = StructType(
     [
@@ -94,9 +93,9 @@ class StreamingAttribution:
         self.ledger_landing = ledger_landing
         self.buckets = buckets
         self.root = root.rstrip("/")
-        self.events_path = f"{self.root}/state/events"
         self.ledger_path = f"{self.root}/state/ledger"
-        self.sessions_path = f"{self.root}/sessions"
+        self.sessionizer = IncrementalSessions(spark, f"{self.root}/state/sessions", buckets)
+        self.sessions_path = self.sessionizer.sessions_path
         self.projection_path = f"{self.root}/projection"
         self.campaign_partials_path = f"{self.root}/partials/campaigns"
         self.channel_partials_path = f"{self.root}/partials/channels"
@@ -123,9 +122,6 @@ class StreamingAttribution:
 
     # State ---------------------------------------------------------------
 
-    def _all_events(self, touched: list[int]) -> DataFrame:
-        return self.spark.read.parquet(self.events_path).where(F.col(BUCKET).isin(touched))
-
     def _ledger(self, purchase_buckets: list[int]) -> DataFrame:
         """Ledger records of the given purchase buckets (partition-pruned)."""
         if self.ledger_landing is None or not _exists(self.spark, self.ledger_path):
@@ -148,17 +144,9 @@ class StreamingAttribution:
 
     def _apply(self, batch: DataFrame, epoch_id: int) -> None:
         events = batch.where(F.col(_KIND) == "event").select(
-            *[f.name for f in EVENT_SCHEMA.fields],
-            user_bucket(self.buckets).alias(BUCKET),
-            F.lit(epoch_id).alias(_EPOCH),
+            *[f.name for f in EVENT_SCHEMA.fields]
         )
-        event_buckets = self._buckets_of(events)
-        if event_buckets:
-            overwrite_partitions(events, self.events_path, [BUCKET, _EPOCH])
-            sessions = sessionize_with_users(self._all_events(event_buckets)).select(
-                *SESSION_COLUMNS, user_bucket(self.buckets).alias(BUCKET)
-            )
-            overwrite_partitions(sessions, self.sessions_path, [BUCKET])
+        event_buckets = self.sessionizer.apply(events, str(epoch_id))
 
         touched = set(event_buckets)
         if self.ledger_landing is not None:
