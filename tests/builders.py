@@ -47,7 +47,7 @@ def visit(user: str, first_event: int, hour: int, campaign: str, channel: str, p
     return rows
 
 
-# Edge cases of the session rules.
+# Edge cases of the session rules; users, ids and amounts are made up for the tests.
 EDGE_EVENTS = [
     ("a", "e01", "app_open", "2024-03-01 09:00:00", "{'campaign_id': 'old', 'channel_id': 'mail'}"),
     ("a", "e02", "app_close", "2024-03-01 09:01:00", None),

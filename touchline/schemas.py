@@ -1,4 +1,4 @@
-"""Column contracts of the tables the engine reads and writes."""
+"""Column layouts of the tables the engine reads and writes."""
 
 from __future__ import annotations
 

@@ -4,7 +4,7 @@ A Structured Streaming file source watches the landing folder; its
 checkpoint records which files each micro-batch took, so a restarted query
 resumes after the last committed batch. Each micro-batch is handled by
 ``foreachBatch``: the files' lines are numbered, bound to their headers and
-judged, and the good and bad lines are written to the loaded and quarantine
+checked, and the good and bad lines are written to the loaded and quarantine
 tables with one partition per shard file. The write is a dynamic partition
 overwrite, so a batch that is replayed after a failure (Spark replays the
 last uncommitted batch with the same files) replaces its own output instead
