@@ -26,7 +26,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     local = tempfile.mkdtemp(prefix="touchline-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set(CHECKPOINT_SETTING, local)
     return spark.sparkContext.getCheckpointDir() or local
 
 
