@@ -14,7 +14,7 @@ user buckets the batch touches:
    first time slice the new events touch (``session_state``), with the
    same skew-safe two-level scan as the batch job;
 3. buckets whose sessions carry a purchase id with new ledger records are
-   added, and the projection of every touched bucket is rebuilt from its
+   added (found through an index of purchase ids by purchase bucket), and the projection of every touched bucket is rebuilt from its
    sessions and the ledger records of their purchase ids, reading only the
    ledger partitions of those ids' purchase buckets;
 4. per-bucket partial aggregates for the campaign and channel reports are
@@ -158,11 +158,7 @@ class StreamingAttribution:
             new_ids = records.where(F.col("purchaseId").isNotNull()).select("purchaseId").distinct()
             if new_ids.limit(1).count():
                 overwrite_partitions(records, self.ledger_path, [_PURCHASE_BUCKET, _EPOCH])
-                if _exists(self.spark, self.sessions_path):
-                    claimed = self.spark.read.parquet(self.sessions_path).join(
-                        new_ids, "purchaseId", "left_semi"
-                    )
-                    touched |= set(self._buckets_of(claimed))
+                touched |= set(self.sessionizer.owner_buckets(new_ids))
         if not touched or not _exists(self.spark, self.sessions_path):
             return
         self._rebuild(sorted(touched))

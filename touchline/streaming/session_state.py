@@ -41,12 +41,20 @@ from touchline.operators.sessions import (
     session_rows,
     slice_summaries,
 )
-from touchline.plans.maintenance import BUCKET, DEFAULT_BUCKETS, _exists, _stable, user_bucket
+from touchline.plans.maintenance import (
+    BUCKET,
+    DEFAULT_BUCKETS,
+    _exists,
+    _stable,
+    purchase_bucket,
+    user_bucket,
+)
 from touchline.schemas import SESSION_COLUMNS
 from touchline.sources.store import overwrite_partitions
 
 DAY = "day"
 BATCH = "batch"
+PURCHASE_BUCKET = "purchaseBucket"
 _CUT = "_cut"
 
 _EVENT_COLUMNS = [
@@ -89,6 +97,7 @@ class IncrementalSessions:
         self.events_path = f"{self.root}/events"
         self.summaries_path = f"{self.root}/summaries"
         self.sessions_path = f"{self.root}/sessions"
+        self.index_path = f"{self.root}/purchase_index"
 
     def _day(self, slice_col) -> F.Column:
         return F.floor(slice_col / F.lit(86_400 // self.slice_seconds)).cast("long")
@@ -120,6 +129,16 @@ class IncrementalSessions:
             [BUCKET, DAY, BATCH],
         )
 
+        # Which user bucket owns each purchase id never changes once its
+        # event has arrived, so the index only grows.
+        owners = keyed.where(F.col("isPurchase") & F.col("purchaseId").isNotNull()).select(
+            "purchaseId",
+            F.col(BUCKET).alias("userBucket"),
+            purchase_bucket(self.buckets).alias(PURCHASE_BUCKET),
+            F.lit(batch_id).alias(BATCH),
+        )
+        overwrite_partitions(owners, self.index_path, [PURCHASE_BUCKET, BATCH])
+
         cuts = _stable(keyed.groupBy(*_KEY).agg(F.min(_SLICE).alias(_CUT)))
         first_day = cuts.select(self._day(F.min(_CUT))).first()[0]
         stored = self.spark.read.parquet(self.events_path).where(
@@ -185,5 +204,22 @@ class IncrementalSessions:
             )
         overwrite_partitions(_stable(sessions), self.sessions_path, [BUCKET])
 
+    def owner_buckets(self, purchase_ids: DataFrame) -> list[int]:
+        """User buckets holding sessions of the given purchase ids.
+
+        Reads only the index partitions of those ids' purchase buckets.
+        """
+        if not _exists(self.spark, self.index_path):
+            return []
+        keyed = purchase_ids.select("purchaseId", purchase_bucket(self.buckets).alias(PURCHASE_BUCKET))
+        wanted = sorted(r[0] for r in keyed.select(PURCHASE_BUCKET).distinct().collect())
+        if not wanted:
+            return []
+        index = self.spark.read.parquet(self.index_path).where(
+            F.col(PURCHASE_BUCKET).isin(wanted)
+        )
+        owners = index.join(keyed, on=[PURCHASE_BUCKET, "purchaseId"], how="left_semi")
+        return sorted(r[0] for r in owners.select("userBucket").distinct().collect())
+
     def sessions(self) -> DataFrame:
         return self.spark.read.parquet(self.sessions_path).select(*SESSION_COLUMNS)
