@@ -92,3 +92,13 @@ def test_gzip_shards_round_trip(spark, scratch_dir):
     assert got == expected
     typed = read_clickstream_shards(spark, scratch_dir)
     assert typed.count() == 10
+
+
+def test_shard_folder_given_as_uri(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "x", "a.csv.gz")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with gzip.open(path, "wt", encoding="utf-8", newline="") as f:
+        f.write("".join(line + "\n" for line in FILE_A))
+    for folder in (scratch_dir, "file://" + scratch_dir, "file:" + scratch_dir + "/"):
+        files = {r.sourceFile for r in read_shard_lines(spark, folder).collect()}
+        assert files == {"x/a.csv.gz"}

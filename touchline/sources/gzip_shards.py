@@ -53,9 +53,9 @@ def number_shard_lines(raw: DataFrame, base: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     starts = located.groupBy("_path").agg(F.min("_row").alias("_first"))
-    relative = F.regexp_extract(
-        F.col("_path"), "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + _path_regex(base) + "/(.*)$", 1
-    )
+    # The file path is a full URI (scheme and authority included) whether or
+    # not ``base`` spells them, so the folder is found, not anchored.
+    relative = F.regexp_extract(F.col("_path"), "/" + _path_regex(base) + "/(.*)$", 1)
     return located.join(starts, on="_path").select(
         relative.alias("sourceFile"),
         (F.col("_row") - F.col("_first") + F.lit(1)).alias("lineNo"),
@@ -64,9 +64,9 @@ def number_shard_lines(raw: DataFrame, base: str) -> DataFrame:
 
 
 def _path_regex(base: str) -> str:
-    """Regex for ``base`` with or without its scheme and leading slashes."""
+    """Regex for the path of ``base`` without its scheme and leading slashes."""
     body = base.split(":", 1)[1] if ":" in base.split("/", 1)[0] else base
-    body = body.lstrip("/")
+    body = body.lstrip("/").rstrip("/")
     special = set(r".^$*+?()[]{}|\\")
     return "".join("\\" + ch if ch in special else ch for ch in body)
 
