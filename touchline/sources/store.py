@@ -13,7 +13,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STORE_SETTING = "touchline.store.dir"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -61,3 +62,37 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+# Hash buckets of the keyed stores. A bucket is the unit of rewrite: more
+# buckets make each incremental rewrite smaller.
+DEFAULT_BUCKETS = 64
+
+BUCKET = "bucket"
+
+def purchase_bucket(buckets: int, purchase_id: Column | None = None) -> Column:
+    pid = F.col("purchaseId") if purchase_id is None else purchase_id
+    return F.pmod(F.xxhash64(pid), F.lit(buckets)).cast("int")
+
+
+def user_bucket(buckets: int, user_id: Column | None = None) -> Column:
+    uid = F.col("userId") if user_id is None else user_id
+    return F.pmod(F.xxhash64(F.coalesce(uid, F.lit("")), uid.isNull()), F.lit(buckets)).cast("int")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def bucket_values(df: DataFrame) -> list[int]:
+    """Distinct buckets of ``df``; at most the bucket count, so safe to collect."""
+    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
+
+
+def stable(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder, cutting its lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -40,12 +40,7 @@ from pyspark.sql.types import (
 )
 
 from touchline.operators.reports import _leading_channel
-from touchline.plans.maintenance import (
-    BUCKET,
-    DEFAULT_BUCKETS,
-    _exists,
-    purchase_bucket,
-)
+from touchline.sources.store import BUCKET, DEFAULT_BUCKETS, path_exists, purchase_bucket
 from touchline.schemas import PROJECTION_COLUMNS, REVENUE_TYPE, SESSION_COLUMNS
 from touchline.sources.ledger import read_purchases
 from touchline.sources.store import overwrite_partitions
@@ -124,7 +119,7 @@ class StreamingAttribution:
 
     def _ledger(self, purchase_buckets: list[int]) -> DataFrame:
         """Ledger records of the given purchase buckets (partition-pruned)."""
-        if self.ledger_landing is None or not _exists(self.spark, self.ledger_path):
+        if self.ledger_landing is None or not path_exists(self.spark, self.ledger_path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return (
             self.spark.read.parquet(self.ledger_path)
@@ -159,7 +154,7 @@ class StreamingAttribution:
             if new_ids.limit(1).count():
                 overwrite_partitions(records, self.ledger_path, [_PURCHASE_BUCKET, _EPOCH])
                 touched |= set(self.sessionizer.owner_buckets(new_ids))
-        if not touched or not _exists(self.spark, self.sessions_path):
+        if not touched or not path_exists(self.spark, self.sessions_path):
             return
         self._rebuild(sorted(touched))
 

@@ -41,16 +41,16 @@ from touchline.operators.sessions import (
     session_rows,
     slice_summaries,
 )
-from touchline.plans.maintenance import (
+from touchline.schemas import SESSION_COLUMNS
+from touchline.sources.store import (
     BUCKET,
     DEFAULT_BUCKETS,
-    _exists,
-    _stable,
+    overwrite_partitions,
+    path_exists,
     purchase_bucket,
+    stable,
     user_bucket,
 )
-from touchline.schemas import SESSION_COLUMNS
-from touchline.sources.store import overwrite_partitions
 
 DAY = "day"
 BATCH = "batch"
@@ -103,7 +103,7 @@ class IncrementalSessions:
         return F.floor(slice_col / F.lit(86_400 // self.slice_seconds)).cast("long")
 
     def _read(self, path: str, touched: list[int]) -> DataFrame | None:
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return None
         return self.spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
 
@@ -119,7 +119,7 @@ class IncrementalSessions:
             _SLICE,
             user_bucket(self.buckets).alias(BUCKET),
         )
-        keyed = _stable(keyed.select("*", self._day(F.col(_SLICE)).alias(DAY)))
+        keyed = stable(keyed.select("*", self._day(F.col(_SLICE)).alias(DAY)))
         touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
         if not touched:
             return []
@@ -139,7 +139,7 @@ class IncrementalSessions:
         )
         overwrite_partitions(owners, self.index_path, [PURCHASE_BUCKET, BATCH])
 
-        cuts = _stable(keyed.groupBy(*_KEY).agg(F.min(_SLICE).alias(_CUT)))
+        cuts = stable(keyed.groupBy(*_KEY).agg(F.min(_SLICE).alias(_CUT)))
         first_day = cuts.select(self._day(F.min(_CUT))).first()[0]
         stored = self.spark.read.parquet(self.events_path).where(
             F.col(BUCKET).isin(touched) & (F.col(DAY) >= F.lit(first_day))
@@ -172,7 +172,7 @@ class IncrementalSessions:
         summaries = new_summaries.select(*_SUMMARY_COLUMNS)
         if kept is not None:
             summaries = kept.unionByName(summaries)
-        summaries = _stable(summaries)
+        summaries = stable(summaries)
         overwrite_partitions(summaries, self.summaries_path, [BUCKET])
 
         affected = summaries.join(cuts.select(*_KEY), on=_KEY, how="left_semi")
@@ -202,14 +202,14 @@ class IncrementalSessions:
                 .unionByName(kept_prefix.select(*_SESSION_STATE_COLUMNS))
                 .unionByName(sessions)
             )
-        overwrite_partitions(_stable(sessions), self.sessions_path, [BUCKET])
+        overwrite_partitions(stable(sessions), self.sessions_path, [BUCKET])
 
     def owner_buckets(self, purchase_ids: DataFrame) -> list[int]:
         """User buckets holding sessions of the given purchase ids.
 
         Reads only the index partitions of those ids' purchase buckets.
         """
-        if not _exists(self.spark, self.index_path):
+        if not path_exists(self.spark, self.index_path):
             return []
         keyed = purchase_ids.select("purchaseId", purchase_bucket(self.buckets).alias(PURCHASE_BUCKET))
         wanted = sorted(r[0] for r in keyed.select(PURCHASE_BUCKET).distinct().collect())
