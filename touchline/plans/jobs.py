@@ -51,22 +51,27 @@ def _keyed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attribution_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App opens and purchases (exact spellings), other events dropped."""
     return event_ops.attribution_events(_events(spark, tables_dir))
 
 
 def parse_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event with its attribute JSON parsed into a string map."""
     return event_ops.with_parsed_attributes(_events(spark, tables_dir))
 
 
 def extract_attribution_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opens with campaign and channel ids, purchases with their purchase id."""
     return _keyed_events(spark, tables_dir)
 
 
 def typed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events held to the event record, attributes as a map; fails on a missing column."""
     return event_ops.typed_events(_events(spark, tables_dir))
 
 
 def clickstream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per event id: the earliest delivered copy."""
     return event_ops.dedupe_events(_events(spark, tables_dir))
 
 
@@ -74,6 +79,7 @@ def clickstream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw shard lines read into typed events, bound by each file's header."""
     return clickstream_csv.read_clickstream(tables.shard_lines(spark, tables_dir))
 
 
@@ -87,6 +93,7 @@ def clickstream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shard file: data lines, lines that load and lines set aside."""
     return clickstream_csv.shard_load_audit(tables.shard_lines(spark, tables_dir))
 
 
@@ -94,34 +101,42 @@ def shard_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every open and purchase with its user's session number."""
     return session_ops.session_boundaries(_events(spark, tables_dir))
 
 
 def last_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each purchase event with the campaign and channel of its session's last open."""
     return session_ops.last_touch(_events(spark, tables_dir))
 
 
 def assign_session_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deterministic ids of every purchase-closed session, per user and number."""
     return session_ops.assign_session_ids(_events(spark, tables_dir))
 
 
 def sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase-closed sessions and open tails with their last-touch campaign and channel."""
     return _sessions(spark, tables_dir)
 
 
 def user_sessions_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's sessions as an ordered array of maps."""
     return session_ops.user_sessions_nested(_events(spark, tables_dir))
 
 
 def explode_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per element of each user's session array."""
     return session_ops.explode_sessions(user_sessions_nested(spark, tables_dir))
 
 
 def session_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four session columns read back from the exploded session maps."""
     return session_ops.session_columns(explode_sessions(spark, tables_dir))
 
 
 def session_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks sessions = purchase events + users ending on an open."""
     return session_ops.session_count_audit(_events(spark, tables_dir))
 
 
@@ -129,10 +144,12 @@ def session_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows with declared types and the cost normalized to cents."""
     return _purchases(spark, tables_dir)
 
 
 def typed_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows held to the purchase record; fails on a missing column."""
     return ledger_source.typed_purchases(tables.ledger(spark, tables_dir))
 
 
@@ -140,26 +157,31 @@ def typed_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attribute_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions joined with ledger purchases: the attribution projection."""
     return _projection(spark, tables_dir)
 
 
 def attribute_purchases_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The attribution join written as SQL over registered views."""
     return attribution_ops.attribute_purchases_sql(
         spark, _sessions(spark, tables_dir), _purchases(spark, tables_dir)
     )
 
 
 def confirmed_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projection rows whose payment is confirmed."""
     return attribution_ops.confirmed_purchases(_projection(spark, tables_dir))
 
 
 def unattributed_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger purchases that no session claims."""
     return attribution_ops.unattributed_purchases(
         _purchases(spark, tables_dir), _sessions(spark, tables_dir)
     )
 
 
 def orphan_purchase_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase events with no ledger record."""
     return attribution_ops.orphan_purchase_events(
         _keyed_events(spark, tables_dir), tables.ledger(spark, tables_dir)
     )
@@ -169,14 +191,17 @@ def orphan_purchase_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def campaign_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed revenue per campaign, unordered."""
     return reports.campaign_revenue(_projection(spark, tables_dir))
 
 
 def top_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every campaign ranked by confirmed revenue."""
     return reports.top_campaigns(_projection(spark, tables_dir))
 
 
 def top_campaigns_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revenue ranking written as SQL over the projection view."""
     return reports.top_campaigns_sql(spark, _projection(spark, tables_dir))
 
 
@@ -186,18 +211,22 @@ def top_campaigns_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def channel_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projection rows with a session per campaign and channel."""
     return reports.channel_session_counts(_projection(spark, tables_dir))
 
 
 def rank_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channels numbered within each campaign by session count."""
     return reports.rank_channels(_projection(spark, tables_dir))
 
 
 def top_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading channel of every campaign."""
     return reports.top_channels(_projection(spark, tables_dir))
 
 
 def top_channels_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading-channel report written as SQL over the projection view."""
     return reports.top_channels_sql(spark, _projection(spark, tables_dir))
 
 
@@ -207,33 +236,40 @@ def top_channels_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_channels_distinct_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leading channel per campaign by distinct sessions."""
     return reports.top_channels_distinct_sessions(_projection(spark, tables_dir))
 
 
 def campaign_channel_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed purchases and revenue per campaign and channel."""
     return reports.campaign_channel_revenue(_projection(spark, tables_dir))
 
 
 def channel_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed revenue per channel with the channel's kind."""
     return reports.channel_revenue(
         _projection(spark, tables_dir), tables.channel_catalog(spark, tables_dir)
     )
 
 
 def daily_campaign_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed revenue per campaign and UTC billing day."""
     return reports.daily_campaign_revenue(_projection(spark, tables_dir))
 
 
 def campaign_report_with_top_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, matched purchases and leading channel per campaign."""
     return reports.campaign_report_with_top_channel(_projection(spark, tables_dir))
 
 
 def campaign_report_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revenue ranking with current catalog names and objectives."""
     current = catalog_ops.current_campaigns(tables.campaign_catalog(spark, tables_dir))
     return reports.campaign_report_enriched(_projection(spark, tables_dir), current)
 
 
 def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed revenue in the ledger, the projection, unattributed rows and the report."""
     purchases = _purchases(spark, tables_dir)
     sessions = _sessions(spark, tables_dir)
     projection = attribution_ops.attribute_purchases(sessions, purchases)
@@ -245,10 +281,12 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def campaign_catalog_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of each catalogued campaign."""
     return catalog_ops.current_campaigns(tables.campaign_catalog(spark, tables_dir))
 
 
 def unknown_campaign_touches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign ids on app opens that the catalog does not know."""
     return catalog_ops.unknown_campaign_touches(
         _keyed_events(spark, tables_dir), tables.campaign_catalog(spark, tables_dir)
     )
@@ -258,14 +296,17 @@ def unknown_campaign_touches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_campaign_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opens and estimated distinct users per campaign."""
     return approx_ops.approx_campaign_reach(_keyed_events(spark, tables_dir))
 
 
 def approx_unique_sessions_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct sessions per campaign and channel."""
     return approx_ops.approx_unique_sessions_by_channel(_projection(spark, tables_dir))
 
 
 def approx_billing_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of confirmed cost per campaign."""
     return approx_ops.approx_billing_quantiles(_projection(spark, tables_dir))
 
 
@@ -273,12 +314,14 @@ def approx_billing_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessionize and store the sessions table, replacing any earlier copy."""
     path = new_store(spark, "sessions")
     refresh.write_sessions(_events(spark, tables_dir), path)
     return spark.read.parquet(path)
 
 
 def write_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the typed ledger as the purchases table, replacing any earlier copy."""
     path = new_store(spark, "purchases")
     refresh.write_purchases(tables.ledger(spark, tables_dir), path)
     return spark.read.parquet(path)
@@ -293,26 +336,32 @@ def _refreshed(spark: SparkSession, tables_dir: str) -> str:
 
 
 def refresh_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute and store the projection; return the stored rows."""
     return refresh.read_projection(spark, _refreshed(spark, tables_dir))
 
 
 def read_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the stored projection, then read it back."""
     return refresh.read_projection(spark, _refreshed(spark, tables_dir))
 
 
 def typed_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored projection held to the projection record."""
     return refresh.typed_projection(spark, _refreshed(spark, tables_dir))
 
 
 def top10_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest-revenue campaigns of the stored projection."""
     return refresh.top10_campaigns(spark, _refreshed(spark, tables_dir))
 
 
 def first25_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 25 leading-channel rows, by campaign id, of the stored projection."""
     return refresh.first25_channels(spark, _refreshed(spark, tables_dir))
 
 
 def refresh_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the stored projection, then both limited reports from it."""
     return refresh.refresh_and_report(
         spark,
         _events(spark, tables_dir),
@@ -348,6 +397,7 @@ def projection_ledger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_campaigns_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revenue ranking after ledger corrections are merged."""
     return reports.top_campaigns(projection_ledger_upsert(spark, tables_dir))
 
 
@@ -377,10 +427,12 @@ def incremental_projection_refresh(spark: SparkSession, tables_dir: str) -> Data
 
 
 def planned_channel_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each catalogued campaign's purchases through a booked channel."""
     current = catalog_ops.current_campaigns(tables.campaign_catalog(spark, tables_dir))
     return reports.planned_channel_compliance(_projection(spark, tables_dir), current)
 
 
 def campaign_daily_roas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily confirmed revenue per catalogued campaign against its budget."""
     current = catalog_ops.current_campaigns(tables.campaign_catalog(spark, tables_dir))
     return reports.campaign_daily_roas(_projection(spark, tables_dir), current)
