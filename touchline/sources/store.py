@@ -42,12 +42,24 @@ def new_store(spark: SparkSession, name: str) -> str:
     return f"{store_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def _grouped_for(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows grouped by output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution send each partition's rows to
+    few tasks (few files per partition) while still splitting a partition
+    that is too large for one task, such as a busy device's bucket.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` completely with ``df``."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        _grouped_for(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(
+            path
+        )
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -57,7 +69,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     partitions at commit, so rerunning the same write gives the same table.
     """
     (
-        df.write.mode("overwrite")
+        _grouped_for(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -8,7 +8,7 @@ touch. For a batch of new events, each affected user gets a *cut*, the
 first slice its new events touch, and:
 
 * the user's events from the cut on (the suffix) are read back (events are
-  stored by user bucket and day, so older days are pruned) and ranked
+  stored by user bucket and week, so older weeks are pruned) and ranked
   within their slices;
 * the summaries before the cut stay; with the suffix's new summaries they
   give, per slice, the purchases and last touch carried in from earlier
@@ -87,12 +87,14 @@ class IncrementalSessions:
         root: str,
         buckets: int = DEFAULT_BUCKETS,
         slice_seconds: int = DEFAULT_SLICE_SECONDS,
+        days_per_partition: int = 7,
     ):
         if 86_400 % slice_seconds:
             raise ValueError("slice_seconds must divide a day")
         self.spark = spark
         self.buckets = buckets
         self.slice_seconds = slice_seconds
+        self.slices_per_partition = days_per_partition * 86_400 // slice_seconds
         self.root = root.rstrip("/")
         self.events_path = f"{self.root}/events"
         self.summaries_path = f"{self.root}/summaries"
@@ -100,7 +102,8 @@ class IncrementalSessions:
         self.index_path = f"{self.root}/purchase_index"
 
     def _day(self, slice_col) -> F.Column:
-        return F.floor(slice_col / F.lit(86_400 // self.slice_seconds)).cast("long")
+        """Time partition of a slice: ``days_per_partition`` days per partition."""
+        return F.floor(slice_col / F.lit(self.slices_per_partition)).cast("long")
 
     def _read(self, path: str, touched: list[int]) -> DataFrame | None:
         if not path_exists(self.spark, path):
