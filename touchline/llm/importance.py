@@ -7,8 +7,8 @@ each log-weight and taking the ``k`` largest sums draws ``k`` documents
 without replacement in proportion to their weights. The noise comes from a
 hash of id and text, so a repeated run draws the same documents.
 
-The target's word statistics come from at most ``TARGET_DOCUMENTS`` labelled
-documents; the others cover every text.
+The target's word statistics come from about ``TARGET_DOCUMENTS`` labelled
+documents at most, chosen by a hash; the others cover every text.
 
 Odd input: a null or wordless text has weight zero; rows equal in id and text
 get the same noise, and rows tied at the limit are all drawn; without target
@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.ranking import kth_largest
 from touchline.llm.texts import encoded_texts
 from touchline.sources.store import stable
 
@@ -62,14 +63,20 @@ def _bucket_counts(rows: DataFrame) -> DataFrame:
 
 
 def log_ratios(counts: DataFrame) -> np.ndarray:
-    """Log-ratio of target to overall probability per bucket, both smoothed by one."""
+    """Log-ratio of target to overall probability per bucket.
+
+    The target's model starts from the overall one and moves by the counts seen
+    against those expected, so a bucket too rare to tell stays near zero.
+    """
     table = np.zeros((2, BUCKETS))
     for row in counts.collect():  # at most BUCKETS rows
         table[:, row["bucket"]] = row["target"], row["all"]
-    if not table[0].any():
+    target, overall = table
+    if not target.any():
         return np.zeros(BUCKETS)
-    smoothed = np.log(table + 1) - np.log(table.sum(axis=1, keepdims=True) + BUCKETS)
-    return smoothed[0] - smoothed[1]
+    overall = (overall + 1) / (overall.sum() + BUCKETS)
+    moved = (target + 1) / (target.sum() * overall + 1)
+    return np.log(moved) - np.log((overall * moved).sum())
 
 
 def _weighted(docs: DataFrame, ratios: np.ndarray, id: str, text: str) -> DataFrame:
@@ -96,26 +103,6 @@ def _weighted(docs: DataFrame, ratios: np.ndarray, id: str, text: str) -> DataFr
     return weighted.withColumn("draw", F.col("log_weight") + F.col("noise"))
 
 
-def kth_largest(rows: DataFrame, column: str, k: int) -> float:
-    """The k-th largest value, found by counting in ever finer ranges instead of sorting."""
-    low, high, above = rows.agg(F.min(column), F.max(column)).first() + (0,)
-    while low < high:
-        step = (high - low) / 4096
-        if low + step == low:
-            break
-        part = F.least(F.floor((F.col(column) - low) / step), F.lit(4095))
-        inside = rows.where(F.col(column).between(low, high)).groupBy(part.alias("part"))
-        counts = inside.agg(
-            F.count(F.lit(1)).alias("n"), F.min(column).alias("low"), F.max(column).alias("high")
-        )
-        for row in sorted(counts.collect(), key=lambda row: -row["part"]):  # at most 4096 rows
-            if above + row["n"] >= k:
-                low, high = row["low"], row["high"]
-                break
-            above += row["n"]
-    return low
-
-
 def resampled(
     docs: DataFrame,
     target_ids: DataFrame,
@@ -125,15 +112,12 @@ def resampled(
 ) -> DataFrame:
     """``id``, ``log_weight`` and ``kept`` for every document; ``share`` of them are drawn.
 
-    ``target_ids`` has the ids of target documents in its column ``id``.
+    ``target_ids`` has the ids of target documents in a column of the same name.
     """
-    chosen = (
-        target_ids.select(target_ids[id].alias("target"))
-        .distinct()
-        .orderBy(F.xxhash64("target"))
-        .limit(TARGET_DOCUMENTS)
-        .withColumn("chosen", F.lit(True))
-    )
+    targets = target_ids.select(target_ids[id].alias("target")).distinct()
+    parts = max(1, -(-targets.count() // TARGET_DOCUMENTS))
+    chosen = targets.where(F.pmod(F.xxhash64("target"), F.lit(parts)) == 0)
+    chosen = chosen.withColumn("chosen", F.lit(True))
     rows = docs.select(docs[id].alias("id"), docs[text].cast("string").alias("text"))
     # The target list has a fixed bound, so it may be sent to every task.
     marked = rows.join(F.broadcast(chosen), F.col("id") == F.col("target"), "left")

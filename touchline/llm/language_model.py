@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from touchline.llm.ranking import kth_largest
 from touchline.llm.texts import encoded_texts
 from touchline.sources.store import stable
 
@@ -314,7 +315,10 @@ def scored(docs: DataFrame, id: str = "doc_id", text: str = "text", rounds: int
     counts = stable(word_counts(training))
     totals = counts.agg(F.sum("count"), F.count("word")).first()
     all_tokens, distinct = totals[0] or 0, totals[1]
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).toPandas()
+    frequent = counts
+    if distinct > FREQUENT:  # fewer words than that have a higher count than the last of them
+        frequent = counts.where(F.col("count") > kth_largest(counts, "count", FREQUENT))
+    top = frequent.toPandas().sort_values(["count", "word"], ascending=[False, True])
     vocabulary = Vocabulary([w.encode("utf-8") for w in top["word"]], top["count"].tolist(), SYMBOLS)
 
     own = top["count"].to_numpy()[: vocabulary.symbols]
