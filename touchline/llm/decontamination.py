@@ -142,11 +142,11 @@ def _with_leaks(
 ) -> DataFrame:
     built: list[SeedIndex] = []  # once per task
 
-    def search(batch: pa.RecordBatch) -> dict[str, list]:
+    def search(texts: pa.Array) -> dict[str, list]:
         if not built:
             built.append(SeedIndex([content for _, content in items]))
-        found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-        for t, i, start, end, matched in built[0].leaks(encoded_texts(batch.column("text")), rule):
+        found: list[list[dict]] = [[] for _ in range(len(texts))]
+        for t, i, start, end, matched in built[0].leaks(encoded_texts(texts), rule):
             found[t].append({"item": items[i][0], "start": start, "end": end, "matched": matched})
         return {"leaks": found}
 

@@ -18,6 +18,7 @@ documents every weight is zero.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.ranking import kth_largest
-from touchline.llm.texts import encoded_texts
+from touchline.llm.texts import encoded_texts, slices
 from touchline.sources.store import stable
 
 BUCKETS = 20_000
@@ -46,7 +47,7 @@ def _bucket_counts(rows: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), np.int64)
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             chosen = batch.column("chosen").to_pylist()
             for text, is_target in zip(encoded_texts(batch.column("text")), chosen):
                 found = np.bincount(features(text), minlength=BUCKETS)
@@ -92,7 +93,7 @@ def _weighted(docs: DataFrame, ratios: np.ndarray, id: str, text: str) -> DataFr
     kind = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             texts = encoded_texts(batch.column("text"))
             weights = pa.array([float(ratios[features(text)].sum()) for text in texts], pa.float64())
             yield pa.RecordBatch.from_arrays(

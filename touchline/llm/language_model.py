@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from touchline.llm.ranking import kth_largest
-from touchline.llm.texts import encoded_texts
+from touchline.llm.texts import encoded_texts, slices
 from touchline.sources.store import stable
 
 END = b""  # the token after a text's last word; no word is empty
@@ -69,7 +70,7 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
             words = pa.array(list(counts), pa.binary()).cast(pa.string())
             return pa.RecordBatch.from_arrays([words, pa.array(list(counts.values()))], ["word", "count"])
 
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             for content in encoded_texts(batch.column("text")):
                 counts.update(tokens(content))
                 if len(counts) > MOST_COUNTED:
@@ -211,8 +212,8 @@ def trained(
             rng = np.random.default_rng(turn)
             squares = model.no_slopes()
             seen = 0
-            for batch in batches:
-                if batch.num_rows:
+            for whole in batches:
+                for batch in slices(whole):
                     words, one, two = _batch_symbols(batch, small)
                     model.train(words, one, two, rng, squares, rate / (1 + turn))
                     seen += len(words)
@@ -295,8 +296,7 @@ def _partly_scored(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = to_arrow_schema(wanted)
         for whole in batches:
-            for first in range(0, whole.num_rows, 2000):
-                batch = whole.slice(first, 2000)
+            for batch in slices(whole):
                 texts = encoded_texts(batch.column("text"))
                 symbols, codes, sums = zip(*(_score_text(tokens(t), vocabulary) for t in texts))
                 scores = _symbol_scores(symbols, codes, model, vocabulary.symbols + 1)

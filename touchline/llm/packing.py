@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from touchline.llm.texts import encoded_texts
+from touchline.llm.texts import encoded_texts, slices
 
 MOST_OPEN = 4000
 MOST_REPACKED = 20_000  # pieces that one task packs again
@@ -182,8 +182,7 @@ def pack(
                 )
 
         for whole in batches:
-            for first in range(0, whole.num_rows, 2000):
-                batch = whole.slice(first, 2000)
+            for batch in slices(whole):
                 documents = batch.column("document").to_pylist()
                 encoded = _word_ids(tokenizer_json).encode(encoded_texts(batch.column("text")))
                 pieces = []

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.texts import encoded_texts, map_documents
+from touchline.sources.store import new_store, stable
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -71,8 +72,8 @@ def measure(text: bytes) -> tuple[int, int, int, int, int, int]:
     )
 
 
-def _measure_batch(batch: pa.RecordBatch) -> dict[str, list]:
-    columns = zip(*map(measure, encoded_texts(batch.column("text"))))
+def _measure_batch(texts: pa.Array) -> dict[str, list]:
+    columns = zip(*map(measure, encoded_texts(texts)))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
     return dict(zip(names, columns))
 
@@ -106,9 +107,11 @@ def host_verdicts(rows: DataFrame, limits: Limits = Limits()) -> DataFrame:
     the hosts' own rates, so a host with few documents stays near the common
     rate and one with many is judged by its own.
     """
-    hosts = rows.groupBy("host").agg(
-        F.count(F.lit(1)).alias("host_docs"),
-        F.sum(F.col("failed").cast("long")).alias("host_failures"),
+    hosts = stable(
+        rows.groupBy("host").agg(
+            F.count(F.lit(1)).alias("host_docs"),
+            F.sum(F.col("failed").cast("long")).alias("host_failures"),
+        )
     )
     rate = F.col("host_failures") / F.col("host_docs")
     prior = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("variance")).first()
@@ -116,9 +119,13 @@ def host_verdicts(rows: DataFrame, limits: Limits = Limits()) -> DataFrame:
     strength = mean * (1 - mean) / max(prior["variance"] or 0.0, 1e-6) - 1
     strength = min(max(strength, 2.0), 1000.0)
     shrunk = (F.col("host_failures") + mean * strength) / (F.col("host_docs") + strength)
-    return hosts.withColumn("host_failure_rate", shrunk).withColumn(
+    verdicts = hosts.withColumn("host_failure_rate", shrunk).withColumn(
         "host_rejected", F.col("host_failure_rate") > limits.max_host_failure_rate
     )
+    # Spark knows the size of a stored table, and joins a small one without moving the documents.
+    path = new_store(rows.sparkSession, "hosts")
+    verdicts.write.parquet(path)
+    return rows.sparkSession.read.schema(verdicts.schema).parquet(path)
 
 
 def judged(rows: DataFrame, hosts: DataFrame) -> DataFrame:

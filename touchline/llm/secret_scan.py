@@ -195,11 +195,11 @@ def secrets(
 ) -> DataFrame:
     """``document`` (the ``keep`` columns) and ``found``: the spans with kind, start and end."""
 
-    def scan_batch(batch: pa.RecordBatch) -> dict[str, list]:
+    def scan_batch(texts: pa.Array) -> dict[str, list]:
         return {
             "found": [
                 [{"kind": rules[n].kind, "start": start, "end": end} for start, n, end in spans]
-                for spans in scan(batch.column("text"), rules)
+                for spans in scan(texts, rules)
             ]
         }
 

@@ -61,8 +61,8 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
 def fingerprints(docs: DataFrame, shingle: int = 3, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``document`` (the ``keep`` columns) and ``fingerprint`` as a signed long."""
 
-    def hash_batch(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        values = [fingerprint(text, shingle) for text in encoded_texts(batch.column("text"))]
+    def hash_batch(texts: pa.Array) -> dict[str, np.ndarray]:
+        values = [fingerprint(text, shingle) for text in encoded_texts(texts)]
         return {"fingerprint": np.array(values, np.uint64).view(np.int64)}
 
     return map_documents(docs, hash_batch, "fingerprint long", list(keep))

@@ -118,12 +118,12 @@ def token_counts(
     """
     vocabulary = tuple(ranks.items())
 
-    def count_batch(batch: pa.RecordBatch) -> dict[str, list]:
+    def count_batch(texts: pa.Array) -> dict[str, list]:
         lengths = _lengths(vocabulary)
-        texts = strings(batch.column("text"))
-        counts = [count_tokens(text, lengths) for text in texts]
+        contents = strings(texts)
+        counts = [count_tokens(text, lengths) for text in contents]
         return {
-            "n_bytes": [len(text.encode("utf-8")) for text in texts],
+            "n_bytes": [len(text.encode("utf-8")) for text in contents],
             "n_tokens": counts,
             "over_limit": [count > limit for count in counts],
         }
