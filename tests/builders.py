@@ -30,23 +30,6 @@ def ledger(spark: SparkSession, rows) -> DataFrame:
     )
 
 
-def visit(user: str, first_event: int, hour: int, campaign: str, channel: str, purchase: str):
-    """One visit: open, search, view, purchase and close, a minute apart."""
-    day = "2020-01-01"
-    kinds = ["app_open", "search_product", "view_product_details", "purchase", "app_close"]
-    rows = []
-    for i, kind in enumerate(kinds):
-        attrs = None
-        if kind == "app_open":
-            attrs = f"{{'campaign_id': '{campaign}', 'channel_id': '{channel}'}}"
-        elif kind == "purchase":
-            attrs = f"{{'purchase_id': '{purchase}'}}"
-        rows.append(
-            (user, f"event{first_event + i}", kind, f"{day} {hour:02d}:{i:02d}:00", attrs)
-        )
-    return rows
-
-
 # Edge cases of the session rules; users, ids and amounts are made up for the tests.
 EDGE_EVENTS = [
     ("a", "e01", "app_open", "2024-03-01 09:00:00", "{'campaign_id': 'old', 'channel_id': 'mail'}"),

@@ -7,6 +7,7 @@ import gzip
 import os
 
 from touchline.sources import clickstream_csv as C
+from touchline.sources import tables
 from touchline.sources.gzip_shards import read_clickstream_shards, read_shard_lines
 
 # Two made-up shard files; the second lists eventTime before eventType and
@@ -102,3 +103,18 @@ def test_shard_folder_given_as_uri(spark, scratch_dir):
     for folder in (scratch_dir, "file://" + scratch_dir, "file:" + scratch_dir + "/"):
         files = {r.sourceFile for r in read_shard_lines(spark, folder).collect()}
         assert files == {"x/a.csv.gz"}
+
+
+def test_files_of_any_width_and_copied_rows(spark, tmp_path):
+    """Made-up files: one with a leading extra column, one without attributes."""
+    wide = ["app,userId,eventId,eventType,eventTime,attributes", "x,u1,w1,app_close,2026-04-24 10:00:00,"]
+    wide += ["x,u1,w2,app_close,2026-04-24 10:00:00", 'x,"u,""1""",w3,purchase,2026-04-24 10:00:00,{}']
+    narrow = ["eventId,eventType,eventTime,userId", "n1,app_close,2026-04-24 10:00:00,u2"]
+    rows = [(name, i, line) for name, f in (("w", wide), ("n", narrow)) for i, line in enumerate(f, 1)]
+    lines = spark.createDataFrame(rows + rows[1:4], "sourceFile string, lineNo long, line string")
+    lines.write.parquet(f"{tmp_path}/clickstream_shard_lines.parquet")
+    given = tables.shard_lines(spark, str(tmp_path))
+    got = {r.eventId: (r.userId, r.attributes) for r in C.read_clickstream(given).collect()}
+    assert C.read_clickstream(given).count() == 4
+    assert got == {"w1": ("u1", None), "w2": ("u1", None), "w3": ('u,"1"', "{}"), "n1": ("u2", None)}
+    assert [(r.lineNo, r.reason) for r in C.clickstream_quarantine(given).collect()] == [(3, "bad_line")]

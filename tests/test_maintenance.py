@@ -117,3 +117,61 @@ def test_incremental_refresh_equals_full_recompute(spark, small, scratch_dir):
             assert sorted(os.listdir(os.path.join(inc.projection_path, f"bucket={b}"))) == names
     expected = attribute_purchases(sessionize(store.events()), read_purchases(records))
     assert as_multiset(inc.read().collect()) == as_multiset(expected.collect())
+
+
+class Stop(Exception):
+    pass
+
+
+@pytest.mark.parametrize("stop", ["before_sessions", "before_projection", "before_reflected"])
+def test_refresh_stopped_anywhere_is_exact(spark, scratch_dir, monkeypatch, stop):
+    """Made-up shards of one purchase each; one more lands between the stop and the rerun."""
+
+    def shard(n):
+        lines = [
+            "userId,eventId,eventType,eventTime,attributes",
+            f"\"u{n % 2}\",o{n},app_open,2026-04-24 1{n}:00:00,{{'campaign_id': 'c{n}'}}",
+            f"\"u{n % 2}\",p{n},purchase,2026-04-24 1{n}:01:00,{{'purchase_id': 'k{n}'}}",
+        ]
+        rows = [(f"f{n}", i, line) for i, line in enumerate(lines, 1)]
+        return spark.createDataFrame(rows, "sourceFile string, lineNo long, line string")
+
+    def bills(n):
+        return ledger(spark, [(f"k{i}", "2026-04-24 12:00:00", "1.00", True) for i in range(n)])
+
+    base = clickstream(spark, []).withColumn("sourceFile", F.lit("base"))
+    store = M.ClickstreamStore(spark, base, os.path.join(scratch_dir, "cs"))
+
+    def refresh(records):
+        inc = M.IncrementalProjection(spark, store, records, os.path.join(scratch_dir, "p"), buckets=2)
+        inc.refresh()
+        return sorted(r.purchaseId for r in inc.read().collect())
+
+    def stopped():
+        def fail(*args, **kwargs):
+            raise Stop
+
+        with monkeypatch.context() as patch:
+            if stop == "before_sessions":
+                patch.setattr(M.IncrementalSessions, "apply", fail)
+            elif stop == "before_projection":
+                patch.setattr(M.IncrementalProjection, "_project", fail)
+            else:
+                project = M.IncrementalProjection._project
+                patch.setattr(
+                    M.IncrementalProjection, "_project", lambda s, b: (project(s, b), fail())
+                )
+            with pytest.raises(Stop):
+                refresh(bills(2))
+
+    store.ingest(shard(0))
+    stopped()  # in the first refresh
+    store.ingest(shard(1))
+    refresh(bills(2))
+    assert refresh(bills(2)) == ["k0", "k1"]
+    store.ingest(shard(2))
+    stopped()  # in a later one
+    store.ingest(shard(3))
+    refresh(bills(3))
+    assert refresh(bills(3)) == ["k0", "k1", "k2"]
+    assert refresh(bills(4)) == ["k0", "k1", "k2", "k3"]  # only a ledger row is new

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from builders import EDGE_EVENTS, EDGE_LEDGER, clickstream, ledger, visit
+from builders import EDGE_EVENTS, EDGE_LEDGER, clickstream, ledger
 from touchline.operators import reports as R
 from touchline.operators.attribution import (
     attribute_purchases,
@@ -23,34 +23,28 @@ def edge_projection(spark):
     return attribute_purchases(sessions, read_purchases(ledger(spark, EDGE_LEDGER))).cache()
 
 
-@pytest.fixture(scope="module")
-def visits_projection(spark):
-    events = (
-        visit("user1", 1, 10, "c1", "ch1", "pur1")
-        + visit("user2", 6, 10, "c1", "ch1", "pur2")
-        + visit("user3", 11, 10, "c1", "ch2", "pur3")
-        + visit("user4", 16, 10, "c2", "ch3", "pur4")
-    )
-    purchases = [
-        ("pur1", "2020-01-01 10:05:00", "1.00", True),
-        ("pur2", "2020-01-01 10:05:00", "10.00", False),
-        ("pur3", "2020-01-01 10:05:00", "100.00", True),
-        ("pur4", "2020-01-01 10:05:00", "999.99", True),
-    ]
-    return attribute_purchases(
-        sessionize(clickstream(spark, events)), read_purchases(ledger(spark, purchases))
+def test_reports_over_attributed_purchases(spark):
+    # Made-up rows: two campaigns with a channel tie in one, and unconfirmed payments.
+    columns = (
+        "purchaseId string, sessionId string, campaignId string, channelId string, "
+        "billingCost decimal(10,2), isConfirmed boolean"
     )
-
-
-def test_visit_reports(visits_projection):
-    assert [tuple(r) for r in R.top_campaigns(visits_projection).collect()] == [
-        ("c2", Decimal("999.99")),
-        ("c1", Decimal("101.00")),
-    ]
-    assert [tuple(r) for r in R.top_channels(visits_projection).collect()] == [
-        ("c1", "ch1"),
-        ("c2", "ch3"),
+    rows = [
+        ("k1", "s1", "garden", "radio", Decimal("14.25"), True),
+        ("k2", "s2", "garden", "poster", Decimal("3.50"), True),
+        ("k3", "s3", "garden", None, Decimal("80.00"), None),
+        ("k4", "s4", "kitchen", "radio", Decimal("6.10"), True),
+        ("k5", "s5", "kitchen", "leaflet", Decimal("250.00"), False),
+        ("k6", "s6", "kitchen", "radio", Decimal("0.40"), False),
+        ("k7", "s7", None, None, Decimal("-2.00"), True),
     ]
+    projection = spark.createDataFrame(rows, columns)
+    revenue = [("garden", Decimal("17.75")), ("kitchen", Decimal("6.10")), (None, Decimal("-2.00"))]
+    leaders = [(None, None), ("garden", "poster"), ("kitchen", "radio")]
+    assert [tuple(r) for r in R.top_campaigns(projection).collect()] == revenue
+    assert [tuple(r) for r in R.top_campaigns_sql(spark, projection).collect()] == revenue
+    assert [tuple(r) for r in R.top_channels(projection).collect()] == leaders
+    assert [tuple(r) for r in R.top_channels_sql(spark, projection).collect()] == leaders
 
 
 def test_edge_projection(edge_projection):

@@ -7,7 +7,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from builders import EDGE_EVENTS, clickstream, visit
+from builders import EDGE_EVENTS, clickstream
 from touchline.operators import sessions as S
 
 
@@ -71,13 +71,16 @@ def test_ignored_event_types_do_not_matter(spark, edge):
     assert got == sorted(EDGE_SESSIONS, key=key)
 
 
-def test_two_visits_make_two_sessions(spark):
-    events = clickstream(spark, visit("user1", 1, 10, "c1", "ch1", "pur1") + visit("user1", 6, 12, "c2", "ch2", "pur2"))
-    got = sorted(map(tuple, S.sessionize(events).collect()), key=key)
-    expected = [
-        (md5("1:user1"), "pur1", "c1", "ch1"),
-        (md5("2:user1"), "pur2", "c2", "ch2"),
+def test_closing_the_app_or_a_pause_ends_no_session(spark):
+    open_ = "{'campaign_id': 'lamps', 'channel_id': 'radio'}"
+    events = [
+        ("mira", "m3", "purchase", "2025-06-11 07:30:00", "{'purchase_id': 'k8'}"),
+        ("mira", "m1", "app_open", "2025-06-02 21:15:00", open_),
+        ("mira", "m2", "app_close", "2025-06-02 21:16:00", None),
+        ("mira", "m4", "purchase", "2025-06-11 07:31:00", "{'purchase_id': 'k9'}"),
     ]
+    got = sorted(map(tuple, S.sessionize(clickstream(spark, events)).collect()), key=key)
+    expected = [(md5("1:mira"), "k8", "lamps", "radio"), (md5("2:mira"), "k9", None, None)]
     assert got == sorted(expected, key=key)
 
 

@@ -7,8 +7,8 @@ JVM side (no Python UDF), with two rules Spark's plain ``from_json`` does not
 give on its own:
 
 * the text must be exactly one JSON object: ``{..} junk`` or ``{..}{..}`` give
-  a null map (wrapping the text in ``[`` ``]`` makes the parser consume it
-  whole, and a single element must come back);
+  a null map (the text is put into an array before a marker element, and the
+  array must come back as one object and the marker);
 * when a key repeats, its last value counts (``from_json`` keeps every
   entry, and a lookup would return the first one).
 """
@@ -39,6 +39,36 @@ def _last_value_wins(m: Column) -> Column:
     )
 
 
+# Never part of an attribute text, so only the element put after it has it.
+_MARK = "<end of attributes>"
+
+
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{CAMPAIGN_KEY}":"{_MARK}"}}]'))
+
+
+def _one_object(parsed: Column) -> Column:
+    """Whether the array holds one object and then the marker, so nothing else was there."""
+    marker = F.get(parsed, 1).getItem(CAMPAIGN_KEY)
+    return (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & marker.eqNullSafe(F.lit(_MARK))
+
+
+# Everything up to a bare number, quoted strings passed over whole, and the number.
+_BARE_NUMBER = (
+    r"""\G((?:[^"'0-9-]|"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+')*+)"""
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}])"
+)
+
+
+def _numbers_as_text(text: Column) -> Column:
+    """Puts bare numbers in quotes, as the parser would write ``1.50`` as ``1.5``.
+
+    Objects with nested values keep their numbers, which are part of JSON text.
+    """
+    bare = text.rlike(r":\s*-?[0-9]") & ~text.rlike(r"[\[{][^\[{]*[\[{]")
+    return F.when(bare, F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')).otherwise(text)
+
+
 def parse_attributes(text: Column | str) -> Column:
     """JSON object text to ``map<string,string>``; null unless exactly one object.
 
@@ -49,13 +79,11 @@ def parse_attributes(text: Column | str) -> Column:
     """
     if isinstance(text, str):
         text = F.col(text)
-    wrapped = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")), f"array<{ATTRIBUTE_MAP_TYPE}>"
-    )
+    wrapped = F.from_json(_marked(_numbers_as_text(text)), f"array<{ATTRIBUTE_MAP_TYPE}>")
 
     def finish(w: Column) -> Column:
         single = F.get(w, 0)
-        return F.when((F.size(w) == 1) & single.isNotNull(), _last_value_wins(single))
+        return F.when(_one_object(w), _last_value_wins(single))
 
     return F.get(F.transform(F.array(wrapped), finish), 0)
 
@@ -69,7 +97,7 @@ def parse_attribution_keys(text: Column | str) -> Column:
     """The attribution keys of the attribute text, as one bracket-wrapped parse.
 
     Returns ``array<struct<campaign_id, channel_id, purchase_id>>``; the text
-    is exactly one JSON object when the array has one non-null element (see
+    is exactly one JSON object when the array has it and the marker (see
     ``keys_of``). Parsing into a struct reads only the three keys, keeps the
     last value of a repeated key, and needs no per-row map building, so it is
     much cheaper than ``parse_attributes`` when only these keys matter.
@@ -79,10 +107,9 @@ def parse_attribution_keys(text: Column | str) -> Column:
     schema = "array<struct<{}:string,{}:string,{}:string>>".format(
         CAMPAIGN_KEY, CHANNEL_KEY, PURCHASE_KEY
     )
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema)
+    return F.from_json(_marked(text), schema)
 
 
 def keys_of(parsed_keys: Column) -> Column:
     """The key struct of ``parse_attribution_keys`` output; null unless one object."""
-    single = F.get(parsed_keys, 0)
-    return F.when((F.size(parsed_keys) == 1) & single.isNotNull(), single)
+    return F.when(_one_object(parsed_keys), F.get(parsed_keys, 0))

@@ -342,8 +342,9 @@ _FLAT_OBJECT = (
 
 CLASSIFIED_LINES_CTE = f"""
 l AS (
-  SELECT sourceFile, lineNo, regexp_replace(line, '\\r$', '') AS text
+  SELECT sourceFile, lineNo, regexp_replace(min(line), '\\r$', '') AS text
   FROM clickstream_shard_lines
+  GROUP BY sourceFile, lineNo
 ), h AS (
   SELECT sourceFile, min(lineNo) AS hno,
          string_split(regexp_replace(arg_min(text, lineNo), '^' || chr(65279), ''), ',') AS names

@@ -1,9 +1,5 @@
-SELECT campaignId,
-       CAST(sum(billingCost) AS DECIMAL(20, 2)) AS confirmedRevenue
-FROM (
-  SELECT campaignId, billingCost
-  FROM projections
-  WHERE isConfirmed
-) confirmed
+SELECT campaignId, CAST(sum(billingCost) AS DECIMAL(20, 2)) AS confirmedRevenue
+FROM projections
+WHERE isConfirmed
 GROUP BY campaignId
-ORDER BY confirmedRevenue DESC NULLS LAST, campaignId ASC NULLS FIRST
+ORDER BY confirmedRevenue DESC NULLS LAST, campaignId NULLS FIRST

@@ -1,13 +1,10 @@
-SELECT campaignId, channelId
-FROM (
-  SELECT campaignId,
-         channelId,
-         ROW_NUMBER() OVER (
-           PARTITION BY campaignId
-           ORDER BY count(sessionId) DESC, channelId ASC NULLS LAST
-         ) AS position
+WITH credited AS (
+  SELECT campaignId, channelId, count(sessionId) AS credits
   FROM projections
-  GROUP BY campaignId, channelId
-) ranked
-WHERE position = 1
-ORDER BY campaignId ASC NULLS FIRST
+  GROUP BY ALL
+)
+-- The smallest struct has the most credits, then a known channel, then the first by name.
+SELECT campaignId, min(struct(-credits, channelId IS NULL, channelId)).channelId AS channelId
+FROM credited
+GROUP BY campaignId
+ORDER BY campaignId NULLS FIRST

@@ -8,6 +8,7 @@ filters of each query into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -20,6 +21,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from touchline.schemas import require_columns
+
 CLICKSTREAM = "app_clickstream"
 SHARD_LINES = "clickstream_shard_lines"
 LEDGER = "purchase_ledger"
@@ -78,10 +81,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    """The table with its declared types; fails naming a declared column the files lack."""
+    path = table_path(tables_dir, name)
+    found = spark.read.parquet(path)
+    if name not in SCHEMAS:
+        return found
+    # A read with a declared schema would fill a missing column with nulls.
+    require_columns(found, SCHEMAS[name].names)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,8 +97,12 @@ def clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw text lines of the newest, not yet loaded, clickstream shards."""
-    return read_table(spark, tables_dir, SHARD_LINES)
+    """Raw text lines of the newest, not yet loaded, clickstream shards.
+
+    A file has each line number once; copies of a row are left out.
+    """
+    lines = read_table(spark, tables_dir, SHARD_LINES)
+    return lines.groupBy("sourceFile", "lineNo").agg(F.min("line").alias("line"))
 
 
 def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
