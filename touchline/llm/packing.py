@@ -34,7 +34,7 @@ from touchline.llm.texts import encoded_texts, slices
 
 MOST_OPEN = 4000
 MOST_REPACKED = 20_000  # pieces that one task packs again
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 FIELDS = (
     "piece int, start long, length long, ids binary, sequence_id long, offset long, open boolean"
 )
