@@ -60,14 +60,20 @@ def map_documents(
     for field in wanted.fields:
         schema = schema.add(field)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extended(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         types = to_arrow_schema(wanted)
+        for part in slices(batch):
+            kept = part.column("document")
+            new = extend(part.column("text") if apart else pc.struct_field(kept, text))
+            arrays = [pa.array(new[f.name], type=f.type) for f in types]
+            yield pa.RecordBatch.from_arrays([kept, *arrays], ["document", *types.names])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                kept = part.column("document")
-                new = extend(part.column("text") if apart else pc.struct_field(kept, text))
-                arrays = [pa.array(new[f.name], type=f.type) for f in types]
-                yield pa.RecordBatch.from_arrays([kept, *arrays], ["document", *types.names])
+            yield from extended(batch)
+            del batch
+        # Spark keeps the worker for later tasks, which need the memory elsewhere.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
