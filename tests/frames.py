@@ -33,6 +33,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
+    if isinstance(v, float):
+        return float(f"{v:.12g}")  # the last digits of a sum depend on the order of rows
     if isinstance(v, decimal.Decimal):
         return format(v.normalize(), "f")
     if isinstance(v, dt.datetime):

@@ -57,6 +57,13 @@ CASES = [
     (jobs.incremental_projection_refresh, ref.INCREMENTAL_PROJECTION_REFRESH_SQL, False),
     (jobs.planned_channel_compliance, ref.PLANNED_CHANNEL_COMPLIANCE_SQL, False),
     (jobs.campaign_daily_roas, ref.CAMPAIGN_DAILY_ROAS_SQL, False),
+    (jobs.first_touch_attribution, ref.FIRST_TOUCH_ATTRIBUTION_SQL, False),
+    (jobs.session_touch_depth, ref.SESSION_TOUCH_DEPTH_SQL, False),
+    (jobs.attribution_model_comparison, ref.ATTRIBUTION_MODEL_COMPARISON_SQL, False),
+    (jobs.campaign_open_funnel, ref.CAMPAIGN_OPEN_FUNNEL_SQL, False),
+    (jobs.acquisition_cohorts, ref.ACQUISITION_COHORTS_SQL, False),
+    (jobs.customer_rfm_scores, ref.CUSTOMER_RFM_SCORES_SQL, False),
+    (jobs.revenue_restatement, ref.REVENUE_RESTATEMENT_SQL, False),
 ]
 
 

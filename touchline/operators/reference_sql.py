@@ -479,3 +479,152 @@ SELECT d.campaignId, d.purchaseDate, d.confirmedRevenue, c.dailyBudget,
                 AND (c.endDate IS NULL OR d.purchaseDate <= c.endDate), false) AS inFlight
 FROM daily d JOIN current_catalog c ON d.campaignId = c.campaignId
 """
+
+# Opens of a session -------------------------------------------------------
+
+# Each purchase with the number of opens in its session and the first and last of them.
+PURCHASE_SESSIONS_CTE = f"""
+placed AS (
+  SELECT *, row_number() OVER s AS place,
+         count(*) FILTER (WHERE NOT isPurchase) OVER (PARTITION BY userId, seq) AS touches
+  FROM numbered WINDOW s AS (PARTITION BY userId, seq ORDER BY {_ORDER})
+),
+purchase_sessions AS (
+  SELECT p.userId, p.seq, p.purchaseId, p.touches,
+         f.campaignId AS firstCampaign, f.channelId AS firstChannel,
+         CASE WHEN p.prevType = 'app_open' THEN p.prevCampaign END AS lastCampaign
+  FROM placed p LEFT JOIN placed f
+    ON f.userId IS NOT DISTINCT FROM p.userId AND f.seq = p.seq AND f.place = 1 AND NOT f.isPurchase
+  WHERE p.isPurchase
+)"""
+
+_PURCHASE_SESSIONS_BASE = (KEYED_EVENTS_CTE, NUMBERED_CTE, PURCHASE_SESSIONS_CTE)
+
+FIRST_TOUCH_ATTRIBUTION_SQL = _with(*_PURCHASE_SESSIONS_BASE, PURCHASES_CTE) + """
+SELECT s.purchaseId, md5(CAST(s.seq AS VARCHAR) || coalesce(':' || s.userId, '')) AS sessionId,
+       s.firstCampaign AS campaignId, s.firstChannel AS channelId,
+       p.purchaseTime, p.billingCost, p.isConfirmed
+FROM purchase_sessions s JOIN purchases p ON s.purchaseId = p.purchaseId
+"""
+
+SESSION_TOUCH_DEPTH_SQL = _with(*_PURCHASE_SESSIONS_BASE) + """
+SELECT lastCampaign AS campaignId, touches, count(*) AS sessions,
+       CAST(sum(count(*)) OVER (PARTITION BY lastCampaign ORDER BY touches) AS DOUBLE)
+         / CAST(sum(count(*)) OVER (PARTITION BY lastCampaign) AS DOUBLE) AS cumulativeShare
+FROM purchase_sessions GROUP BY lastCampaign, touches
+"""
+
+ATTRIBUTION_MODEL_COMPARISON_SQL = _with(*_PURCHASE_SESSIONS_BASE, PURCHASES_CTE) + """,
+paid AS (
+  SELECT s.*, p.billingCost AS cost
+  FROM purchase_sessions s JOIN purchases p ON s.purchaseId = p.purchaseId
+  WHERE p.isConfirmed AND p.billingCost IS NOT NULL
+),
+credits AS (
+  SELECT lastCampaign AS campaignId, cost AS l, 0 AS f, CAST(0 AS DOUBLE) AS e FROM paid
+  UNION ALL SELECT firstCampaign, 0, cost, 0 FROM paid
+  UNION ALL SELECT NULL, 0, 0, cost FROM paid WHERE touches = 0
+  UNION ALL SELECT o.campaignId, 0, 0, CAST(p.cost AS DOUBLE) / p.touches
+  FROM paid p JOIN numbered o
+    ON o.userId IS NOT DISTINCT FROM p.userId AND o.seq = p.seq AND NOT o.isPurchase
+)
+SELECT campaignId, CAST(sum(l) AS DECIMAL(20, 2)) AS lastTouchRevenue,
+       CAST(sum(f) AS DECIMAL(20, 2)) AS firstTouchRevenue, sum(e) AS linearRevenue
+FROM credits GROUP BY campaignId
+"""
+
+# Users --------------------------------------------------------------------
+
+CAMPAIGN_OPEN_FUNNEL_SQL = f"""
+WITH kept AS ({CLICKSTREAM_DEDUP_SQL}),
+visits AS (
+  SELECT *, count(*) FILTER (WHERE eventType = 'app_open') OVER w AS visit
+  FROM (SELECT *, CASE eventType WHEN 'app_open' THEN 0 WHEN 'purchase' THEN 2 ELSE 1 END AS rank
+        FROM kept)
+  WINDOW w AS (PARTITION BY userId ORDER BY eventTime, rank, eventId ROWS UNBOUNDED PRECEDING)
+),
+steps AS (
+  SELECT *, coalesce(count(*) FILTER (WHERE eventType = 'purchase') OVER w, 0) AS ended
+  FROM visits WHERE visit > 0
+  WINDOW w AS (PARTITION BY userId, visit ORDER BY eventTime, rank, eventId
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+opened AS (
+  SELECT userId, visit,
+         max({_attribute_value('campaign_id')}) FILTER (WHERE eventType = 'app_open') AS campaignId,
+         max({_attribute_value('channel_id')}) FILTER (WHERE eventType = 'app_open') AS channelId,
+         bool_or(eventType = 'search_product') AS searched,
+         bool_or(eventType = 'view_product_details') AS viewed,
+         bool_or(eventType = 'purchase') AS purchased
+  FROM steps WHERE ended = 0 GROUP BY userId, visit
+)
+SELECT campaignId, channelId, count(*) AS opens, count(*) FILTER (WHERE searched) AS searched,
+       count(*) FILTER (WHERE viewed) AS viewed, count(*) FILTER (WHERE purchased) AS purchased
+FROM opened GROUP BY campaignId, channelId
+"""
+
+ACQUISITION_COHORTS_SQL = _with(KEYED_EVENTS_CTE, PURCHASES_CTE) + f""",
+first_open AS (
+  SELECT userId, eventTime AS since, campaignId,
+         CAST(date_trunc('month', eventTime) AS DATE) AS cohortMonth
+  FROM (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY {_ORDER}) AS r
+        FROM keyed WHERE userId IS NOT NULL AND NOT isPurchase)
+  WHERE r = 1
+),
+active AS (
+  SELECT f.cohortMonth, f.campaignId, k.userId, k.purchaseId,
+         CAST(date_diff('month', f.cohortMonth, CAST(k.eventTime AS DATE)) AS INTEGER) AS monthNumber
+  FROM keyed k JOIN first_open f ON k.userId = f.userId AND k.eventTime >= f.since
+)
+SELECT a.cohortMonth, a.campaignId, a.monthNumber, count(DISTINCT a.userId) AS activeUsers,
+       count(DISTINCT CASE WHEN p.purchaseId IS NOT NULL THEN a.userId END) AS buyers,
+       CAST(coalesce(sum(p.billingCost), 0) AS DECIMAL(20, 2)) AS confirmedRevenue
+FROM active a LEFT JOIN purchases p ON a.purchaseId = p.purchaseId AND p.isConfirmed
+GROUP BY a.cohortMonth, a.campaignId, a.monthNumber
+"""
+
+CUSTOMER_RFM_SCORES_SQL = _with(KEYED_EVENTS_CTE, LEDGER_LATEST_CTE) + """,
+buyers AS (
+  SELECT userId, max(purchaseTime) AS lastPurchaseTime, count(*) AS purchases,
+         CAST(coalesce(sum(billingCost), 0) AS DECIMAL(20, 2)) AS spend
+  FROM (SELECT DISTINCT userId, purchaseId FROM keyed WHERE isPurchase AND userId IS NOT NULL) b
+  JOIN latest l ON b.purchaseId = l.purchaseId
+  WHERE l.isConfirmed GROUP BY userId
+)
+SELECT *,
+       CAST(1 + 5 * (rank() OVER (ORDER BY lastPurchaseTime NULLS FIRST) - 1) // count(*) OVER ()
+            AS INTEGER) AS recencyScore,
+       CAST(1 + 5 * (rank() OVER (ORDER BY purchases) - 1) // count(*) OVER () AS INTEGER)
+         AS frequencyScore,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS INTEGER)
+         AS monetaryScore
+FROM buyers
+"""
+
+
+def _revenue_known(column: str, known: str) -> str:
+    """Revenue before the close, from the rows of both inputs that ``known`` keeps."""
+    sessions = _with(
+        keyed_events_cte(f"(FROM app_clickstream WHERE {known.format('receivedAt')})"),
+        NUMBERED_CTE,
+        SESSIONS_CTE,
+        LEDGER_LATEST_CTE.replace(
+            "purchaseId IS NOT NULL", f"purchaseId IS NOT NULL AND {known.format('recordedAt')}"
+        ),
+    )
+    return f"""{sessions}
+SELECT s.campaignId, coalesce(sum(l.billingCost), 0) AS {column}
+FROM sessions s JOIN latest l ON s.purchaseId = l.purchaseId
+WHERE l.isConfirmed AND l.purchaseTime < TIMESTAMPTZ '2026-04-01 00:00:00+00'
+GROUP BY s.campaignId"""
+
+
+REVENUE_RESTATEMENT_SQL = f"""
+WITH reported AS ({_revenue_known('was', "{} < TIMESTAMPTZ '2026-04-01 00:00:00+00'")}),
+current_state AS ({_revenue_known('now', 'true')})
+SELECT coalesce(c.campaignId, r.campaignId) AS campaignId,
+       CAST(coalesce(was, 0) AS DECIMAL(20, 2)) AS reportedRevenue,
+       CAST(coalesce(now, 0) AS DECIMAL(20, 2)) AS currentRevenue,
+       CAST(coalesce(now, 0) - coalesce(was, 0) AS DECIMAL(20, 2)) AS restatement
+FROM reported r FULL JOIN current_state c ON r.campaignId IS NOT DISTINCT FROM c.campaignId
+"""

@@ -8,6 +8,7 @@ null campaign costs one partial row per task.
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -306,3 +307,34 @@ def campaign_daily_roas(projection: DataFrame, current_catalog: DataFrame) -> Da
         ),
         F.coalesce(in_flight, F.lit(False)).alias("inFlight"),
     )
+
+
+def revenue_restatement(
+    reported: DataFrame, current: DataFrame, close: datetime
+) -> DataFrame:
+    """Per campaign: revenue up to ``close`` as reported then, as known now, and the change.
+
+    Both inputs are projections with each purchase's status and cost at the
+    time. Campaigns of either one appear.
+    """
+
+    def confirmed(projection: DataFrame, column: str) -> DataFrame:
+        other = {"reported": "current", "current": "reported"}[column]
+        return (
+            confirmed_purchases(projection)
+            .where(F.col("purchaseTime") < F.lit(close))
+            .select("campaignId", F.col("billingCost").alias(column))
+            .withColumn(other, F.lit(None).cast("decimal(10,2)"))
+        )
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast(REVENUE_TYPE)
+
+    sums = (
+        confirmed(reported, "reported")
+        .unionByName(confirmed(current, "current"))
+        .groupBy("campaignId")
+        .agg(total("reported").alias("reportedRevenue"), total("current").alias("currentRevenue"))
+    )
+    change = F.col("currentRevenue") - F.col("reportedRevenue")
+    return sums.withColumn("restatement", change.cast(REVENUE_TYPE))

@@ -10,14 +10,19 @@ read back from it.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import approx as approx_ops
 from touchline.operators import attribution as attribution_ops
+from touchline.operators import audiences
 from touchline.operators import catalog as catalog_ops
 from touchline.operators import events as event_ops
 from touchline.operators import reports
 from touchline.operators import sessions as session_ops
+from touchline.operators import touches
 from touchline.plans import maintenance, refresh
 from touchline.sources import clickstream_csv
 from touchline.sources import ledger as ledger_source
@@ -436,3 +441,58 @@ def campaign_daily_roas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily confirmed revenue per catalogued campaign against its budget."""
     current = catalog_ops.current_campaigns(tables.campaign_catalog(spark, tables_dir))
     return reports.campaign_daily_roas(_projection(spark, tables_dir), current)
+
+
+# Touches and audiences -------------------------------------------------------
+
+
+def first_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The attribution projection credited to each session's first open."""
+    return touches.first_touch_attribution(_events(spark, tables_dir), _purchases(spark, tables_dir))
+
+
+def session_touch_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many opens the purchases of each campaign took."""
+    return touches.session_touch_depth(_events(spark, tables_dir))
+
+
+def attribution_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per campaign by last, first and all opens before a purchase."""
+    return touches.attribution_model_comparison(
+        _events(spark, tables_dir), _purchases(spark, tables_dir)
+    )
+
+
+def campaign_open_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opens per campaign and channel that lead to a search, a view and a purchase."""
+    return audiences.campaign_open_funnel(_events(spark, tables_dir))
+
+
+def acquisition_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity and spend of the users each campaign brought in, month by month."""
+    return audiences.acquisition_cohorts(_events(spark, tables_dir), _purchases(spark, tables_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers scored by how recently, how often and for how much they bought."""
+    return audiences.customer_rfm_scores(_events(spark, tables_dir), tables.ledger(spark, tables_dir))
+
+
+# The books of March 2026 were closed at this moment.
+MARCH_CLOSE = datetime(2026, 4, 1, tzinfo=timezone.utc)
+
+
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per campaign as known at the March 2026 close and as known now."""
+    events, ledger = _events(spark, tables_dir), tables.ledger(spark, tables_dir)
+
+    def projection(known_events: DataFrame, known_ledger: DataFrame) -> DataFrame:
+        return attribution_ops.attribute_purchases(
+            session_ops.sessionize(known_events), ledger_source.latest_ledger_versions(known_ledger)
+        )
+
+    reported = projection(
+        events.where(F.col("receivedAt") < F.lit(MARCH_CLOSE)),
+        ledger.where(F.col("recordedAt") < F.lit(MARCH_CLOSE)),
+    )
+    return reports.revenue_restatement(reported, projection(events, ledger), MARCH_CLOSE)
