@@ -124,6 +124,20 @@ def test_nested_and_flattened_forms_agree(spark, edge):
     assert sorted(map(tuple, flat.collect()), key=key) == sorted(EDGE_SESSIONS, key=key)
 
 
+def test_session_maps_need_no_grouping(edge):
+    flat = S.session_columns(S.session_maps(edge))
+    assert sorted(map(tuple, flat.collect()), key=key) == sorted(EDGE_SESSIONS, key=key)
+
+
+def test_events_without_a_time_come_first(spark):
+    rows_ = [
+        ("u", "o1", "app_open", "1969-01-01 10:00:00", "{'campaign_id': 'c'}"),
+        ("u", "p1", "purchase", None, "{'purchase_id': 'p'}"),
+    ]
+    got = {r.eventId: r.seq for r in S.session_boundaries(clickstream(spark, rows_)).collect()}
+    assert got == {"p1": 1, "o1": 2}
+
+
 def test_session_count_audit(edge):
     r = S.session_count_audit(edge).collect()[0]
     assert (r.purchaseEvents, r.tailUsers, r.sessionRows, r.consistent) == (7, 1, 8, True)

@@ -61,12 +61,17 @@ def unattributed_purchases(purchases: DataFrame, sessions: DataFrame) -> DataFra
 
 
 def orphan_purchase_events(keyed_events: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Purchase events (with extracted ids) that have no ledger record."""
-    purchases = keyed_events.where(F.col("eventType") == F.lit(PURCHASE))
-    known = ledger.where(F.col("purchaseId").isNotNull()).select("purchaseId")
-    with_id = purchases.where(F.col("purchaseId").isNotNull()).join(
-        known, on="purchaseId", how="left_anti"
+    """Purchase events (with extracted ids) that have no ledger record.
+
+    An anti join keeps events without an id, as null equals nothing. They all
+    share that key, so a hash of the event, zero for all others, spreads them.
+    """
+    purchases = keyed_events.where(F.col("eventType") == F.lit(PURCHASE)).withColumn(
+        "_spread", F.when(F.col("purchaseId").isNull(), F.xxhash64("userId", "eventId")).otherwise(0)
     )
-    return with_id.unionByName(purchases.where(F.col("purchaseId").isNull())).select(
+    known = ledger.where(F.col("purchaseId").isNotNull()).select(
+        "purchaseId", F.lit(0).cast("long").alias("_spread")
+    )
+    return purchases.join(known, on=["purchaseId", "_spread"], how="left_anti").select(
         "userId", "eventId", "eventTime", "purchaseId"
     )

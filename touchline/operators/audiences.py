@@ -112,16 +112,17 @@ def acquisition_cohorts(events: DataFrame, purchases: DataFrame) -> DataFrame:
     """
     counted = counted_events(events)
     opening = F.struct("eventTime", "eventId", "campaignId", "channelId")
-    # The filters read aggregates only, so rows without a user are still checked.
+    # The user is an aggregate here, so that the join below can't keep rows
+    # without a user from being checked.
     first_opens = (
         counted.groupBy("userId")
         .agg(
+            F.max("userId").alias("user"),
             F.min(F.when(~F.col("isPurchase"), opening)).alias("first"),
             F.min("eventTime").alias("earliest"),
-            F.count("userId").alias("named"),
         )
-        .where("named > 0 and first is not null and earliest is not null")
-        .select("userId", "first")
+        .where("first is not null and earliest is not null")
+        .select(F.col("user").alias("userId"), "first")
     )
     month = F.trunc(utc_date("eventTime"), "month")
     costs = (

@@ -43,7 +43,7 @@ from touchline.functions.attributes import keys_of, parse_attribution_keys
 from touchline.functions.ids import session_id
 from touchline.functions.times import epoch_slice
 from touchline.operators.events import extract_keys, is_attribution_event
-from touchline.schemas import APP_OPEN, PURCHASE
+from touchline.schemas import APP_OPEN, PURCHASE, SESSION_COLUMNS
 
 # Default width of the time slices of the ordered scan: one hour.
 DEFAULT_SLICE_SECONDS = 3600
@@ -53,6 +53,7 @@ _USER = "_user"
 _USER_IS_NULL = "_userIsNull"
 _SLICE = "_slice"
 _KEY = [_USER, _USER_IS_NULL]
+_NO_TIME = -(1 << 62)  # before every slice
 
 # Order of events within a user.
 EVENT_ORDER = ["eventTime", "isPurchase", "eventId", "campaignId", "channelId", "purchaseId"]
@@ -65,12 +66,11 @@ def counted_events(events: DataFrame, fail_on_bad_rows: bool = True) -> DataFram
     a null ``eventTime`` (whatever its type) and on an open or purchase whose
     attributes are null or not exactly one JSON object. The check sits in the
     same projection as the key extraction, so the JSON is parsed once.
+    Without it, an event with a null time comes first of its user's events.
     """
     counted = is_attribution_event()
     time_missing = F.col("eventTime").isNull()
-    rows = events.where(counted | time_missing) if fail_on_bad_rows else events.where(
-        counted & ~time_missing
-    )
+    rows = events.where(counted | time_missing if fail_on_bad_rows else counted)
     # The parsed keys are their own column so the JSON is parsed once per row.
     staged = rows.select(
         "userId",
@@ -152,10 +152,10 @@ def key_events(counted: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -
         "*",
         F.coalesce(F.col("userId"), F.lit("")).alias(_USER),
         F.col("userId").isNull().alias(_USER_IS_NULL),
-        # Non-null by construction (null times fail or are dropped earlier);
-        # a non-null key keeps Catalyst from inferring an is-not-null filter
-        # that would push the parse below the shuffle a second time.
-        F.coalesce(epoch_slice(F.col("eventTime"), slice_seconds), F.lit(0)).alias(_SLICE),
+        # Events without a time come first. With a key that is never null,
+        # Catalyst infers no is-not-null filter that would push the parse
+        # below the shuffle a second time.
+        F.coalesce(epoch_slice(F.col("eventTime"), slice_seconds), F.lit(_NO_TIME)).alias(_SLICE),
         F.col("isPurchase").cast("long").alias("_purchase"),
         _touch().alias("_touch"),
     )
@@ -303,13 +303,26 @@ def sessionize(
 
     Columns ``sessionId, purchaseId, campaignId, channelId``. Fails on a null
     event time or unreadable attributes of a counted event unless
-    ``fail_on_bad_rows`` is false, in which case such rows are skipped.
+    ``fail_on_bad_rows`` is false; then an event without a time comes first
+    and unreadable attributes count as no ids.
     """
     return sessionize_with_users(events, slice_seconds, fail_on_bad_rows).select(
         "sessionId", "purchaseId", "campaignId", "channelId"
     )
 
 
+def _session_map(*values: Column) -> Column:
+    return F.map_from_arrays(F.array(*[F.lit(k) for k in SESSION_COLUMNS]), F.array(*values))
+
+
+def session_maps(events: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """One row per session: its user and its values as a map, without grouping by user."""
+    columns = [F.col(k) for k in SESSION_COLUMNS]
+    return sessionize_with_users(events, slice_seconds).select(
+        "userId", _session_map(*columns).alias("session")
+    )
+
+
 def user_sessions_nested(
     events: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS
 ) -> DataFrame:
@@ -321,18 +334,12 @@ def user_sessions_nested(
     form to use at scale.
     """
     sessions = sessionize_with_users(events, slice_seconds)
-    fields = ("sessionId", "purchaseId", "campaignId", "channelId")
-    ordered = F.struct("isTail", "seq", *fields)
+    ordered = F.struct("isTail", "seq", *SESSION_COLUMNS)
     nested = sessions.groupBy(
         F.coalesce(F.col("userId"), F.lit("")).alias(_USER),
         F.col("userId").isNull().alias(_USER_IS_NULL),
     ).agg(F.sort_array(F.collect_list(ordered)).alias("_s"))
 
-    def as_map(s: Column) -> Column:
-        return F.map_from_arrays(
-            F.array(*[F.lit(k) for k in fields]), F.array(*[s[k] for k in fields])
-        )
-
     users = events.select(
         F.coalesce(F.col("userId"), F.lit("")).alias(_USER),
         F.col("userId").isNull().alias(_USER_IS_NULL),
@@ -340,7 +347,7 @@ def user_sessions_nested(
     return users.join(nested, on=_KEY, how="left").select(
         F.when(~F.col(_USER_IS_NULL), F.col(_USER)).alias("userId"),
         F.coalesce(
-            F.transform("_s", as_map),
+            F.transform("_s", lambda s: _session_map(*[s[k] for k in SESSION_COLUMNS])),
             F.array().cast("array<map<string,string>>"),
         ).alias("sessionParams"),
     )
@@ -355,7 +362,7 @@ def session_columns(exploded: DataFrame) -> DataFrame:
     """The four session columns read from exploded session maps."""
     m = F.col("session")
     return exploded.select(
-        *[m.getItem(k).alias(k) for k in ("sessionId", "purchaseId", "campaignId", "channelId")]
+        *[m.getItem(k).alias(k) for k in SESSION_COLUMNS]
     )
 
 

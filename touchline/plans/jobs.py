@@ -131,12 +131,12 @@ def user_sessions_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explode_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per element of each user's session array."""
-    return session_ops.explode_sessions(user_sessions_nested(spark, tables_dir))
+    """One row per session, as a map, with its user."""
+    return session_ops.session_maps(_events(spark, tables_dir))
 
 
 def session_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four session columns read back from the exploded session maps."""
+    """The four session columns read back from the session maps."""
     return session_ops.session_columns(explode_sessions(spark, tables_dir))
 
 

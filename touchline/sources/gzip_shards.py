@@ -12,7 +12,7 @@ stable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.sources.clickstream_csv import read_clickstream
@@ -53,16 +53,22 @@ def number_shard_lines(raw: DataFrame, base: str) -> DataFrame:
         F.col("value").alias("line"),
     )
     starts = located.groupBy("_path").agg(F.min("_row").alias("_first"))
-    # The file path is a full URI (scheme and authority included) whether or
-    # not ``base`` spells them, so the folder is found, not anchored.
-    relative = F.regexp_extract(F.col("_path"), "/" + _path_regex(base) + "/(.*)$", 1)
     return located.join(starts, on="_path").select(
-        relative.alias("sourceFile"),
+        relative_path(F.col("_path"), base).alias("sourceFile"),
         (F.col("_row") - F.col("_first") + F.lit(1)).alias("lineNo"),
         "line",
     )
 
 
+def relative_path(path: Column, base: str) -> Column:
+    """The part of a file's ``path`` below the folder ``base``.
+
+    The path is a full URI (scheme and authority included) whether or not
+    ``base`` spells them, so the folder is found, not anchored.
+    """
+    return F.regexp_extract(path, "/" + _path_regex(base) + "/(.*)$", 1)
+
+
 def _path_regex(base: str) -> str:
     """Regex for the path of ``base`` without its scheme and leading slashes."""
     body = base.split(":", 1)[1] if ":" in base.split("/", 1)[0] else base

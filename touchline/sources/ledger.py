@@ -11,14 +11,15 @@ from touchline.schemas import PURCHASE_RECORD, hold_to_record, require_columns
 LEDGER_COLUMNS = ("purchaseId", "purchaseTime", "billingCost", "isConfirmed")
 
 
-def read_purchases(ledger: DataFrame) -> DataFrame:
+def read_purchases(ledger: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Ledger rows with declared types and the cost normalized to cents.
 
-    Every row is kept, repeats and corrections included; the ledger's
-    bookkeeping columns are not returned.
+    Every row is kept, repeats and corrections included; of the ledger's
+    bookkeeping columns only those in ``keep`` are returned, before the others.
     """
     require_columns(ledger, LEDGER_COLUMNS)
     return ledger.select(
+        *keep,
         F.col("purchaseId").cast("string").alias("purchaseId"),
         F.col("purchaseTime").cast("timestamp").alias("purchaseTime"),
         normalize_billing_cost(F.col("billingCost").cast("string")).alias("billingCost"),
