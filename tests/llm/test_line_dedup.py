@@ -81,3 +81,24 @@ def test_plan_has_no_python(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     plan = without_repeats(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Cartesian" not in plan
+
+
+def test_passages_that_begin_and_end_inside_lines(spark):
+    shared = line("s", 10)
+    head, tail = line("h", 30), line("t", 30)
+    rows = [
+        (1, f"{line('a', 5)} {head}\n{shared}\n{tail} {line('b', 5)}"),
+        (2, f"start\n{line('c', 5)} {head}\n{shared}\n{tail} {line('d', 5)}\nend"),
+        # The same line in other company, and a passage that only the second of its places has.
+        (3, f"{line('e', 45)}\n{shared}\n{line('f', 45)}"),
+        (4, f"{line('g', 5)} {line('e', 45).split(' ', 4)[4]}\n{shared}\n{line('k', 45)}"),
+        (5, f"x\n{shared}\n{line('l', 45)}"),
+    ]
+    found = {i: (text, n) for i, text, n in cleaned(spark, [(*r, "x", 1) for r in rows])}
+    assert found == {
+        1: (rows[0][1], 0),
+        2: (f"start\n{line('c', 5)}\n{line('d', 5)}\nend", 1),
+        3: (rows[2][1], 0),
+        4: (f"{line('g', 5)}\n{line('k', 45)}", 1),
+        5: (rows[4][1], 0),
+    }

@@ -1,19 +1,19 @@
-"""Removing passages of whole lines that repeat earlier text.
-
-A passage is a run of lines with at least ``min_words`` words. It counts as
-repeated if the same lines, in the same order, stand earlier in the corpus
-(documents in order of id, lines in order of place). Later copies go; the
-first stays.
-
-Fingerprints come from winnowing: every shortest run of lines that reaches
-``min_words`` is a window, and the smallest line hash in a window is its
-fingerprint. Equal passages contain equal windows and so share fingerprints,
-while most lines of a corpus are never looked at again. Where a fingerprint
-stands in more than one place, the windows around it are compared whole, the
-ones that start at a line and the ones that end at it; together they extend a
-match to the ends of the shared passage on both sides.
-
-All of it is DataFrame work: hashes, window functions, aggregates and joins.
+"""Removing passages that repeat earlier text.
+
+A passage is a run of at least ``min_words`` words. It counts as repeated if
+the same words, in the same order, stand earlier in the corpus (documents in
+order of id, words in order of place). Later copies go; the first stays. A
+passage may begin and end inside a line; the rest of such a line stays.
+
+Every line's hash is a fingerprint, and matches start from lines that stand in
+more than one place. From there they reach into the lines next to them: all
+runs of ``min_words`` words around a shared line are compared, so a match grows
+word by word to its ends, whichever earlier document it is shared with. A
+passage that shares no whole line with its first copy is not searched for.
+
+Documents with equal texts are compared once; the later ones go whole.
+
+All of it is DataFrame work: hashes, array functions, aggregates and joins.
 No step brings the places of a common line together; each is compared with
 the first place only, found by a partial aggregate.
 
@@ -25,128 +25,178 @@ columns are kept whatever their names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.texts import WORD_PATTERN
+from touchline.sources.store import stable
 
 DOC = ["id", "hash"]  # tells documents apart: their id and the hash of their text
+WHOLE = 2**31 - 1  # where a cut ends that takes all of a text
+CUT = "\uffff"  # stands for a cut while a text is put together; Unicode keeps it out of texts
+
+
+def _first_of_equals(rows: DataFrame) -> DataFrame:
+    """Per text hash the smallest id, as ``first``, and whether other ids have that text."""
+    id = F.struct("id")
+    return rows.groupBy("hash").agg(F.min(id).alias("first"), (F.min(id) < F.max(id)).alias("copied"))
 
 
-def _lines(rows: DataFrame) -> DataFrame:
-    """Each line with a word once: ``line_hash``, ``words`` and the words before it."""
+def shared_lines(rows: DataFrame) -> DataFrame:
+    """Per text the numbers of its lines that also stand elsewhere, equal texts aside."""
     lines = (
-        rows.select(*DOC, F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .select(*DOC, "line", "content", F.regexp_count("content", F.lit(WORD_PATTERN)).alias("words"))
-        .where("words > 0")
-        .select(*DOC, "line", F.xxhash64("content").alias("line_hash"), F.col("words").cast("long"))
-        .repartition(*DOC)
-        .groupBy(*DOC, "line")
-        .agg(F.first("line_hash").alias("line_hash"), F.first("words").alias("words"))
+        rows.select("hash", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+        .where(F.col("content").rlike(WORD_PATTERN))
+        .select("hash", "line", F.xxhash64("content").alias("fingerprint"))
     )
-    in_order = Window.partitionBy(*DOC).orderBy("line")
-    return lines.withColumn("words_to", F.sum("words").over(in_order)).withColumn(
-        "words_from", F.col("words_to") - F.col("words")
+    place = F.struct("hash", "line")
+    several = lines.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b")
+    return (
+        lines.join(several.select("fingerprint"), "fingerprint", "left_semi")
+        .groupBy("hash")
+        .agg(F.collect_set("line").alias("shared"))
     )
 
 
-def windows(rows: DataFrame, min_words: int) -> DataFrame:
-    """Shortest runs of lines with ``min_words``: place, content hash and fingerprint.
+def _run_hashes(min_words: int) -> list[str]:
+    """Steps from the hashes of ``words`` to those of the run of ``min_words`` at each place.
 
-    Blank lines are left out, so words_from and words_to grow from line to
-    line and a range of them is a run of lines with at most that many words.
+    Two neighbouring runs make a longer one; those of the last step may overlap.
     """
-    forward = Window.partitionBy(*DOC).orderBy("words_from").rangeBetween(0, min_words - 1)
-    backward = Window.partitionBy(*DOC).orderBy("words_to").rangeBetween(1 - min_words, 0)
-
-    def over(run):
-        return F.struct(
-            F.min("line").over(run).alias("start"),
-            F.max("line").over(run).alias("end"),
-            F.sum("words").over(run).alias("words"),
-            F.min("line_hash").over(run).alias("fingerprint"),
-            F.xxhash64(F.collect_list("line_hash").over(run)).alias("content"),
-        )
-
-    both = _lines(rows).select(*DOC, over(forward).alias("f"), over(backward).alias("b"))
-    return (
-        both.select(*DOC, F.inline(F.array("f", "b")))
-        .where(F.col("words") >= min_words)
-        .drop("words")
+    steps, length = [], 1
+    while length < min_words:
+        by = min(length, min_words - length)
+        later = f"slice(words, {by + 1}, size(words))"
+        steps.append(f"slice(zip_with(words, {later}, (a, b) -> xxhash64(a, b)), 1, greatest(size(words) - {by}, 0))")
+        length += by
+    return steps
+
+
+def runs(rows: DataFrame, min_words: int) -> DataFrame:
+    """Runs of ``min_words`` words in and next to shared lines: document, first word, hash."""
+    seeds = shared_lines(rows).join(_first_of_equals(rows), "hash")
+    seeds = seeds.select(F.col("hash").alias("seed_hash"), F.col("first.id").alias("seed_id"), "shared")
+    texts = rows.join(seeds, (F.col("hash") == F.col("seed_hash")) & F.col("id").eqNullSafe(F.col("seed_id")))
+    found = texts.dropDuplicates(DOC).select(
+        *DOC,
+        F.expr(
+            "filter(transform(split(text, '\\n'), (l, i) -> struct("
+            f"regexp_extract_all(l, r'{WORD_PATTERN}', 0) as words, array_contains(shared, i) as shared)),"
+            " l -> size(l.words) > 0)"
+        ).alias("lines"),
     )
-
-
-def _in_several_places(found: DataFrame, key: str) -> DataFrame:
-    """Values of ``key`` that stand in more than one place, with the first."""
-    place = F.struct(*DOC, "start", "end")
+    found = found.select(
+        *DOC,
+        F.expr("flatten(transform(lines, l -> transform(l.words, w -> xxhash64(w))))").alias("words"),
+        F.expr(
+            "flatten(transform(lines, (l, i) -> array_repeat(l.shared"
+            " or coalesce(get(lines, i - 1).shared, false) or coalesce(get(lines, i + 1).shared, false),"
+            " size(l.words))))"
+        ).alias("near"),
+    )
+    for step in _run_hashes(min_words):
+        found = found.withColumn("words", F.expr(step))
+    # Plain posexplode makes Spark test the array's size before all steps, which repeats them many times over.
     return (
-        found.groupBy(key)
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where(~F.col("first").eqNullSafe(F.col("last")))
-        .select(key, "first")
+        found.select(*DOC, "near", F.posexplode_outer("words").alias("start", "content"))
+        .where(F.expr(f"near[start] and near[start + {min_words - 1}]"))
+        .drop("near")
     )
 
 
 def repeated_passages(rows: DataFrame, min_words: int = 50) -> DataFrame:
-    """Runs of lines (``start`` to ``end``) per document that repeat earlier text."""
-    found = windows(rows, min_words)
-    shared = _in_several_places(found, "fingerprint").select("fingerprint")
-    candidates = found.join(shared, "fingerprint", "left_semi")
-    matches = candidates.join(_in_several_places(candidates, "content"), "content")
-    here = F.struct(*DOC)
-    same_document = here.eqNullSafe(F.struct("first.id", "first.hash"))
-    # A copy that overlaps the first one in the same document starts after it.
-    start = F.when(same_document, F.greatest("start", F.col("first.end") + 1)).otherwise(
-        F.col("start")
+    """Per document its stretches of words (``from``, ``to``) that repeat earlier text, as ``cuts``."""
+    found = stable(runs(rows, min_words))
+    place = F.struct(*DOC, "start")
+    several = (
+        found.groupBy("content")
+        .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places"))
+        .where("places > 1")
     )
-    later = F.struct(*DOC, "start") > F.struct("first.id", "first.hash", "first.start")
-    return (
-        matches.where(later).select(*DOC, start.alias("start"), "end").where("start <= end").distinct()
+    later = found.join(several, "content").where(place > F.col("first"))
+    apart = F.col("start") - F.col("first.start")
+    overlaps = F.struct(*DOC).eqNullSafe(F.struct("first.id", "first.hash")) & (apart < min_words)
+    # Of words that repeat at once, again and again, as many whole rounds stay as make a passage.
+    after_first = F.col("first.start") + (F.ceil(F.lit(min_words) / apart) * apart).cast("int")
+    cut = F.struct(
+        F.when(overlaps, after_first).otherwise(F.col("start")).alias("from"),
+        (F.col("start") + min_words).alias("to"),
+        overlaps.alias("joins"),
+    )
+    merged = """
+        aggregate(array_sort(cuts), cast(array() as array<struct<from: int, to: int>>), (done, c) ->
+            if(size(done) > 0 and c.from < element_at(done, -1).to + int(c.joins),
+                if(c.to > element_at(done, -1).to,
+                    concat(slice(done, 1, size(done) - 1), array(struct(element_at(done, -1).from as from, c.to as to))),
+                    done),
+                concat(done, array(struct(c.from as from, c.to as to)))))
+    """
+    passages = (
+        later.select(*DOC, cut.alias("cut"))
+        .groupBy(*DOC)
+        .agg(F.collect_list("cut").alias("cuts"))
+        .withColumn("cuts", F.expr(merged))
+    )
+    copied = _first_of_equals(rows).where("copied").select(F.col("hash").alias("first_hash"), "first")
+    copies = (
+        rows.select(*DOC)
+        .join(copied, (F.col("hash") == F.col("first_hash")) & (F.struct("id") > F.col("first")))
+        .select(*DOC, F.expr(f"array(struct(0 as from, {WHOLE} as to))").alias("cuts"))
+        .distinct()
     )
+    return passages.union(copies)
 
 
-def _kept_ranges(passages: DataFrame) -> DataFrame:
-    """Per document: the ranges of lines between removed passages, and the first line after them."""
-    earlier = Window.partitionBy(*DOC).orderBy("start", "end").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    resume = F.coalesce(F.max("end").over(earlier) + 1, F.lit(0))
+def _remaining_lines(joined: DataFrame) -> DataFrame:
+    """Adds ``remaining``: the lines of ``text`` without its ``cuts``, null where nothing is cut.
+
+    A line that is cut whole goes; of any other, what stands beside the cut stays.
+    """
+    # Each word with the space before it, then the space at the end.
+    words = r"regexp_extract_all(text, r'[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]+|\z)', 0)"
+    pieces = """
+        transform(sequence(0, size(cuts)), j -> concat(
+            case when j = 0 then ''
+                when contains(array_join(slice(words, cuts[j - 1].from + 2,
+                    cuts[j - 1].to - cuts[j - 1].from - 1), ''), '\\n') then '{CUT}\\n{CUT}'
+                else '{CUT}' end,
+            array_join(slice(words, if(j = 0, 0, get(cuts, j - 1).to) + 1,
+                coalesce(get(cuts, j).from, n_words) - if(j = 0, 0, get(cuts, j - 1).to)), ''),
+            regexp_extract(get(words, coalesce(get(cuts, j).from, n_words)), r'^[\\x20\\x09-\\x0D]*+', 0)))
+    """.replace("{CUT}", CUT)
+    space = r"[\x20\x09\x0B-\x0D]*+"
+    lines = rf"""
+        transform(
+            filter(split(array_join(pieces, ''), '\n'), l -> not l rlike r'^(?:{space}{CUT})+{space}\z'),
+            l -> if(contains(l, '{CUT}'),
+                regexp_replace(regexp_replace(l, r'^(?:{space}{CUT})+{space}|(?<![\x20\x09\x0B-\x0D]){space}{CUT}[\x20\x09\x0B-\x0D{CUT}]*\z', ''),
+                    r'{CUT}[\x20\x09\x0B-\x0D{CUT}]*', ''), l))
+    """
     return (
-        passages.withColumn("from", resume)
-        .groupBy(*DOC)
-        .agg(
-            F.sort_array(
-                F.collect_list(
-                    F.when(
-                        F.col("from") < F.col("start"),
-                        F.struct("from", (F.col("start") - F.col("from")).alias("length")),
-                    )
-                )
-            ).alias("ranges"),
-            (F.max("end") + 1).alias("rest"),
-        )
+        joined.withColumn("n_words", F.when(F.col("cuts").isNotNull(), F.regexp_count("text", F.lit(WORD_PATTERN))))
+        .withColumn("words", F.when(F.col("cuts").isNotNull(), F.expr(words)))
+        .withColumn("cuts", F.expr("transform(cuts, c -> struct(c.from as from, least(c.to, n_words) as to))"))
+        .withColumn("pieces", F.when(F.col("cuts").isNotNull(), F.expr(pieces)))
+        .withColumn("remaining", F.when(F.col("cuts").isNotNull(), F.expr(lines)))
     )
 
 
 def without_repeats(
     docs: DataFrame, min_words: int = 50, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """``document`` (all columns of ``docs``, its text cleaned) and ``n_removed_lines``."""
+    """``document`` (all columns of ``docs``, its text cleaned) and ``n_removed_lines``, those gone whole."""
     hashed = [docs[id].alias("id"), F.xxhash64(docs[text]).alias("hash")]
-    kept = _kept_ranges(repeated_passages(docs.select(*hashed, docs[text].alias("text")), min_words))
-    kept = kept.withColumnsRenamed({"id": "kept_id", "hash": "kept_hash"})
+    cuts = repeated_passages(docs.select(*hashed, docs[text].alias("text")), min_words)
+    cuts = cuts.withColumnsRenamed({"id": "cut_id", "hash": "cut_hash"})
     rows = docs.select(*hashed, F.struct(*[docs[name] for name in docs.columns]).alias("document"))
     joined = rows.join(
-        kept, (F.col("hash") == F.col("kept_hash")) & F.col("id").eqNullSafe(F.col("kept_id")), "left"
-    ).withColumn("lines", F.when(F.col("rest").isNotNull(), F.split(F.col("document")[text], "\n")))
-    ranges = F.flatten(
-        F.transform("ranges", lambda r: F.slice("lines", r["from"] + 1, r["length"]))
-    )
-    rest = F.slice("lines", F.col("rest") + 1, F.greatest(F.size("lines") - F.col("rest"), F.lit(0)))
-    remaining = F.concat(ranges, rest)
-    cleaned = F.when(F.col("rest").isNull(), F.col("document")[text]).otherwise(
-        F.array_join(remaining, "\n")
+        cuts, (F.col("hash") == F.col("cut_hash")) & F.col("id").eqNullSafe(F.col("cut_id")), "left"
     )
+    # Copies of a text too short to be a passage stay.
+    long_enough = F.regexp_count(F.col("document")[text], F.lit(WORD_PATTERN)) >= min_words
+    joined = joined.withColumn("cuts", F.when(F.col("cuts").isNotNull() & long_enough, F.col("cuts")))
+    joined = _remaining_lines(joined.withColumn("text", F.col("document")[text]))
+    cleaned = F.when(F.col("remaining").isNull(), F.col("text")).otherwise(F.array_join("remaining", "\n"))
     return joined.select(
         F.struct(
             *[
@@ -154,8 +204,8 @@ def without_repeats(
                 for name in docs.columns
             ]
         ).alias("document"),
-        F.when(F.col("rest").isNull(), 0)
-        .otherwise(F.size("lines") - F.size(remaining))
+        F.when(F.col("remaining").isNull(), 0)
+        .otherwise(F.size(F.split("text", "\n")) - F.size("remaining"))
         .cast("long")
         .alias("n_removed_lines"),
     )
