@@ -16,7 +16,10 @@ from touchline.sources.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules and whose host does."""
+    """Documents that are long enough, don't mostly repeat themselves and whose host passes.
+
+    Symbols and repeated lines count towards the host only, as tables and code have many.
+    """
     return quality_rules.kept_documents(docs)
 
 

@@ -4,7 +4,8 @@ Every document is measured and held to fixed rules. Rule failures are then
 counted per host, each host's failure rate is shrunk towards the rate of all
 hosts with a beta prior fitted to the hosts themselves, and the verdict on
 the host is joined back to its documents: a host whose documents nearly all
-fail loses the few that happen to pass as well.
+fail loses the few that happen to pass as well. Too many symbols or repeated
+lines count towards the host only, as clean tables and code have them too.
 
 Odd input: a null text counts as empty and so fails; documents without a
 host share one null host; repeated rows are judged and counted one by one;
