@@ -22,6 +22,7 @@ from touchline.llm import (
     quality_rules,
     secret_scan,
     simhash,
+    target_sampling,
     token_counts,
     url_filter,
 )
@@ -142,6 +143,13 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), URL_ENTRIES)
 
 
+def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the longer documents, drawn in favour of those that read like the benchmark."""
+    return target_sampling.target_sample(
+        _documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark")
+    )
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document piece in the training sequences, with a checksum of its ids."""
     return packed(_documents(spark, tables_dir))
