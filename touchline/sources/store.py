@@ -111,3 +111,24 @@ def stable(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder, cutting its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Spark otherwise keeps a job's shuffle files until the driver happens to collect its garbage.
+_DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the store root and read back.
+
+    Like ``stable`` it cuts the lineage; the files are compressed, and the
+    shuffle files behind ``df`` are deleted once it is written.
+    """
+    spark = df.sparkSession
+    path = new_store(spark, name)
+    before = spark.conf.get(_DELETE_SHUFFLES)
+    spark.conf.set(_DELETE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DELETE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
