@@ -2,7 +2,6 @@ import random
 from collections import Counter
 from hashlib import sha256
 
-from touchline.llm import prefix_tree as module
 from touchline.llm.prefix_tree import prefix_tree
 
 
@@ -34,18 +33,17 @@ def table(spark, conversations):
     return spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, n_convs int")
 
 
-def test_equals_a_brute_force_tree(spark, monkeypatch):
+def test_equals_a_brute_force_tree(spark):
     pick = random.Random(8)
     # Made-up turns; "ab" + "c" and "a" + "bc" must stay apart.
     turns = [("user", "hé"), ("user", ""), ("", "user"), ("ab", "c"), ("a", "bc"), ("bot", "x" * 50)]
     conversations = {id: pick.choices(turns, k=pick.randint(0, 5)) for id in pick.sample(range(2000), 300)}
     conversations |= {id: turns[:3] for id in range(3000, 3200)}  # many copies
-    conversations[5000] = turns * 200  # longer than a shard
+    conversations[5000] = turns * 20  # longer than a shard
     expected = brute_force(conversations)
     rows = table(spark, conversations).repartition(6)
     for shard_rows in (40, 20_000):
-        monkeypatch.setattr(module, "SHARD_ROWS", shard_rows)
-        found = sorted(map(tuple, prefix_tree(rows).collect()), key=lambda row: row[:2])
+        found = sorted(map(tuple, prefix_tree(rows, shard_rows=shard_rows).collect()), key=lambda row: row[:2])
         assert found == expected
 
 

@@ -22,6 +22,7 @@ from touchline.llm import (
     quality_rules,
     secret_scan,
     simhash,
+    substring_dedup,
     target_sampling,
     token_counts,
     url_filter,
@@ -143,6 +144,12 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), URL_ENTRIES)
 
 
+def repeated_runs_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of every document, and a checksum of it without runs of 13 words seen earlier."""
+    kept = substring_dedup.without_repeats(_documents(spark, tables_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quarter of the longer documents, drawn in favour of those that read like the benchmark."""
     return target_sampling.target_sample(

@@ -25,6 +25,7 @@ conversation that is longer than a shard, without its texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b, sha256
 from itertools import groupby, islice
 
@@ -110,7 +111,7 @@ def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, lis
         yield id, [(turn, size) for _, turn, size in own if turn is not None]
 
 
-def _local_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_nodes(batches: Iterator[pa.RecordBatch], shard_rows: int) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
 
     def built(conversations: list) -> pa.RecordBatch:
@@ -123,7 +124,7 @@ def _local_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for conversation in _conversations(batches):
         held.append(conversation)
         rows += 1 + len(conversation[1])
-        if rows >= SHARD_ROWS:
+        if rows >= shard_rows:
             yield built(held)
             held, rows, number = [], 0, number + 1
     if held:
@@ -174,7 +175,12 @@ def _ends_hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def prefix_tree(
-    turns: DataFrame, id: str = "conv_id", position: str = "turn", role: str = "role", text: str = "text"
+    turns: DataFrame,
+    id: str = "conv_id",
+    position: str = "turn",
+    role: str = "role",
+    text: str = "text",
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """One row per node, known by its smallest conversation and its depth.
 
@@ -194,7 +200,7 @@ def prefix_tree(
     )
     tasks = max(1, rows.count() // TASK_ROWS, int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = rows.repartitionByRange(tasks, "conv_id").sortWithinPartitions("conv_id", "position", "turn")
-    local = stable(dealt.mapInArrow(_local_nodes, from_arrow_schema(LOCAL_NODES)))
+    local = stable(dealt.mapInArrow(partial(_local_nodes, shard_rows=shard_rows), from_arrow_schema(LOCAL_NODES)))
 
     owners = local.groupBy("key").agg(
         F.min("conv_id").alias("owner"), (F.sum("n_convs") == F.sum("n_ended")).alias("childless")
