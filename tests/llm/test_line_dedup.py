@@ -102,3 +102,19 @@ def test_passages_that_begin_and_end_inside_lines(spark):
         4: (f"{line('g', 5)}\n{line('k', 45)}", 1),
         5: (rows[4][1], 0),
     }
+
+
+def test_passages_without_a_whole_line_and_special_characters(spark):
+    sentences = " ".join(f"{line(f's{n}_', 12)}." for n in range(5))
+    marks = "a\uffffb \ufffe0 \ufffe1\uffff"  # characters that Unicode keeps out of texts
+    rows = [
+        (1, f"{line('a', 20)} {sentences} {line('b', 20)}"),
+        (2, f"{marks} {sentences} {marks}\n{marks}"),
+        (3, f"{line('c', 9)} {' '.join(sentences.split()[5:54])} {line('d', 9)}"),  # one word too short
+        (4, " ".join(sentences.split()[5:55])),
+        (5, f"{'very long ' * 20_000}end"),
+    ]
+    found = {i: text for i, text, _ in cleaned(spark, [(*r, "x", 1) for r in rows])}
+    assert found[2] == f"{marks} {marks}\n{marks}"
+    assert (found[1], found[3], found[4]) == (rows[0][1], rows[2][1], "")
+    assert found[5] == rows[4][1]  # a single line, which stands nowhere else

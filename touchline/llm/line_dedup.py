@@ -5,35 +5,44 @@ the same words, in the same order, stand earlier in the corpus (documents in
 order of id, words in order of place). Later copies go; the first stays. A
 passage may begin and end inside a line; the rest of such a line stays.
 
-Every line's hash is a fingerprint, and matches start from lines that stand in
-more than one place. From there they reach into the lines next to them: all
-runs of ``min_words`` words around a shared line are compared, so a match grows
-word by word to its ends, whichever earlier document it is shared with. A
-passage that shares no whole line with its first copy is not searched for.
+Texts are winnowed: from every line on, the lines that together have half of
+``min_words`` words are a window, and the smallest hash of a few neighbouring
+lines in it is its fingerprint. Equal stretches of lines have equal windows, so
+they share a fingerprint wherever they stand. Long lines are cut at the ends of
+sentences and after some numbers, which brings out passages that share no whole
+line. Around every
+fingerprint that stands in several places, matches grow both ways, word by
+word: all runs of ``min_words`` words that touch it are compared with their
+first place, and neighbouring runs that match join up to the whole passage.
 
-Documents with equal texts are compared once; the later ones go whole.
+Documents with equal texts are compared once; the later ones go whole. Two runs
+are equal if two 64-bit hashes are, of their first and of their last words.
 
 All of it is DataFrame work: hashes, array functions, aggregates and joins.
-No step brings the places of a common line together; each is compared with
-the first place only, found by a partial aggregate.
+Each place of a common passage is compared with the first one only, found by a
+partial aggregate, and adaptive execution may split the places among tasks.
 
-Odd input: lines without a word count for nothing and go only inside a
-removed passage; a null text stays null; rows equal in id and text are one
-document, whose copies all get the same result; a null id sorts first; extra
-columns are kept whatever their names.
+Odd input: lines without a word count for nothing and go only inside a removed
+passage; a null or empty text stays as it is; texts of any length are compared
+whole; rows equal in id and text are one document, whose copies all get the same
+result; a null id sorts first; extra columns are kept whatever their names; an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.texts import WORD_PATTERN
-from touchline.sources.store import stable
+from touchline.sources.store import written
 
 DOC = ["id", "hash"]  # tells documents apart: their id and the hash of their text
+RUN = ["head", "tail"]  # tells runs of words apart: the hashes of their first and last words
 WHOLE = 2**31 - 1  # where a cut ends that takes all of a text
-CUT = "\uffff"  # stands for a cut while a text is put together; Unicode keeps it out of texts
+CUT = "\uffff"  # stands for a cut while a text is put together
+# Long lines are cut after sentences, and after every fifth number, as tables and logs have no sentences.
+LINE_END = r"\n|(?<=[.!?05])[ \t]"
 
 
 def _first_of_equals(rows: DataFrame) -> DataFrame:
@@ -42,78 +51,107 @@ def _first_of_equals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("hash").agg(F.min(id).alias("first"), (F.min(id) < F.max(id)).alias("copied"))
 
 
-def shared_lines(rows: DataFrame) -> DataFrame:
-    """Per text the numbers of its lines that also stand elsewhere, equal texts aside."""
-    lines = (
-        rows.select("hash", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .where(F.col("content").rlike(WORD_PATTERN))
-        .select("hash", "line", F.xxhash64("content").alias("fingerprint"))
-    )
+def fingerprints(rows: DataFrame, min_words: int) -> DataFrame:
+    """Per text (``hash``) its ``fingerprint`` values and the line where each begins."""
+    part, window = max(1, min_words // 3), max(1, min_words // 2)
+    lines = f"""
+        filter(
+            transform(split(text, r'{LINE_END}'), l -> struct(xxhash64(l) as hash, regexp_count(l, r'{WORD_PATTERN}') as n)),
+            l -> l.n > 0)
+    """
+    # From each line on: the hash of the first lines with ``part`` words, where they end and where the window ends.
+    parts = f"""
+        transform(lines, (first, i) -> aggregate(
+            slice(lines, i + 1, {window}),
+            struct(0L as hash, i as line, i as end, i as window_end, 0 as n),
+            (s, l) -> if(s.n >= {window}, s, struct(
+                if(s.n >= {part}, s.hash, xxhash64(s.hash, l.hash)) as hash,
+                s.line as line,
+                if(s.n >= {part}, s.end, s.end + 1) as end,
+                s.window_end + 1 as window_end,
+                s.n + l.n as n))))
+    """
+    smallest = f"""
+        array_distinct(transform(
+            filter(parts, w -> w.n >= {window}),
+            w -> array_min(transform(
+                filter(slice(parts, w.line + 1, w.window_end - w.line), p -> p.n >= {part} and p.end <= w.window_end),
+                p -> struct(p.hash as fingerprint, p.line as line)))))
+    """
+    found = rows.select("hash", F.expr(lines).alias("lines"))
+    found = found.select("hash", F.expr(parts).alias("parts"))
+    return found.select("hash", F.explode(F.expr(smallest)).alias("found")).select("hash", "found.*")
+
+
+def shared_lines(rows: DataFrame, min_words: int) -> DataFrame:
+    """Per text the lines where a fingerprint begins that also stands elsewhere, equal texts aside."""
+    marks = fingerprints(rows, min_words)
     place = F.struct("hash", "line")
-    several = lines.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b")
+    several = marks.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b")
     return (
-        lines.join(several.select("fingerprint"), "fingerprint", "left_semi")
+        marks.join(several.select("fingerprint"), "fingerprint", "left_semi")
         .groupBy("hash")
         .agg(F.collect_set("line").alias("shared"))
     )
 
 
-def _run_hashes(min_words: int) -> list[str]:
-    """Steps from the hashes of ``words`` to those of the run of ``min_words`` at each place.
-
-    Two neighbouring runs make a longer one; those of the last step may overlap.
-    """
-    steps, length = [], 1
-    while length < min_words:
-        by = min(length, min_words - length)
-        later = f"slice(words, {by + 1}, size(words))"
-        steps.append(f"slice(zip_with(words, {later}, (a, b) -> xxhash64(a, b)), 1, greatest(size(words) - {by}, 0))")
-        length += by
+def _doubled(column: str, length: int, both: str) -> list[str]:
+    """Steps from values per word to values per run of ``length`` words; ``both`` joins those of two runs."""
+    steps, covered = [], 1
+    while covered < length:
+        by = min(covered, length - covered)
+        steps.append(
+            f"slice(zip_with({column}, slice({column}, {by + 1}, size({column})), (a, b) -> {both}),"
+            f" 1, greatest(size({column}) - {by}, 0))"
+        )
+        covered += by
     return steps
 
 
 def runs(rows: DataFrame, min_words: int) -> DataFrame:
-    """Runs of ``min_words`` words in and next to shared lines: document, first word, hash."""
-    seeds = shared_lines(rows).join(_first_of_equals(rows), "hash")
+    """Runs of ``min_words`` words that touch a shared line: document, first word and ``RUN``."""
+    seeds = shared_lines(rows, min_words).join(_first_of_equals(rows), "hash")
     seeds = seeds.select(F.col("hash").alias("seed_hash"), F.col("first.id").alias("seed_id"), "shared")
     texts = rows.join(seeds, (F.col("hash") == F.col("seed_hash")) & F.col("id").eqNullSafe(F.col("seed_id")))
     found = texts.dropDuplicates(DOC).select(
         *DOC,
+        "shared",
         F.expr(
-            "filter(transform(split(text, '\\n'), (l, i) -> struct("
-            f"regexp_extract_all(l, r'{WORD_PATTERN}', 0) as words, array_contains(shared, i) as shared)),"
-            " l -> size(l.words) > 0)"
+            f"filter(transform(split(text, r'{LINE_END}'), l -> regexp_extract_all(l, r'{WORD_PATTERN}', 0)),"
+            " l -> size(l) > 0)"
         ).alias("lines"),
     )
     found = found.select(
         *DOC,
-        F.expr("flatten(transform(lines, l -> transform(l.words, w -> xxhash64(w))))").alias("words"),
-        F.expr(
-            "flatten(transform(lines, (l, i) -> array_repeat(l.shared"
-            " or coalesce(get(lines, i - 1).shared, false) or coalesce(get(lines, i + 1).shared, false),"
-            " size(l.words))))"
-        ).alias("near"),
+        F.expr("flatten(transform(lines, l -> transform(l, w -> xxhash64(w))))").alias("words"),
+        F.expr("flatten(transform(lines, (l, i) -> array_repeat(array_contains(shared, i), size(l))))").alias("near"),
     )
-    for step in _run_hashes(min_words):
+    for step in _doubled("near", min_words, "a or b"):
+        found = found.withColumn("near", F.expr(step))
+    *steps, last = _doubled("words", min_words, "xxhash64(a, b)")
+    for step in steps:
         found = found.withColumn("words", F.expr(step))
+    found = found.withColumn("words", F.expr(last.replace("xxhash64(a, b)", "struct(a as head, b as tail)")))
     # Plain posexplode makes Spark test the array's size before all steps, which repeats them many times over.
     return (
-        found.select(*DOC, "near", F.posexplode_outer("words").alias("start", "content"))
-        .where(F.expr(f"near[start] and near[start + {min_words - 1}]"))
-        .drop("near")
+        found.select(*DOC, "near", F.posexplode_outer("words").alias("start", "run"))
+        .where("near[start]")
+        .select(*DOC, "start", "run.*")
     )
 
 
 def repeated_passages(rows: DataFrame, min_words: int = 50) -> DataFrame:
     """Per document its stretches of words (``from``, ``to``) that repeat earlier text, as ``cuts``."""
-    found = stable(runs(rows, min_words))
+    found = written(runs(rows, min_words), "runs")
     place = F.struct(*DOC, "start")
     several = (
-        found.groupBy("content")
+        found.groupBy(*RUN)
         .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places"))
         .where("places > 1")
     )
-    later = found.join(several, "content").where(place > F.col("first"))
+    # Stored, so that the join below reads plain rows on both sides and Spark can split a common run's places.
+    several = written(several.drop("places"), "first-places")
+    later = found.join(several, RUN).where(place > F.col("first"))
     apart = F.col("start") - F.col("first.start")
     overlaps = F.struct(*DOC).eqNullSafe(F.struct("first.id", "first.hash")) & (apart < min_words)
     # Of words that repeat at once, again and again, as many whole rounds stay as make a passage.
@@ -144,7 +182,22 @@ def repeated_passages(rows: DataFrame, min_words: int = 50) -> DataFrame:
         .select(*DOC, F.expr(f"array(struct(0 as from, {WHOLE} as to))").alias("cuts"))
         .distinct()
     )
-    return passages.union(copies)
+    return written(passages.union(copies), "cuts")
+
+
+def _escaped(text: Column) -> Column:
+    """The text without ``CUT``; ``_restored`` undoes it."""
+    return F.when(text.rlike("[\ufffe\uffff]"), _replaced(text, ("\ufffe", "\ufffe0"), (CUT, "\ufffe1"))).otherwise(text)
+
+
+def _restored(text: Column) -> Column:
+    return F.when(F.contains(text, F.lit("\ufffe")), _replaced(text, ("\ufffe1", CUT), ("\ufffe0", "\ufffe"))).otherwise(text)
+
+
+def _replaced(text: Column, *pairs: tuple[str, str]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def _remaining_lines(joined: DataFrame) -> DataFrame:
@@ -195,8 +248,9 @@ def without_repeats(
     # Copies of a text too short to be a passage stay.
     long_enough = F.regexp_count(F.col("document")[text], F.lit(WORD_PATTERN)) >= min_words
     joined = joined.withColumn("cuts", F.when(F.col("cuts").isNotNull() & long_enough, F.col("cuts")))
-    joined = _remaining_lines(joined.withColumn("text", F.col("document")[text]))
-    cleaned = F.when(F.col("remaining").isNull(), F.col("text")).otherwise(F.array_join("remaining", "\n"))
+    given = F.col("document")[text]
+    joined = _remaining_lines(joined.withColumn("text", F.when(F.col("cuts").isNotNull(), _escaped(given))))
+    cleaned = F.when(F.col("remaining").isNull(), given).otherwise(_restored(F.array_join("remaining", "\n")))
     return joined.select(
         F.struct(
             *[
