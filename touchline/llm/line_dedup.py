@@ -5,9 +5,8 @@ the same words, in the same order, stand earlier in the corpus (documents in
 order of id, words in order of place). Later copies go; the first stays. A
 passage may begin and end inside a line; the rest of such a line stays.
 
-Texts are winnowed: from every line on, the lines that together have half of
-``min_words`` words are a window, and the smallest hash of a few neighbouring
-lines in it is its fingerprint. Equal stretches of lines have equal windows, so
+Texts are winnowed: every line that is long enough, or else with the next one,
+has a hash, two neighbours are a window, and its smaller hash is a fingerprint. Equal stretches of lines have equal windows, so
 they share a fingerprint wherever they stand. Long lines are cut at the ends of
 sentences and after some numbers, which brings out passages that share no whole
 line. Around every
@@ -42,7 +41,14 @@ RUN = ["head", "tail"]  # tells runs of words apart: the hashes of their first a
 WHOLE = 2**31 - 1  # where a cut ends that takes all of a text
 CUT = "\uffff"  # stands for a cut while a text is put together
 # Long lines are cut after sentences, and after every fifth number, as tables and logs have no sentences.
-LINE_END = r"\n|(?<=[.!?05])[ \t]"
+LINE_ENDS = ".!?05"
+
+
+def _lines(text: str) -> str:
+    """Expression for the lines of ``text`` that have a word."""
+    for end in LINE_ENDS:
+        text = f"replace({text}, '{end} ', '{end}\\n')"
+    return f"filter(split({text}, '\\n'), l -> trim(BOTH '\\t\\u000B\\f\\r ' FROM l) != '')"
 
 
 def _first_of_equals(rows: DataFrame) -> DataFrame:
@@ -53,39 +59,33 @@ def _first_of_equals(rows: DataFrame) -> DataFrame:
 
 def fingerprints(rows: DataFrame, min_words: int) -> DataFrame:
     """Per text (``hash``) its ``fingerprint`` values and the line where each begins."""
-    part, window = max(1, min_words // 3), max(1, min_words // 2)
-    lines = f"""
-        filter(
-            transform(split(text, r'{LINE_END}'), l -> struct(xxhash64(l) as hash, regexp_count(l, r'{WORD_PATTERN}') as n)),
-            l -> l.n > 0)
-    """
-    # From each line on: the hash of the first lines with ``part`` words, where they end and where the window ends.
+    lines = f"transform({_lines('text')}, l -> struct(xxhash64(l) as hash, length(l) - length(replace(l, ' ', '')) + 1 as n))"
+    long = max(1, min_words // 2)
+    # A line with enough words stands for itself, a shorter one together with the next.
     parts = f"""
-        transform(lines, (first, i) -> aggregate(
-            slice(lines, i + 1, {window}),
-            struct(0L as hash, i as line, i as end, i as window_end, 0 as n),
-            (s, l) -> if(s.n >= {window}, s, struct(
-                if(s.n >= {part}, s.hash, xxhash64(s.hash, l.hash)) as hash,
-                s.line as line,
-                if(s.n >= {part}, s.end, s.end + 1) as end,
-                s.window_end + 1 as window_end,
-                s.n + l.n as n))))
+        filter(
+            transform(
+                zip_with(lines, slice(lines, 2, size(lines)), (a, b) -> case
+                    when a.n >= {max(1, min_words // 3)} then a
+                    when b is not null then struct(xxhash64(a.hash, b.hash) as hash, a.n + b.n as n) end),
+                (p, i) -> struct(p.hash as fingerprint, i as line, p.n as n)),
+            p -> p.n is not null)
     """
+    # A window is two neighbouring parts, or one that is long by itself.
     smallest = f"""
-        array_distinct(transform(
-            filter(parts, w -> w.n >= {window}),
-            w -> array_min(transform(
-                filter(slice(parts, w.line + 1, w.window_end - w.line), p -> p.n >= {part} and p.end <= w.window_end),
-                p -> struct(p.hash as fingerprint, p.line as line)))))
+        filter(parts, (p, i) -> p.n >= {long} or i = size(parts) - 1 or p.fingerprint <= get(parts, i + 1).fingerprint
+            or (i > 0 and get(parts, i - 1).n < {long} and p.fingerprint < get(parts, i - 1).fingerprint))
     """
     found = rows.select("hash", F.expr(lines).alias("lines"))
     found = found.select("hash", F.expr(parts).alias("parts"))
-    return found.select("hash", F.explode(F.expr(smallest)).alias("found")).select("hash", "found.*")
+    # Plain explode makes Spark test the array's size before all steps, which repeats them many times over.
+    found = found.select("hash", F.explode_outer(F.expr(smallest)).alias("found"))
+    return found.where("found is not null").select("hash", "found.fingerprint", "found.line")
 
 
 def shared_lines(rows: DataFrame, min_words: int) -> DataFrame:
     """Per text the lines where a fingerprint begins that also stands elsewhere, equal texts aside."""
-    marks = fingerprints(rows, min_words)
+    marks = written(fingerprints(rows, min_words), "fingerprints")
     place = F.struct("hash", "line")
     several = marks.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b")
     return (
@@ -116,10 +116,7 @@ def runs(rows: DataFrame, min_words: int) -> DataFrame:
     found = texts.dropDuplicates(DOC).select(
         *DOC,
         "shared",
-        F.expr(
-            f"filter(transform(split(text, r'{LINE_END}'), l -> regexp_extract_all(l, r'{WORD_PATTERN}', 0)),"
-            " l -> size(l) > 0)"
-        ).alias("lines"),
+        F.expr(f"transform({_lines('text')}, l -> regexp_extract_all(l, r'{WORD_PATTERN}', 0))").alias("lines"),
     )
     found = found.select(
         *DOC,
@@ -132,12 +129,13 @@ def runs(rows: DataFrame, min_words: int) -> DataFrame:
     for step in steps:
         found = found.withColumn("words", F.expr(step))
     found = found.withColumn("words", F.expr(last.replace("xxhash64(a, b)", "struct(a as head, b as tail)")))
-    # Plain posexplode makes Spark test the array's size before all steps, which repeats them many times over.
-    return (
-        found.select(*DOC, "near", F.posexplode_outer("words").alias("start", "run"))
-        .where("near[start]")
-        .select(*DOC, "start", "run.*")
-    )
+    touching = """
+        filter(
+            zip_with(near, transform(words, (w, i) -> struct(i as start, w.head as head, w.tail as tail)), (n, r) -> if(n, r, null)),
+            r -> r is not null)
+    """
+    found = found.select(*DOC, F.explode_outer(F.expr(touching)).alias("run"))
+    return found.where("run is not null").select(*DOC, "run.*")
 
 
 def repeated_passages(rows: DataFrame, min_words: int = 50) -> DataFrame:
