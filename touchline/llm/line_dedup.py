@@ -58,52 +58,52 @@ def _first_of_equals(rows: DataFrame) -> DataFrame:
 
 
 def fingerprints(rows: DataFrame, min_words: int) -> DataFrame:
-    """Per text (``hash``) its ``fingerprint`` values and the line where each begins."""
-    lines = f"transform({_lines('text')}, l -> struct(xxhash64(l) as hash, length(l) - length(replace(l, ' ', '')) + 1 as n))"
-    long = max(1, min_words // 2)
-    # A line with enough words stands for itself, a shorter one together with the next.
-    parts = f"""
-        filter(
-            transform(
-                zip_with(lines, slice(lines, 2, size(lines)), (a, b) -> case
-                    when a.n >= {max(1, min_words // 3)} then a
-                    when b is not null then struct(xxhash64(a.hash, b.hash) as hash, a.n + b.n as n) end),
-                (p, i) -> struct(p.hash as fingerprint, i as line, p.n as n)),
-            p -> p.n is not null)
-    """
+    """Per text (``hash``) its ``fingerprint`` values, and the ``lines`` each was made from."""
+    enough, long = max(1, min_words // 3), max(1, min_words // 2)
+    words = "length(l) - length(replace(l, ' ', '')) + 1"
+    parts = f"transform({_lines('text')}, l -> struct(xxhash64(l) as hash, {words} as n, 1 as span))"
+    found = rows.select("hash", F.expr(parts).alias("parts"))
+    # Lines that are too short stand together with the next one, three or seven.
+    for next in (2, 3, 5):
+        joined = f"""
+            zip_with(parts, slice(parts, {next}, size(parts)), (a, b) -> if(a.n >= {enough} or b is null, a,
+                struct(xxhash64(a.hash, b.hash) as hash, a.n + b.n as n, a.span + b.span as span)))
+        """
+        found = found.withColumn("parts", F.expr(joined))
     # A window is two neighbouring parts, or one that is long by itself.
     smallest = f"""
-        filter(parts, (p, i) -> p.n >= {long} or i = size(parts) - 1 or p.fingerprint <= get(parts, i + 1).fingerprint
-            or (i > 0 and get(parts, i - 1).n < {long} and p.fingerprint < get(parts, i - 1).fingerprint))
+        filter(
+            transform(parts, (p, i) -> if(
+                p.n >= {long} or i = size(parts) - 1 or p.hash <= get(parts, i + 1).hash
+                    or (i > 0 and get(parts, i - 1).n < {long} and p.hash < get(parts, i - 1).hash),
+                struct(p.hash as fingerprint, i as line, p.span as span), null)),
+            p -> p is not null)
     """
-    found = rows.select("hash", F.expr(lines).alias("lines"))
-    found = found.select("hash", F.expr(parts).alias("parts"))
     # Plain explode makes Spark test the array's size before all steps, which repeats them many times over.
-    found = found.select("hash", F.explode_outer(F.expr(smallest)).alias("found"))
-    return found.where("found is not null").select("hash", "found.fingerprint", "found.line")
+    found = found.select("hash", F.explode_outer(F.expr(smallest)).alias("found")).where("found is not null")
+    return found.select("hash", "found.*")
 
 
 def shared_lines(rows: DataFrame, min_words: int) -> DataFrame:
-    """Per text the lines where a fingerprint begins that also stands elsewhere, equal texts aside."""
+    """Per text the lines of fingerprints that also stand elsewhere, equal texts aside."""
     marks = written(fingerprints(rows, min_words), "fingerprints")
     place = F.struct("hash", "line")
     several = marks.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b")
     return (
         marks.join(several.select("fingerprint"), "fingerprint", "left_semi")
+        .select("hash", F.explode(F.sequence("line", F.col("line") + F.col("span") - 1)).alias("line"))
         .groupBy("hash")
         .agg(F.collect_set("line").alias("shared"))
     )
 
 
-def _doubled(column: str, length: int, both: str) -> list[str]:
-    """Steps from values per word to values per run of ``length`` words; ``both`` joins those of two runs."""
+def _doubled(length: int) -> list[str]:
+    """Steps from the hashes of ``words`` to those of the run of ``length`` words from each on."""
     steps, covered = [], 1
     while covered < length:
         by = min(covered, length - covered)
-        steps.append(
-            f"slice(zip_with({column}, slice({column}, {by + 1}, size({column})), (a, b) -> {both}),"
-            f" 1, greatest(size({column}) - {by}, 0))"
-        )
+        later = f"slice(words, {by + 1}, size(words))"
+        steps.append(f"slice(zip_with(words, {later}, (a, b) -> xxhash64(a, b)), 1, greatest(size(words) - {by}, 0))")
         covered += by
     return steps
 
@@ -123,15 +123,16 @@ def runs(rows: DataFrame, min_words: int) -> DataFrame:
         F.expr("flatten(transform(lines, l -> transform(l, w -> xxhash64(w))))").alias("words"),
         F.expr("flatten(transform(lines, (l, i) -> array_repeat(array_contains(shared, i), size(l))))").alias("near"),
     )
-    for step in _doubled("near", min_words, "a or b"):
-        found = found.withColumn("near", F.expr(step))
-    *steps, last = _doubled("words", min_words, "xxhash64(a, b)")
+    *steps, last = _doubled(min_words)
     for step in steps:
         found = found.withColumn("words", F.expr(step))
     found = found.withColumn("words", F.expr(last.replace("xxhash64(a, b)", "struct(a as head, b as tail)")))
-    touching = """
+    # Shared lines have so many words together that a run can't reach over them between these places.
+    places = [*range(0, min_words, max(1, min_words // 3)), min_words - 1]
+    touches = " or ".join(f"near[i + {place}]" for place in places)
+    touching = f"""
         filter(
-            zip_with(near, transform(words, (w, i) -> struct(i as start, w.head as head, w.tail as tail)), (n, r) -> if(n, r, null)),
+            transform(words, (w, i) -> if({touches}, struct(i as start, w.head as head, w.tail as tail), null)),
             r -> r is not null)
     """
     found = found.select(*DOC, F.explode_outer(F.expr(touching)).alias("run"))
