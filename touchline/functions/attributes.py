@@ -15,6 +15,8 @@ give on its own:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,17 +58,32 @@ def _one_object(parsed: Column) -> Column:
 # Everything up to a bare number, quoted strings passed over whole, and the number.
 _BARE_NUMBER = (
     r"""\G((?:[^"'0-9-]|"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+')*+)"""
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}])"
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,}\]])"
 )
+_STRICT = {"allowNonNumericNumbers": "false"}
 
 
-def _numbers_as_text(text: Column) -> Column:
-    """Puts bare numbers in quotes, as the parser would write ``1.50`` as ``1.5``.
+def _parsed(text: Column, kind: str, joined: Callable[[Column, Column], Column]) -> Column:
+    """The marked text as an array of ``kind``, with bare numbers as they are written.
 
-    Objects with nested values keep their numbers, which are part of JSON text.
+    The parser would write ``1.50`` as ``1.5``, so bare numbers are put in quotes
+    first. Nested values are JSON text, in which numbers have no quotes; texts
+    that may hold some are parsed both ways, and ``joined`` makes one element
+    of the two.
     """
-    bare = text.rlike(r":\s*-?[0-9]") & ~text.rlike(r"[\[{][^\[{]*[\[{]")
-    return F.when(bare, F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')).otherwise(text)
+    plain = F.from_json(_marked(text), f"array<{kind}>", _STRICT)
+    quoted = F.from_json(_marked(F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')), f"array<{kind}>", _STRICT)
+    may_nest = text.rlike(r"[\[{][^\[{]*[\[{]")
+    return (
+        F.when(~text.rlike(r":\s*-?[0-9]"), plain)
+        .when(~may_nest, quoted)
+        .otherwise(F.zip_with(quoted, plain, joined))
+    )
+
+
+def _nested_from(quoted: Column, plain: Column) -> Column:
+    """The value from the parse without quotes if it is nested; strings are the same in both."""
+    return F.when(plain.rlike(r"^[\[{]"), plain).otherwise(quoted)
 
 
 def parse_attributes(text: Column | str) -> Column:
@@ -79,7 +96,11 @@ def parse_attributes(text: Column | str) -> Column:
     """
     if isinstance(text, str):
         text = F.col(text)
-    wrapped = F.from_json(_marked(_numbers_as_text(text)), f"array<{ATTRIBUTE_MAP_TYPE}>")
+    def joined(quoted: Column, plain: Column) -> Column:
+        values = [_last_value_wins(m) for m in (quoted, plain)]
+        return F.map_zip_with(*values, lambda _, a, b: _nested_from(a, b))
+
+    wrapped = _parsed(text, ATTRIBUTE_MAP_TYPE, joined)
 
     def finish(w: Column) -> Column:
         single = F.get(w, 0)
@@ -104,10 +125,12 @@ def parse_attribution_keys(text: Column | str) -> Column:
     """
     if isinstance(text, str):
         text = F.col(text)
-    schema = "array<struct<{}:string,{}:string,{}:string>>".format(
-        CAMPAIGN_KEY, CHANNEL_KEY, PURCHASE_KEY
-    )
-    return F.from_json(_marked(text), schema)
+    keys = (CAMPAIGN_KEY, CHANNEL_KEY, PURCHASE_KEY)
+
+    def joined(quoted: Column, plain: Column) -> Column:
+        return F.struct(*[_nested_from(quoted[key], plain[key]).alias(key) for key in keys])
+
+    return _parsed(text, "struct<{}:string,{}:string,{}:string>".format(*keys), joined)
 
 
 def keys_of(parsed_keys: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 COST_TYPE = DecimalType(10, 2)
 
 # A plain decimal numeral: optional sign, digits, optional point and digits.
-PLAIN_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def normalize_billing_cost(text: Column | str) -> Column:
