@@ -3,9 +3,11 @@
 Spaced seeds: each mask looks at a few positions of a stretch of words and
 ignores the others, so a changed word at an ignored position leaves the hash
 alone. Hashes of all stretches of the benchmark are matched with those of the
-documents; around each hit the two texts are laid side by side and the
-longest stretch in which at least ``similarity`` of the words agree is taken.
-It is a leak from ``min_words`` words on, or when it covers a shorter item.
+documents; around each hit the two texts are laid side by side, and the longest
+stretches are taken that begin and end on equal words and in which at least
+``similarity`` of the words agree. Such a stretch is a leak from ``min_words``
+words on, or when it covers a shorter item. Items of three or four words are
+found where they stand word for word; one or two words tell nothing.
 
 With the masks given, every stretch of ten words with two changed, and longer
 ones in proportion, has a hit.
@@ -16,7 +18,8 @@ documents, not more memory.
 
 Odd input: null or wordless texts and items match nothing; repeated documents
 are searched one by one; an item with a null id takes part; words are compared
-in lower case.
+in lower case; texts of any length are searched whole; an empty table of
+documents or items gives no leaks; other columns are kept whatever their names.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from pyspark.sql import functions as F
 from touchline.llm.texts import encoded_texts, map_documents
 
 MASKS = ((0, 1, 2, 4), (0, 1, 4, 5))
+SHORT_ITEMS = (3, 4)  # words
 PART_CHARS = 20_000_000
 _GAP = 1 + max(mask[-1] for mask in MASKS)  # keeps stretches inside one text
 LEAKS = "leaks array<struct<item: long, start: int, end: int, matched: int>>"
@@ -43,15 +47,19 @@ class Overlap:
     similarity: float = 0.8
 
 
-def longest_agreement(agree: np.ndarray, similarity: float) -> tuple[int, int]:
-    """Longest stretch [start, end) with at least ``similarity`` of its values true."""
+def longest_agreement(agree: np.ndarray, similarity: float, equal_ends: bool = False) -> tuple[int, int]:
+    """Longest stretch [start, end) with at least ``similarity`` of its values true.
+
+    With ``equal_ends`` its first and last values are true as well.
+    """
     score = np.concatenate(([0.0], np.cumsum(np.where(agree, 1 - similarity, -similarity)))) + 1e-9
-    lowest = np.minimum.accumulate(score)
-    highest = np.maximum.accumulate(score[::-1])[::-1]
+    may_start, may_end = np.append(agree, False) | (not equal_ends), np.append(False, agree) | (not equal_ends)
+    lowest = np.minimum.accumulate(np.where(may_start, score, np.inf))
+    highest = np.maximum.accumulate(np.where(may_end, score, -np.inf)[::-1])[::-1]
     best = (0, 0)
     end = 0
     for start in range(len(score)):
-        if start and lowest[start] == lowest[start - 1]:
+        if not may_start[start] or (start and lowest[start] == lowest[start - 1]):
             continue  # an earlier start is at least as good
         end = max(end, start)
         while end + 1 < len(score) and highest[end + 1] >= score[start] - 1e-7:
@@ -61,6 +69,19 @@ def longest_agreement(agree: np.ndarray, similarity: float) -> tuple[int, int]:
     return best
 
 
+def agreements(agree: np.ndarray, similarity: float, min_words: int) -> Iterator[tuple[int, int]]:
+    """All stretches of ``min_words`` or more, the longest first, then those left and right of it."""
+    parts = [(0, len(agree))]
+    while parts:
+        low, high = parts.pop()
+        if high - low < min_words:
+            continue
+        start, end = longest_agreement(agree[low:high], similarity, equal_ends=True)
+        if end - start >= min_words:
+            yield low + start, low + end
+            parts += [(low, low + start), (low + end, high)]
+
+
 class SeedIndex:
     """Hashes of a benchmark part's stretches, by mask."""
 
@@ -72,10 +93,15 @@ class SeedIndex:
         rng = np.random.default_rng(7)
         self.factors = rng.integers(1, 1 << 63, len(MASKS[0]), dtype=np.uint64) | np.uint64(1)
         self.tables = []
-        for mask in MASKS:
+        # Items too short for a mask are looked up whole.
+        short = [tuple(range(n)) for n in SHORT_ITEMS if (self.lengths == n).any()]
+        for mask in (*MASKS, *short):
             place, value = self._hashes(self.words, mask)
+            if mask in short:
+                whole = np.isin(place, self.starts[self.lengths == len(mask)])
+                place, value = place[whole], value[whole]
             order = np.argsort(value, kind="stable")
-            self.tables.append((value[order], place[order]))
+            self.tables.append((mask, value[order], place[order]))
 
     def _laid_out(self, split: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """All texts in one array of word numbers (0: not in the benchmark), and their starts."""
@@ -102,7 +128,7 @@ class SeedIndex:
         split = [text.lower().split() for text in texts]
         words, starts = self._laid_out(split)
         pairs = []
-        for mask, (values, places) in zip(MASKS, self.tables):
+        for mask, values, places in self.tables:
             place, value = self._hashes(words, mask)
             low = np.searchsorted(values, value, "left")
             many = np.searchsorted(values, value, "right") - low
@@ -120,9 +146,8 @@ class SeedIndex:
             in_text = words[starts[t] + first + by : starts[t] + last + by]
             in_item = self.words[self.starts[i] + first : self.starts[i] + last]
             agree = in_text == in_item
-            start, end = longest_agreement(agree, rule.similarity)
-            if end - start >= min(rule.min_words, int(self.lengths[i])):
-                begin = first + by
+            begin = first + by
+            for start, end in agreements(agree, rule.similarity, min(rule.min_words, int(self.lengths[i]))):
                 yield t, i, begin + start, begin + end, int(agree[start:end].sum())
 
 
