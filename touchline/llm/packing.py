@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from unicodedata import normalize
 
@@ -34,7 +34,7 @@ from touchline.llm.texts import encoded_texts, slices
 
 MOST_OPEN = 4000
 MOST_REPACKED = 20_000  # pieces that one task packs again
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 300_000  # and as many that were in use before
 FIELDS = (
     "piece int, start long, length long, ids binary, sequence_id long, offset long, open boolean"
 )
@@ -84,6 +84,11 @@ class SumOfSquares:
 _PLAIN = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]+)")
 
 
+def _is_letters(text: str) -> bool:
+    """Whether the tokenizer sees letters alone, which it never splits into several words."""
+    return text.isalpha() and (text.isascii() or normalize("NFC", text.lower()).isalpha())
+
+
 class WordIds(dict):
     """Token ids (packed, little-endian) of text between white space, as the tokenizer gives them.
 
@@ -95,50 +100,72 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.before: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.separator = "<|endoftext|>"
         self.separator_id = self.tokenizer.token_to_id(self.separator)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[id for token, id in vocabulary.items() if token.endswith("</w>")]] = True
         if self.separator_id is None or len(self._encoded(["a b", "c"])) != 2:
             raise ValueError("the tokenizer must know <|endoftext|> and keep words apart")
 
-    def _encoded(self, words: list[str]) -> list[bytes]:
-        joined = self.separator.join(words)
-        encoding = self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0]
+    def _cut(self, text: str, is_end: Callable[[np.ndarray], np.ndarray], kept: int) -> list[bytes]:
+        """Ids of ``text``, cut after those marked as ends, of which ``kept`` (0 or 1) stay."""
+        encoding = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
         ids = np.array(encoding.ids, "<u4")
-        ends = np.flatnonzero(ids == self.separator_id)
+        ends = 4 * np.flatnonzero(is_end(ids))
         packed = ids.tobytes()
-        starts = [0, *(4 * (ends + 1)).tolist()]
-        return [packed[a:b] for a, b in zip(starts, [*(4 * ends).tolist(), len(packed)])]
+        starts = [0, *(ends + 4).tolist()]
+        return [packed[a:b] for a, b in zip(starts, [*(ends + 4 * kept).tolist(), len(packed)])]
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        return self._cut(self.separator.join(words), lambda ids: ids == self.separator_id, 0)
+
+    def _encoded_letters(self, words: list[str]) -> list[bytes]:
+        """The same for words of letters alone, each of which ends in a token that ends words."""
+        found = self._cut(" ".join(words), lambda ids: self.ends_word[ids], 1)[:-1]
+        return found if len(found) == len(words) else self._encoded(words)
 
     def learn(self, words: set[bytes]) -> None:
         """Remembers ``words`` as well."""
-        split, whole = {}, set()
+        split: dict[bytes, tuple[bytes, bytes]] = {}
+        letters: set[bytes] = set()
+        others: set[bytes] = set()
         for word in words:
             text = word.decode("utf-8")
-            plain = _PLAIN.fullmatch(text)
-            if self.separator in text:
+            if _is_letters(text):
+                letters.add(word)
+            elif self.separator in text:
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids
                 self[word] = np.array(ids, "<u4").tobytes()
-            elif plain and normalize("NFC", plain[1].lower()).isalpha():
-                split[word] = parts = (plain[1].encode(), plain[2].encode())
-                whole.update(part for part in parts if part not in self)
+            elif (plain := _PLAIN.fullmatch(text)) and _is_letters(plain[1]):
+                split[word] = first, signs = plain[1].encode(), plain[2].encode()
+                letters.add(first)
+                others.add(signs)
             else:
-                whole.add(word)
-        if whole:
-            ordered = list(whole)
-            self.update(zip(ordered, self._encoded([word.decode("utf-8") for word in ordered])))
-        for word, (letters, signs) in split.items():
-            self[word] = self[letters] + self[signs]
+                others.add(word)
+        for found, encoded in ((letters, self._encoded_letters), (others, self._encoded)):
+            if ordered := [word for word in found if word not in self]:
+                self.update(zip(ordered, encoded([word.decode("utf-8") for word in ordered])))
+        for word, (first, signs) in split.items():
+            self[word] = self[first] + self[signs]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text. Beyond ``REMEMBERED_WORDS``, words not in ``texts`` are forgotten."""
-        split = [text.split() for text in texts]
-        words = set().union(*split)
+        """Ids of each text.
+
+        Beyond ``REMEMBERED_WORDS`` a new memory begins. Words come back from the
+        one before when they are needed, and the rest is forgotten at the next turn.
+        """
+        # The tokenizer lower-cases words itself, but for the names of special tokens.
+        split = [(text if b"<|" in text else text.lower()).split() for text in texts]
         if len(self) > REMEMBERED_WORDS:
-            in_use = {word: self[word] for word in words if word in self}
+            self.before = dict(self)
             self.clear()
-            self.update(in_use)
-        self.learn({word for word in words if word not in self})
+        words = set().union(*split).difference(self)
+        known = words.intersection(self.before)
+        self.update(zip(known, map(self.before.__getitem__, known)))
+        self.learn(words - known)
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
