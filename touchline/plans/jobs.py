@@ -19,6 +19,7 @@ from touchline.operators import approx as approx_ops
 from touchline.operators import attribution as attribution_ops
 from touchline.operators import audiences
 from touchline.operators import catalog as catalog_ops
+from touchline.operators import channel_chain
 from touchline.operators import events as event_ops
 from touchline.operators import reports
 from touchline.operators import sessions as session_ops
@@ -463,6 +464,11 @@ def attribution_model_comparison(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def markov_channel_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases credited to channels by how many would be lost without each."""
+    return channel_chain.markov_channel_attribution(_events(spark, tables_dir))
+
+
 def campaign_open_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opens per campaign and channel that lead to a search, a view and a purchase."""
     return audiences.campaign_open_funnel(_events(spark, tables_dir))
