@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import decontamination, jobs, line_dedup, quality_rules, simhash
+from touchline.llm.texts import WORD_PATTERN
 from touchline.sources.store import new_store
 from touchline.sources.tables import read_table
 
@@ -24,9 +25,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that repeat earlier text."""
+    """Documents without passages that repeat earlier text; those left too short by it go."""
     cleaned = line_dedup.without_repeats(docs)
-    return cleaned.select(*[F.col("document")[name].alias(name) for name in docs.columns])
+    rows = cleaned.select(*[F.col("document")[name].alias(name) for name in docs.columns])
+    return rows.where(F.regexp_count("text", F.lit(WORD_PATTERN)) >= quality_rules.Limits().min_words)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
