@@ -20,9 +20,12 @@ def corpus(n):
 
 
 def test_probabilities_add_up_to_one():
-    model = LogBilinear(50, np.arange(1.0, 51))
-    logs = model.log_probabilities(np.arange(50), np.arange(50)[::-1])
-    assert np.allclose(np.exp(logs).sum(axis=1), 1, atol=1e-4)
+    model = LogBilinear(50, np.arange(50.0, 0, -1), growth=3)
+    rng = np.random.default_rng(1)
+    model.weights = model.weights + rng.normal(0, 0.5, len(model.weights))
+    words, contexts = np.tile(np.arange(50), 50), np.repeat(np.arange(50), 50)
+    logs = model.log_probabilities(words, contexts, contexts[::-1].copy())
+    assert np.allclose(np.exp(logs).reshape(50, 50).sum(axis=1), 1, atol=1e-4)
 
 
 def test_scores(spark, monkeypatch):

@@ -5,9 +5,11 @@ each scaled per position, are added up and multiplied with the vectors of all
 words it knows. It is trained by noise-contrastive estimation, which tells
 real next words from words drawn by frequency and so needs no normalising
 sum; every task trains on its own part of the training texts and the tasks'
-weights are averaged, for a few rounds. Scoring does normalise: one matrix
-product per batch of distinct contexts gives the log-probabilities of all
-known words.
+weights are averaged, for a few rounds. Scoring does normalise, in two steps:
+words of similar frequency form a class, and a word's probability is that of
+its class times that of the word within the class, both from the context. So a
+word costs as many products as there are classes and words in its own class,
+not as many as there are words.
 
 The model knows the ``SYMBOLS`` most frequent words. All others share one
 symbol, whose probability is divided among them by their smoothed counts, so
@@ -39,12 +41,17 @@ from touchline.llm.texts import encoded_texts, slices
 from touchline.sources.store import stable
 
 END = b""  # the token after a text's last word; no word is empty
-SYMBOLS = 500
+SYMBOLS = 20_000
+CLASS_GROWTH = 4  # words by which each class is larger than the one before
 FREQUENT = 200_000
 MOST_COUNTED = 500_000  # distinct words a task counts before passing them on
 WIDTH = 16
 NOISE = 32
-MINIBATCH = 4096
+MINIBATCH = 8192
+SCORED_AT_ONCE = 65_536
+BLOCK = 1024
+LARGEST_SCORE = 60.0
+ROW = 32  # weights in one row on their way to the average
 
 
 def held_out(id: Column) -> Column:
@@ -109,17 +116,49 @@ class Vocabulary:
         return padded[1:-1], padded[:-2]
 
 
+def _scores(predicted: np.ndarray, chosen: np.ndarray, vectors: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Score of one chosen place per row."""
+    return np.einsum("ij,ij->i", predicted, vectors[chosen]) + bias[chosen]
+
+
+def _log_sums(predicted: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Log of each row's sum of exponential scores, in blocks small enough for the processor's cache."""
+    result, ones = np.empty(len(predicted), np.float32), np.ones(len(places), np.float32)
+    for start in range(0, len(predicted), BLOCK):
+        scores = predicted[start : start + BLOCK] @ places.T
+        np.exp(scores, out=scores)
+        result[start : start + BLOCK] = scores @ ones
+    return np.log(result)
+
+
 class LogBilinear:
-    """Weights: word vectors as context and as target, position scales and biases."""
+    """Weights: word vectors as context and as target, class vectors, position scales and biases.
 
-    def __init__(self, size: int, frequency: np.ndarray, width: int = WIDTH, seed: int = 5):
+    Words come in order of frequency and neighbours form a class, the larger the
+    rarer they are; the last word, which stands for all others, is one by itself.
+    """
+
+    def __init__(
+        self,
+        size: int,
+        frequency: np.ndarray,
+        width: int = WIDTH,
+        growth: int = CLASS_GROWTH,
+        seed: int = 5,
+    ):
         rng = np.random.default_rng(seed)
+        starts = growth * np.arange(size) * np.arange(1, size + 1) // 2
+        self.edges = np.array([*starts[starts < size - 1], size - 1, size])
+        self.class_of = np.repeat(np.arange(len(self.edges) - 1), np.diff(self.edges))
         self.context = rng.normal(0, 0.1, (size, width)).astype(np.float32)
         self.target = rng.normal(0, 0.1, (size, width)).astype(np.float32)
+        self.classes = np.zeros((len(self.edges) - 1, width), np.float32)
         self.scale = np.ones((2, width), np.float32)
         # Starting from the words' frequencies leaves only the context to learn.
         self.frequency = frequency / frequency.sum()
         self.bias = np.log(self.frequency).astype(np.float32)
+        self.class_frequency = np.add.reduceat(self.frequency, self.edges[:-1])
+        self.class_bias = np.log(self.class_frequency).astype(np.float32)
 
     @property
     def weights(self) -> np.ndarray:
@@ -133,19 +172,39 @@ class LogBilinear:
             at += part.size
 
     def _parts(self) -> list[np.ndarray]:
-        return [self.context, self.target, self.scale, self.bias]
+        return [self.context, self.scale, self.target, self.bias, self.classes, self.class_bias]
 
     def no_slopes(self) -> list[np.ndarray]:
-        return [np.zeros(part.shape) for part in self._parts()]
+        return [np.zeros(part.shape, np.float32) for part in self._parts()]
 
     def _predicted(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
         return self.context[one] * self.scale[0] + self.context[two] * self.scale[1]
 
-    def log_probabilities(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-        """Natural log-probability of every symbol after each context."""
-        scores = self._predicted(one, two) @ self.target.T + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    def log_probabilities(self, words: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Natural log-probability of each word after the two words before it."""
+        result = np.empty(len(words), np.float32)
+        # Vectors with their bias as one more number, which predictions meet with a one.
+        targets = np.column_stack([self.target, self.bias])
+        classes = np.column_stack([self.classes, self.class_bias])
+        longest = max(np.linalg.norm(v, axis=1).max() for v in (self.target, self.classes))
+        for start in range(0, len(words), SCORED_AT_ONCE):
+            part = slice(start, start + SCORED_AT_ONCE)
+            predicted = self._predicted(one[part], two[part])
+            # So long that an exponential would overflow, a prediction is made shorter.
+            reach = np.linalg.norm(predicted, axis=1, keepdims=True) * longest
+            predicted *= np.minimum(1, LARGEST_SCORE / np.maximum(reach, 1e-9))
+            w, c = words[part], self.class_of[words[part]]
+            logs = _scores(predicted, c, self.classes, self.class_bias)
+            logs += _scores(predicted, w, self.target, self.bias)
+            predicted = np.column_stack([predicted, np.ones(len(w), np.float32)])
+            logs -= _log_sums(predicted, classes)
+            order = np.argsort(c)
+            bounds = np.searchsorted(c[order], np.arange(len(self.edges)))
+            for n in np.flatnonzero(np.diff(bounds)):
+                rows = order[bounds[n] : bounds[n + 1]]
+                logs[rows] -= _log_sums(predicted[rows], targets[self.edges[n] : self.edges[n + 1]])
+            result[part] = logs
+        return result
 
     def train(
         self,
@@ -158,35 +217,59 @@ class LogBilinear:
     ) -> None:
         """One pass of noise-contrastive estimation in shuffled minibatches.
 
-        ``squares`` holds the squared slopes so far; they scale each weight's steps.
+        Words and classes each learn to tell real from drawn ones. ``squares``
+        holds the squared slopes so far; they scale each weight's steps.
         """
         order = rng.permutation(len(words))
-        log_noise = np.log(NOISE * self.frequency).astype(np.float32)
+        by_word = (self.target, self.bias, self.frequency)
+        by_class = (self.classes, self.class_bias, self.class_frequency)
         for start in range(0, len(order), MINIBATCH):
             chosen = order[start : start + MINIBATCH]
+            chosen = chosen[np.argsort(words[chosen])]  # brings equal words and classes together
             w, a, b = words[chosen], one[chosen], two[chosen]
-            noise = rng.choice(len(self.frequency), NOISE, p=self.frequency)
-            predicted = self._predicted(a, b)
-            real = (predicted * self.target[w]).sum(axis=1) + self.bias[w] - log_noise[w]
-            false = predicted @ self.target[noise].T + self.bias[noise] - log_noise[noise]
-            up = 1 / (1 + np.exp(real))  # how far real words are from being told as such
-            down = -1 / (1 + np.exp(-false))
-            to_predicted = up[:, None] * self.target[w] + down @ self.target[noise]
-            size = len(self.frequency)
-            targets, contexts = np.zeros_like(self.target), np.zeros_like(self.context)
-            by_position = [to_predicted * self.scale[0], to_predicted * self.scale[1]]
-            for k in range(self.target.shape[1]):
-                targets[:, k] = np.bincount(w, up * predicted[:, k], size)
-                contexts[:, k] = np.bincount(a, by_position[0][:, k], size)
-                contexts[:, k] += np.bincount(b, by_position[1][:, k], size)
-            np.add.at(targets, noise, down.T @ predicted)
-            biases = np.bincount(w, up, size)
-            np.add.at(biases, noise, down.sum(axis=0))
-            scales = np.stack([(to_predicted * self.context[c]).sum(axis=0) for c in (a, b)])
-            for part, slope, past in zip(self._parts(), (contexts, targets, scales, biases), squares):
+            before = (self.context[a], self.context[b])
+            predicted = before[0] * self.scale[0] + before[1] * self.scale[1]
+            to_predicted, *word_slopes = _contrast(predicted, w, *by_word, rng)
+            more, *class_slopes = _contrast(predicted, self.class_of[w], *by_class, rng)
+            to_predicted += more
+            contexts = np.concatenate([to_predicted * self.scale[0], to_predicted * self.scale[1]])
+            scales = np.stack([np.einsum("ij,ij->j", to_predicted, context) for context in before])
+            at = np.concatenate([a, b])
+            by_context = np.argsort(at)
+            slopes = (_sums(at[by_context], contexts[by_context]), ([0, 1], scales), *word_slopes, *class_slopes)
+            for part, (used, slope), past in zip(self._parts(), slopes, squares):
                 slope = slope / len(chosen)
-                past += slope**2
-                part += (rate * slope / np.sqrt(past + 1e-10)).astype(np.float32)
+                past[used] += slope**2
+                part[used] += rate * slope / np.sqrt(past[used] + 1e-10)
+
+
+def _sums(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places of the sorted ``at``, and the sum of the ``rows`` that belong to each."""
+    starts = np.flatnonzero(np.diff(at, prepend=-1))
+    return at[starts], np.add.reduceat(rows, starts, axis=0)
+
+
+def _contrast(
+    predicted: np.ndarray,
+    real: np.ndarray,
+    vectors: np.ndarray,
+    bias: np.ndarray,
+    frequency: np.ndarray,
+    rng: np.random.Generator,
+) -> tuple[np.ndarray, tuple, tuple]:
+    """Slopes of ``predicted``, ``vectors`` and ``bias`` for telling ``real`` (sorted) from drawn places."""
+    noise = np.searchsorted(np.cumsum(frequency), rng.random(NOISE)).clip(max=len(frequency) - 1)
+    expected = np.log(NOISE * frequency).astype(np.float32)
+    true = _scores(predicted, real, vectors, bias - expected)
+    false = predicted @ vectors[noise].T + (bias - expected)[noise]
+    up = 1 / (1 + np.exp(true))  # how far real places are from being told as such
+    down = -1 / (1 + np.exp(-false))
+    used, to_vectors = _sums(real, up[:, None] * predicted)
+    to_bias = _sums(real, up)[1]
+    at, place = np.unique(np.concatenate([used, noise]), return_inverse=True)
+    slopes = np.zeros((len(at), predicted.shape[1] + 1), np.float32)
+    np.add.at(slopes, place, np.column_stack([np.vstack([to_vectors, down.T @ predicted]), [*to_bias, *down.sum(axis=0)]]))
+    return up[:, None] * vectors[real] + down @ vectors[noise], (at, slopes[:, :-1]), (at, slopes[:, -1])
 
 
 def _batch_symbols(batch: pa.RecordBatch, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
@@ -202,10 +285,11 @@ def trained(
 ) -> LogBilinear:
     """``model`` after ``rounds`` over all texts of ``docs``.
 
-    A task returns its weights in rows of one number each; their averages,
+    A task returns its weights in rows of ``ROW`` numbers; their averages,
     weighted by the tokens seen, are as many as the model has weights.
     """
     small = _small(vocabulary)
+    columns = [f"weight{n}" for n in range(ROW)]
     for turn in range(rounds):
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,17 +302,20 @@ def trained(
                     model.train(words, one, two, rng, squares, rate / (1 + turn))
                     seen += len(words)
             if seen:
-                flat = model.weights.astype(np.float64)
+                flat = model.weights
+                rows = np.pad(flat, (0, -len(flat) % ROW)).reshape(-1, ROW)
                 yield pa.RecordBatch.from_arrays(
-                    [np.arange(len(flat)), flat * seen, np.full(len(flat), seen)],
-                    ["place", "weighted", "seen"],
+                    [np.arange(len(rows)), np.full(len(rows), seen), *np.ascontiguousarray(rows.T)],
+                    ["place", "seen", *columns],
                 )
 
-        parts = _texts(docs, "text").mapInArrow(run, "place long, weighted double, seen long")
-        mean = parts.groupBy("place").agg((F.sum("weighted") / F.sum("seen")).alias("weight"))
-        weights = mean.toPandas().sort_values("place")["weight"].to_numpy()
-        if len(weights):
-            model.weights = weights
+        parts = _texts(docs, "text").mapInArrow(
+            run, ", ".join(["place long", "seen long", *[f"{name} float" for name in columns]])
+        )
+        means = [(F.sum(F.col(name) * F.col("seen").cast("double")) / F.sum("seen")).alias(name) for name in columns]
+        rows = parts.groupBy("place").agg(*means).toPandas().sort_values("place")
+        if len(rows):
+            model.weights = rows[columns].to_numpy().ravel()[: len(model.weights)]
     return model
 
 
@@ -246,17 +333,16 @@ SCORED = (
 
 def _score_text(
     words: list[bytes], vocabulary: Vocabulary
-) -> tuple[np.ndarray, np.ndarray, dict[str, object]]:
-    """Symbols, their context codes, and the sums over the frequent words."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[str, object]]:
+    """Symbols, the ones one and two before each, and the sums over the frequent words."""
     numbers = vocabulary.numbers(words)
     symbols = vocabulary.to_symbols(numbers)
     other = symbols == vocabulary.other
     logs = vocabulary.log_counts[numbers]
-    one, two = vocabulary.contexts(symbols)
     rare = np.flatnonzero(numbers < 0).tolist()
     return (
         symbols,
-        one * (vocabulary.symbols + 1) + two,
+        *vocabulary.contexts(symbols),
         {
             "n_tokens": len(words),
             "n_known": len(words) - len(rare),
@@ -268,22 +354,11 @@ def _score_text(
     )
 
 
-def _symbol_scores(
-    symbols: list[np.ndarray], codes: list[np.ndarray], model: LogBilinear, size: int
-) -> list[float]:
-    """Sum of log10 probabilities per text; each distinct context is computed once."""
-    distinct, at = np.unique(np.concatenate(codes), return_inverse=True)
-    wanted = np.concatenate(symbols)
-    result = np.empty(len(wanted))
-    order = np.argsort(at, kind="stable")
-    edges = np.searchsorted(at[order], np.arange(0, len(distinct) + 4096, 4096))
-    for n, start in enumerate(range(0, len(distinct), 4096)):
-        part = distinct[start : start + 4096]
-        logs = model.log_probabilities(part // size, part % size)
-        rows = order[edges[n] : edges[n + 1]]
-        result[rows] = logs[at[rows] - start, wanted[rows]]
-    ends = np.cumsum([len(s) for s in symbols])
-    return (np.add.reduceat(result, np.concatenate(([0], ends[:-1]))) / np.log(10)).tolist()
+def _symbol_scores(model: LogBilinear, symbols: tuple, one: tuple, two: tuple) -> list[float]:
+    """Sum of log10 probabilities per text."""
+    logs = model.log_probabilities(*map(np.concatenate, (symbols, one, two))).astype(np.float64)
+    starts = np.cumsum([0, *map(len, symbols[:-1])])
+    return (np.add.reduceat(logs, starts) / np.log(10)).tolist()
 
 
 def _partly_scored(
@@ -298,8 +373,8 @@ def _partly_scored(
         for whole in batches:
             for batch in slices(whole):
                 texts = encoded_texts(batch.column("text"))
-                symbols, codes, sums = zip(*(_score_text(tokens(t), vocabulary) for t in texts))
-                scores = _symbol_scores(symbols, codes, model, vocabulary.symbols + 1)
+                *known, sums = zip(*(_score_text(tokens(t), vocabulary) for t in texts))
+                scores = _symbol_scores(model, *known)
                 columns = {name: [s.get(name) for s in sums] for name in types.names} | {"log_symbols": scores}
                 arrays = [pa.array(columns[f.name], f.type) for f in types]
                 yield pa.RecordBatch.from_arrays(
@@ -323,7 +398,8 @@ def scored(docs: DataFrame, id: str = "doc_id", text: str = "text", rounds: int
 
     own = top["count"].to_numpy()[: vocabulary.symbols]
     other_tokens, other_distinct = all_tokens - int(own.sum()), distinct - vocabulary.symbols
-    model = LogBilinear(vocabulary.symbols + 1, np.array([*own, other_tokens + 0.5], np.float64))
+    frequency = np.array([*own, other_tokens + 0.5], np.float64)
+    model = LogBilinear(vocabulary.symbols + 1, frequency)
     model = trained(training, vocabulary, model, rounds)
 
     marked = _partly_scored(docs, vocabulary, model, id, text)
