@@ -1,6 +1,18 @@
+import random
+from statistics import fmean, pvariance
+
+import pytest
 from pyspark.sql import functions as F
 
-from touchline.llm.quality_rules import Limits, host_verdicts, judged, kept_documents, measure, measured
+from touchline.llm.quality_rules import (
+    Limits,
+    beta_prior,
+    host_verdicts,
+    judged,
+    kept_documents,
+    measure,
+    measured,
+)
 
 
 def plain(n, tag="w"):
@@ -46,6 +58,31 @@ def test_only_hosts_that_nearly_always_fail_are_rejected(spark):
     assert sorted(r.doc_id for r in documents.collect()) == sorted([*range(60), 501, 503, 503])
 
 
+def test_prior_leaves_out_chance():
+    """Hosts drawn from a known prior give its strength back, however few documents they have."""
+    pick = random.Random(4)
+    for strength in (5, 40):
+        sizes = [pick.choice([2, 5, 20]) for _ in range(20_000)]
+        chances = [pick.betavariate(0.3 * strength, 0.7 * strength) for _ in sizes]
+        rates = [sum(pick.random() < p for _ in range(n)) / n for n, p in zip(sizes, chances)]
+        found = beta_prior(fmean(rates), pvariance(rates), fmean(1 / n for n in sizes))
+        assert found == (pytest.approx(0.3, rel=0.05), pytest.approx(strength, rel=0.25))
+    assert beta_prior(0.5, 0.25, 1.0) == (0.5, 1000)  # one document per host says nothing about hosts
+
+
+def test_host_rates_equal_brute_force(spark):
+    pick = random.Random(5)
+    hosts = {f"h{n}": [pick.random() < n / 12 for _ in range(pick.randint(1, 30))] for n in range(12)}
+    rows = spark.createDataFrame([(h, f) for h, fails in hosts.items() for f in fails], "host string, failed boolean")
+    rates = {h: fmean(fails) for h, fails in hosts.items()}
+    mean, variance = fmean(rates.values()), pvariance(rates.values())
+    chance = fmean(1 / len(fails) for fails in hosts.values())
+    strength = (1 - chance) / (variance / (mean * (1 - mean)) - chance) - 1
+    assert 2 < strength < 1000
+    expected = {h: (sum(f) + mean * strength) / (len(f) + strength) for h, f in hosts.items()}
+    assert {r.host: r.host_failure_rate for r in host_verdicts(rows).collect()} == pytest.approx(expected)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert kept_documents(docs).count() == 0

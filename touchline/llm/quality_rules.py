@@ -7,6 +7,10 @@ the host is joined back to its documents: a host whose documents nearly all
 fail loses the few that happen to pass as well. Too many symbols or repeated
 lines count towards the host only, as clean tables and code have them too.
 
+The limit for a host is fixed, not relative to other hosts: where no host
+fails in nearly all of its documents none is rejected, as a passing document
+is worth keeping even beside many that fail.
+
 Odd input: a null text counts as empty and so fails; documents without a
 host share one null host; repeated rows are judged and counted one by one;
 an empty table gives an empty result.
@@ -101,12 +105,27 @@ def measured(
     )
 
 
+def beta_prior(mean: float, variance: float, chance: float) -> tuple[float, float]:
+    """Mean and strength (in documents) of the prior behind observed rates.
+
+    ``chance`` is the average of 1 / documents over the hosts. Of the variance
+    ``mean * (1 - mean)`` of single documents, rates keep the share ``chance``
+    by luck, and of the rest the part in which hosts really differ.
+    """
+    mean = min(max(mean, 1e-3), 1 - 1e-3)
+    differing = 0.0
+    if chance < 1:
+        differing = (variance / (mean * (1 - mean)) - chance) / (1 - chance)
+    return mean, min(max(1 / max(differing, 1e-6) - 1, 2.0), 1000.0)
+
+
 def host_verdicts(rows: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Per host: documents, failures, the shrunk failure rate, and whether it is rejected.
 
-    The beta prior's mean and strength follow from the mean and variance of
-    the hosts' own rates, so a host with few documents stays near the common
-    rate and one with many is judged by its own.
+    The beta prior follows from the mean and variance of the hosts' own rates,
+    less the variance that chance alone gives rates of so few documents. So a
+    host with few documents stays near the common rate and one with many is
+    judged by its own.
     """
     hosts = stable(
         rows.groupBy("host").agg(
@@ -115,10 +134,12 @@ def host_verdicts(rows: DataFrame, limits: Limits = Limits()) -> DataFrame:
         )
     )
     rate = F.col("host_failures") / F.col("host_docs")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("variance")).first()
-    mean = min(max(prior["mean"] or 0.0, 1e-3), 1 - 1e-3)
-    strength = mean * (1 - mean) / max(prior["variance"] or 0.0, 1e-6) - 1
-    strength = min(max(strength, 2.0), 1000.0)
+    found = hosts.agg(
+        F.avg(rate).alias("mean"),
+        F.var_pop(rate).alias("variance"),
+        F.avg(1 / F.col("host_docs")).alias("chance"),
+    ).first()
+    mean, strength = beta_prior(found["mean"] or 0.0, found["variance"] or 0.0, found["chance"] or 1.0)
     shrunk = (F.col("host_failures") + mean * strength) / (F.col("host_docs") + strength)
     verdicts = hosts.withColumn("host_failure_rate", shrunk).withColumn(
         "host_rejected", F.col("host_failure_rate") > limits.max_host_failure_rate
