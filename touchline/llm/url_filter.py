@@ -43,6 +43,7 @@ class _Node:
     below: dict[str, _Node] = field(default_factory=dict)
     # Entries that end inside the next path segment, by that segment's beginning.
     ends: dict[str, Entry] = field(default_factory=dict)
+    lengths: list[int] = field(default_factory=list)  # of these beginnings, longest first
     whole: Entry | None = None  # an entry without a path
     paths: _Node | None = None  # where the host ends and the path begins
 
@@ -63,6 +64,8 @@ class UrlTrie:
             for segment in segments:
                 node = node.below.setdefault(segment, _Node())
             node.ends[last] = entry
+            if len(last) not in node.lengths:
+                node.lengths = sorted([*node.lengths, len(last)], reverse=True)
 
     def longest(self, host: str, path: str) -> Entry | None:
         """The fitting entry with the longest host and path together."""
@@ -79,8 +82,10 @@ class UrlTrie:
             for segment in segments:
                 if under is None:
                     break
-                if under.ends:
-                    found += [e for begin, e in under.ends.items() if segment.startswith(begin)]
+                begins = (segment[:n] for n in under.lengths if n <= len(segment))
+                fitting = next((begin for begin in begins if begin in under.ends), None)
+                if fitting is not None:
+                    found.append(under.ends[fitting])
                 under = under.below.get(segment)
         return max(found, key=lambda e: (len(e.name), len(e.host)), default=None)
 
