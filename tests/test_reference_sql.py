@@ -60,6 +60,9 @@ CASES = [
     (jobs.first_touch_attribution, ref.FIRST_TOUCH_ATTRIBUTION_SQL, False),
     (jobs.session_touch_depth, ref.SESSION_TOUCH_DEPTH_SQL, False),
     (jobs.attribution_model_comparison, ref.ATTRIBUTION_MODEL_COMPARISON_SQL, False),
+    (jobs.attribution_lag, ref.ATTRIBUTION_LAG_SQL, False),
+    (jobs.conversion_paths, ref.CONVERSION_PATHS_SQL, False),
+    (jobs.search_keyword_value, ref.SEARCH_KEYWORD_VALUE_SQL, False),
     (jobs.campaign_open_funnel, ref.CAMPAIGN_OPEN_FUNNEL_SQL, False),
     (jobs.acquisition_cohorts, ref.ACQUISITION_COHORTS_SQL, False),
     (jobs.customer_rfm_scores, ref.CUSTOMER_RFM_SCORES_SQL, False),

@@ -58,6 +58,51 @@ def test_touch_depth(events):
     assert rows == {("red", 3, 1, 1.0), ("blue", 1, 1, 1.0), (None, 0, 2, 1.0)}
 
 
+def test_days_since_the_credited_open(events, purchases):
+    rows = {tuple(row) for row in touches.attribution_lag(events, purchases).collect()}
+    # The day from 31 January 11:00 to 1 February 10:00 is not full.
+    nothing = Decimal("0.00")
+    assert rows == {("red", 0, 1, Decimal("12.00")), ("blue", 0, 1, nothing), (None, None, 2, Decimal("12.00"))}
+
+
+def test_paths_keep_repeats_and_missing_channels(events, purchases):
+    rows = {tuple(r.channelPath): tuple(r)[1:] for r in touches.conversion_paths(events, purchases).collect()}
+    assert rows == {
+        (None, "web", "web"): (1, Decimal("12.00")),
+        ("web",): (1, Decimal("0.00")),
+        (): (2, Decimal("12.00")),
+    }
+
+
+def test_search_terms_count_once_per_visit(spark):
+    def searched(event, minute, query):
+        return ("u", event, "search_product", f"2025-01-01 10:{minute}:00", f'{{"query": "{query}"}}')
+
+    rows = [
+        searched("s0", "00", "before any visit"),
+        opened("u", "o1", "2025-01-01 10:01:00", "red"),
+        searched("s1", "02", " Red\u00a0 \u2003SHOES "),
+        searched("s2", "03", "red shoes"),
+        searched("s3", "04", "  "),
+        searched("s4", "05", "Été"),
+        bought("u", "p", "2025-01-01 10:05:00", "p1"),
+        searched("s5", "06", "after the purchase"),
+        bought("u", "q", "2025-01-01 10:07:00", "p2"),
+        opened("u", "o2", "2025-01-01 10:08:00", "red"),
+        searched("s6", "09", "red shoes"),
+        ("u", "s7", "search_product", "2025-01-01 10:10:00", "[broken"),
+    ]
+    delivered = clickstream(spark, [*rows, rows[3]]).selectExpr("*", "eventTime as receivedAt", "'f' as sourceFile")
+    records = ledger(spark, [("p1", "2025-01-01 10:05:00", "4.00", True), ("p2", "2025-01-01 10:07:00", "9", True)])
+    records = records.selectExpr("*", "purchaseTime as recordedAt", "'f' as sourceFile")
+    for slice_seconds in (60, 86_400):
+        found = audiences.search_keyword_value(delivered, records, slice_seconds).collect()
+        assert {tuple(row) for row in found} == {
+            ("red shoes", 2, 1, Decimal("4.00")),
+            ("été", 1, 1, Decimal("4.00")),
+        }
+
+
 def test_models_share_out_the_same_total(events, purchases):
     rows = touches.attribution_model_comparison(events, purchases).collect()
     got = {row["campaignId"]: tuple(row)[1:] for row in rows}

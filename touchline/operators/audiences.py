@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.attributes import CAMPAIGN_KEY, CHANNEL_KEY, keys_of, parse_attribution_keys
+from touchline.functions.attributes import (
+    CAMPAIGN_KEY,
+    CHANNEL_KEY,
+    PURCHASE_KEY,
+    keys_of,
+    parse_attributes,
+    parse_attribution_keys,
+)
 from touchline.functions.times import epoch_slice, utc_date
 from touchline.operators.attribution import confirmed_purchases
 from touchline.operators.events import dedupe_events, extract_attribution_keys
@@ -16,6 +23,7 @@ from touchline.sources.store import stable
 
 SEARCH = "search_product"
 PRODUCT_VIEW = "view_product_details"
+QUERY_KEY = "query"  # the attribute that holds what was searched for
 
 
 # What follows an open ------------------------------------------------------
@@ -101,6 +109,57 @@ def campaign_open_funnel(
     )
 
 
+def search_keyword_value(
+    events: DataFrame, ledger: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS
+) -> DataFrame:
+    """Per search term: visits with it, those that end in a purchase, and what these earned.
+
+    Visits are those of ``campaign_open_funnel``. A term counts once per visit,
+    in lower case and with single spaces; a visit counts in full for each of
+    its terms. Searches are brought down to one row per visit and term before
+    the visit's purchase is looked up, so a visit of many searches stays small.
+    """
+    is_search, is_purchase = (F.col("eventType") == kind for kind in (SEARCH, PURCHASE))
+    kept = (
+        dedupe_events(events)
+        .where(F.col("eventType").isin(APP_OPEN, SEARCH, PURCHASE))
+        .select(
+            "userId",
+            "eventId",
+            "eventType",
+            "eventTime",
+            F.when(is_search | is_purchase, F.col("attributes")).alias("attributes"),
+        )
+    )
+    words = F.regexp_replace(F.lower(parse_attributes("attributes")[QUERY_KEY]), r"(?U)\s+", " ")
+    keyword = F.when(is_search, F.nullif(F.trim(words), F.lit("")))
+    visit = ["user", "noUser", "visit"]
+    terms = (
+        _with_visit(kept, slice_seconds)
+        .where("visit > 0")
+        .withColumn("keyword", keyword)
+        .groupBy(*visit, "keyword")
+        .agg(
+            F.min("eventTime").alias("searched"),
+            F.min(F.when(is_purchase, F.struct("eventTime", "eventId", "attributes"))).alias("bought"),
+        )
+        .withColumn("bought", F.min("bought").over(Window.partitionBy(*visit)))
+        # At the same time as the purchase still counts: purchases come last.
+        .where("keyword is not null and (bought is null or searched <= bought.eventTime)")
+        .select("keyword", "bought", keys_of(parse_attribution_keys("bought.attributes"))[PURCHASE_KEY].alias("purchaseId"))
+    )
+    costs = confirmed_purchases(latest_ledger_versions(ledger)).select("purchaseId", "billingCost")
+    return (
+        terms.join(costs, "purchaseId", "left")
+        .groupBy("keyword")
+        .agg(
+            F.count(F.lit(1)).alias("visits"),
+            F.count("bought").alias("purchases"),
+            F.coalesce(F.sum("billingCost"), F.lit(0)).cast(REVENUE_TYPE).alias("confirmedRevenue"),
+        )
+    )
+
+
 # Who stays -----------------------------------------------------------------
 
 

@@ -514,6 +514,35 @@ SELECT lastCampaign AS campaignId, touches, count(*) AS sessions,
 FROM purchase_sessions GROUP BY lastCampaign, touches
 """
 
+CONFIRMED_COSTS_CTE = """
+costs AS (
+  SELECT purchaseId, sum(billingCost) AS cost FROM purchases WHERE isConfirmed GROUP BY purchaseId
+)"""
+
+ATTRIBUTION_LAG_SQL = _with(KEYED_EVENTS_CTE, NUMBERED_CTE, PURCHASES_CTE, CONFIRMED_COSTS_CTE) + """,
+credited AS (
+  SELECT b.purchaseId, max_by(o.campaignId, o.eventTime) AS campaignId,
+         (epoch_us(any_value(b.eventTime)) - epoch_us(max(o.eventTime))) // 86400000000 AS daysSinceOpen
+  FROM numbered b LEFT JOIN numbered o
+    ON o.userId IS NOT DISTINCT FROM b.userId AND o.seq = b.seq AND o.nextType = 'purchase' AND NOT o.isPurchase
+  WHERE b.isPurchase GROUP BY b.userId, b.seq, b.purchaseId
+)
+SELECT campaignId, daysSinceOpen, count(*) AS purchases,
+       CAST(coalesce(sum(cost), 0) AS DECIMAL(20, 2)) AS confirmedRevenue
+FROM credited LEFT JOIN costs USING (purchaseId) GROUP BY campaignId, daysSinceOpen
+"""
+
+CONVERSION_PATHS_SQL = _with(KEYED_EVENTS_CTE, NUMBERED_CTE, PURCHASES_CTE, CONFIRMED_COSTS_CTE) + """,
+paths AS (
+  SELECT max(purchaseId) AS purchaseId,
+         coalesce(list(channelId ORDER BY eventTime, eventId) FILTER (WHERE NOT isPurchase), []) AS channelPath
+  FROM numbered GROUP BY userId, seq HAVING bool_or(isPurchase)
+)
+SELECT channelPath, count(*) AS purchases,
+       CAST(coalesce(sum(cost), 0) AS DECIMAL(20, 2)) AS confirmedRevenue
+FROM paths LEFT JOIN costs USING (purchaseId) GROUP BY channelPath
+"""
+
 ATTRIBUTION_MODEL_COMPARISON_SQL = _with(*_PURCHASE_SESSIONS_BASE, PURCHASES_CTE) + """,
 paid AS (
   SELECT s.*, p.billingCost AS cost
@@ -535,7 +564,8 @@ FROM credits GROUP BY campaignId
 
 # Users --------------------------------------------------------------------
 
-CAMPAIGN_OPEN_FUNNEL_SQL = f"""
+# Events of a visit; ``ended`` counts the purchases before each of them.
+VISIT_STEPS_SQL = f"""
 WITH kept AS ({CLICKSTREAM_DEDUP_SQL}),
 visits AS (
   SELECT *, count(*) FILTER (WHERE eventType = 'app_open') OVER w AS visit
@@ -548,7 +578,9 @@ steps AS (
   FROM visits WHERE visit > 0
   WINDOW w AS (PARTITION BY userId, visit ORDER BY eventTime, rank, eventId
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-),
+)"""
+
+CAMPAIGN_OPEN_FUNNEL_SQL = f"""{VISIT_STEPS_SQL},
 opened AS (
   SELECT userId, visit,
          max({_attribute_value('campaign_id')}) FILTER (WHERE eventType = 'app_open') AS campaignId,
@@ -563,6 +595,28 @@ SELECT campaignId, channelId, count(*) AS opens, count(*) FILTER (WHERE searched
 FROM opened GROUP BY campaignId, channelId
 """
 
+SEARCH_KEYWORD_VALUE_SQL = f"""{VISIT_STEPS_SQL},
+{LEDGER_LATEST_CTE},
+during AS (
+  SELECT userId, visit, eventType,
+         CASE WHEN eventType = 'search_product'
+              THEN nullif(trim(regexp_replace(lower({_attribute_value('query')}), '\\s+', ' ', 'g')), '') END AS keyword,
+         CASE WHEN eventType = 'purchase' THEN {_attribute_value('purchase_id')} END AS purchaseId
+  FROM steps WHERE ended = 0
+),
+results AS (
+  SELECT userId, visit, bool_or(eventType = 'purchase') AS bought, max(purchaseId) AS purchaseId
+  FROM during GROUP BY userId, visit
+),
+searched AS (SELECT DISTINCT userId, visit, keyword FROM during WHERE keyword IS NOT NULL)
+SELECT s.keyword, count(*) AS visits, count(*) FILTER (WHERE r.bought) AS purchases,
+       CAST(coalesce(sum(l.billingCost) FILTER (WHERE l.isConfirmed), 0) AS DECIMAL(20, 2)) AS confirmedRevenue
+FROM searched s
+JOIN results r ON s.userId IS NOT DISTINCT FROM r.userId AND s.visit = r.visit
+LEFT JOIN latest l ON r.purchaseId = l.purchaseId
+GROUP BY s.keyword
+"""
+
 ACQUISITION_COHORTS_SQL = _with(KEYED_EVENTS_CTE, PURCHASES_CTE) + f""",
 first_open AS (
   SELECT userId, eventTime AS since, campaignId,

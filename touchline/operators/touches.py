@@ -26,7 +26,7 @@ def _open() -> Column:
 
 
 def purchase_sessions(events: DataFrame) -> DataFrame:
-    """One row per purchase-closed session with its ``touches``, ``firstOpen`` and ``lastOpen``.
+    """One row per purchase-closed session: ``touches``, ``firstOpen``, ``lastOpen`` and ``boughtAt``.
 
     An aggregate with a map-side combine: a session with very many opens
     sends one row per task.
@@ -35,6 +35,7 @@ def purchase_sessions(events: DataFrame) -> DataFrame:
         F.max("isPurchase").alias("closed"),
         F.max("purchaseId").alias("purchaseId"),
         F.count_if(~F.col("isPurchase")).alias("touches"),
+        F.max(F.when(F.col("isPurchase"), F.col("eventTime"))).alias("boughtAt"),
         F.min(_open()).alias("firstOpen"),
         F.max(_open()).alias("lastOpen"),
     )
@@ -52,6 +53,64 @@ def first_touch_attribution(events: DataFrame, purchases: DataFrame) -> DataFram
     return attribute_purchases(sessions, purchases)
 
 
+def _confirmed_costs(purchases: DataFrame) -> DataFrame:
+    """Confirmed ``cost`` per purchase id, all its ledger rows together."""
+    return (
+        confirmed_purchases(purchases)
+        .where(F.col("billingCost").isNotNull())
+        .groupBy("purchaseId")
+        .agg(F.sum("billingCost").alias("cost"))
+    )
+
+
+def _earned(sessions: DataFrame, purchases: DataFrame, *by: str) -> DataFrame:
+    """Purchases and confirmed revenue of the ``sessions`` per value of ``by``."""
+    return (
+        sessions.join(_confirmed_costs(purchases), "purchaseId", "left")
+        .groupBy(*by)
+        .agg(
+            F.count(F.lit(1)).alias("purchases"),
+            F.coalesce(F.sum("cost"), F.lit(0)).cast(REVENUE_TYPE).alias("confirmedRevenue"),
+        )
+    )
+
+
+def attribution_lag(events: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per campaign, how many whole days lay between its open and the purchase credited to it.
+
+    Purchases without an open have no campaign and no days.
+    """
+    waited = F.unix_micros("boughtAt") - F.unix_micros("lastOpen.eventTime")
+    sessions = purchase_sessions(events).select(
+        "purchaseId",
+        F.col("lastOpen.campaignId").alias("campaignId"),
+        F.floor(waited / F.lit(86_400_000_000)).cast("long").alias("daysSinceOpen"),
+    )
+    return _earned(sessions, purchases, "campaignId", "daysSinceOpen")
+
+
+def conversion_paths(events: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Purchases and confirmed revenue per sequence of channels that led to them.
+
+    A path has every open of its session, so the longest session must fit in
+    one row of the result.
+    """
+    # Opens without a channel stay in the path; only the purchase itself is left out.
+    opened = F.when(~F.col("isPurchase"), F.struct("eventTime", "eventId", "channelId"))
+    sessions = (
+        sequence_events(counted_events(events))
+        .groupBy(*SESSION)
+        .agg(
+            F.max("isPurchase").alias("closed"),
+            F.max("purchaseId").alias("purchaseId"),
+            F.sort_array(F.collect_list(opened)).alias("opens"),
+        )
+        .where("closed")
+        .select("purchaseId", F.col("opens.channelId").alias("channelPath"))
+    )
+    return _earned(sessions, purchases, "channelPath")
+
+
 def session_touch_depth(events: DataFrame) -> DataFrame:
     """Per campaign of the last open: how many sessions took how many opens to a purchase."""
     depths = (
@@ -85,12 +144,6 @@ def attribution_model_comparison(events: DataFrame, purchases: DataFrame) -> Dat
         F.col("first").eqNullSafe(F.min("first").over(session)).alias("isFirst"),
         F.col("last").eqNullSafe(F.max("last").over(session)).alias("isLast"),
     ).where("opens > 0 or touches = 0")  # the purchase itself counts only where nothing was opened
-    costs = (
-        confirmed_purchases(purchases)
-        .where(F.col("billingCost").isNotNull())
-        .groupBy("purchaseId")
-        .agg(F.sum("billingCost").alias("cost"))
-    )
     part = F.when(F.col("touches") == 0, 1.0).otherwise(F.col("opens") / F.col("touches"))
 
     def credited(wins: str) -> Column:
@@ -98,7 +151,7 @@ def attribution_model_comparison(events: DataFrame, purchases: DataFrame) -> Dat
         return F.coalesce(F.sum(cost), F.lit(0)).cast(REVENUE_TYPE)
 
     return (
-        shares.join(costs, "purchaseId")
+        shares.join(_confirmed_costs(purchases), "purchaseId")
         .groupBy("campaignId")
         .agg(
             credited("isLast").alias("lastTouchRevenue"),

@@ -464,6 +464,21 @@ def attribution_model_comparison(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def attribution_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days old the credited open is at the purchase, per campaign."""
+    return touches.attribution_lag(_events(spark, tables_dir), _purchases(spark, tables_dir))
+
+
+def conversion_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and revenue per sequence of channels before them."""
+    return touches.conversion_paths(_events(spark, tables_dir), _purchases(spark, tables_dir))
+
+
+def search_keyword_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits, purchases and revenue per term searched for in the app."""
+    return audiences.search_keyword_value(_events(spark, tables_dir), tables.ledger(spark, tables_dir))
+
+
 def markov_channel_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases credited to channels by how many would be lost without each."""
     return channel_chain.markov_channel_attribution(_events(spark, tables_dir))
