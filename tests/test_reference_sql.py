@@ -62,6 +62,7 @@ CASES = [
     (jobs.attribution_model_comparison, ref.ATTRIBUTION_MODEL_COMPARISON_SQL, False),
     (jobs.attribution_lag, ref.ATTRIBUTION_LAG_SQL, False),
     (jobs.conversion_paths, ref.CONVERSION_PATHS_SQL, False),
+    (jobs.campaign_audience_overlap, ref.CAMPAIGN_AUDIENCE_OVERLAP_SQL, False),
     (jobs.search_keyword_value, ref.SEARCH_KEYWORD_VALUE_SQL, False),
     (jobs.campaign_open_funnel, ref.CAMPAIGN_OPEN_FUNNEL_SQL, False),
     (jobs.acquisition_cohorts, ref.ACQUISITION_COHORTS_SQL, False),

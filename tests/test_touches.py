@@ -103,6 +103,14 @@ def test_search_terms_count_once_per_visit(spark):
         }
 
 
+def test_audiences_in_common(spark):
+    users = {"u": ["b", "a", "a"], "v": ["a", "b"], "w": ["a"], "x": ["B", "a"], None: ["a", "c"], "y": [None]}
+    rows = [opened(u, f"{u}{n}", "2025-01-01 10:00:00", c) for u, cs in users.items() for n, c in enumerate(cs)]
+    rows.append(("z", "z0", "app_open", "2025-01-01 10:00:00", "[broken"))
+    found = {tuple(row) for row in audiences.campaign_audience_overlap(clickstream(spark, rows)).collect()}
+    assert found == {("a", "b", 4, 2, 2, 1.0), ("B", "a", 1, 4, 1, 1.0)}
+
+
 def test_models_share_out_the_same_total(events, purchases):
     rows = touches.attribution_model_comparison(events, purchases).collect()
     got = {row["campaignId"]: tuple(row)[1:] for row in rows}

@@ -222,6 +222,47 @@ def acquisition_cohorts(events: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+# Who is reached twice ------------------------------------------------------
+
+
+def campaign_audience_overlap(events: DataFrame) -> DataFrame:
+    """Users that each pair of campaigns has in common, and their share of the smaller audience.
+
+    Users who opened the app through the same campaigns are counted together
+    first, so pairs are made once per combination of campaigns, not per user.
+    """
+    reached = (
+        extract_attribution_keys(events)
+        .where("userId is not null and campaignId is not null")
+        .groupBy("userId")
+        .agg(F.array_sort(F.collect_set("campaignId")).alias("campaigns"))
+    )
+    combinations = stable(reached.groupBy("campaigns").agg(F.count(F.lit(1)).alias("users")))
+    sizes = (
+        combinations.select(F.explode("campaigns").alias("campaign"), "users")
+        .groupBy("campaign")
+        .agg(F.sum("users").alias("audience"))
+    )
+    shared = (
+        combinations.select("campaigns", "users", F.posexplode("campaigns").alias("place", "campaignA"))
+        .select("campaignA", "users", F.explode(F.expr("slice(campaigns, place + 2, size(campaigns))")).alias("campaignB"))
+        .groupBy("campaignA", "campaignB")
+        .agg(F.sum("users").alias("sharedUsers"))
+    )
+    return (
+        shared.join(sizes.select(F.col("campaign").alias("campaignA"), F.col("audience").alias("usersA")), "campaignA")
+        .join(sizes.select(F.col("campaign").alias("campaignB"), F.col("audience").alias("usersB")), "campaignB")
+        .select(
+            "campaignA",
+            "campaignB",
+            "usersA",
+            "usersB",
+            "sharedUsers",
+            (F.col("sharedUsers") / F.least("usersA", "usersB")).alias("overlapShare"),
+        )
+    )
+
+
 # Who buys most -------------------------------------------------------------
 
 

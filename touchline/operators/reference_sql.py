@@ -617,6 +617,22 @@ LEFT JOIN latest l ON r.purchaseId = l.purchaseId
 GROUP BY s.keyword
 """
 
+CAMPAIGN_AUDIENCE_OVERLAP_SQL = _with(KEYED_EVENTS_CTE) + """,
+reached AS (
+  SELECT DISTINCT campaignId, userId FROM keyed
+  WHERE NOT isPurchase AND userId IS NOT NULL AND campaignId IS NOT NULL
+),
+sizes AS (SELECT campaignId, count(*) AS users FROM reached GROUP BY campaignId),
+shared AS (
+  SELECT a.campaignId AS campaignA, b.campaignId AS campaignB, count(*) AS sharedUsers
+  FROM reached a JOIN reached b ON a.userId = b.userId AND a.campaignId < b.campaignId
+  GROUP BY a.campaignId, b.campaignId
+)
+SELECT campaignA, campaignB, a.users AS usersA, b.users AS usersB, sharedUsers,
+       sharedUsers / least(a.users, b.users) AS overlapShare
+FROM shared JOIN sizes a ON campaignA = a.campaignId JOIN sizes b ON campaignB = b.campaignId
+"""
+
 ACQUISITION_COHORTS_SQL = _with(KEYED_EVENTS_CTE, PURCHASES_CTE) + f""",
 first_open AS (
   SELECT userId, eventTime AS since, campaignId,

@@ -489,6 +489,11 @@ def campaign_open_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audiences.campaign_open_funnel(_events(spark, tables_dir))
 
 
+def campaign_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users that each pair of campaigns has in common."""
+    return audiences.campaign_audience_overlap(_events(spark, tables_dir))
+
+
 def acquisition_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity and spend of the users each campaign brought in, month by month."""
     return audiences.acquisition_cohorts(_events(spark, tables_dir), _purchases(spark, tables_dir))
