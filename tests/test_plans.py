@@ -5,8 +5,9 @@ from __future__ import annotations
 import inspect
 
 import pytest
+from builders import EDGE_EVENTS, EDGE_LEDGER, clickstream, ledger
 
-from touchline.plans import jobs
+from touchline.plans import jobs, refresh
 
 FORBIDDEN = (
     "CartesianProduct",
@@ -41,3 +42,20 @@ def test_sessionize_reads_the_ranked_events_twice_from_storage(spark, tiny):
     # The join back and the slice summary both read the persisted level-1
     # rows, so the clickstream is scanned, parsed and shuffled once.
     assert plan.count("InMemoryTableScan") >= 2
+
+
+def test_writing_jobs_leave_nothing_cached(spark, tmp_path):
+    def cached():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    # Users of its own, so that no other query's cached events are the same.
+    rows = [("only here", *row[1:]) for row in EDGE_EVENTS if row[0] == "a"]
+    events, purchases = clickstream(spark, rows), ledger(spark, EDGE_LEDGER)
+    before = cached()
+    refresh.write_sessions(events, str(tmp_path / "sessions"))
+    refresh.refresh_projection(events, purchases, str(tmp_path / "projection"))
+    assert cached() <= before
+    assert spark.read.parquet(str(tmp_path / "sessions")).count() == 3
+    with pytest.raises(Exception, match="sessionize"):
+        refresh.write_sessions(clickstream(spark, [("u", "e", "purchase", None, "{}")]), str(tmp_path / "bad"))
+    assert cached() <= before

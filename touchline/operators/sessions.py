@@ -35,6 +35,10 @@ the width only trades summary size against slice size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,6 +126,25 @@ def _touch() -> Column:
     )
 
 
+_kept: ContextVar[list[DataFrame] | None] = ContextVar("kept events", default=None)
+
+
+@contextmanager
+def events_released() -> Iterator[None]:
+    """Releases, at the end of the block, the ranked events that session queries made in it keep.
+
+    For jobs that store their result: nothing reads the events again.
+    """
+    kept: list[DataFrame] = []
+    token = _kept.set(kept)
+    try:
+        yield
+    finally:
+        _kept.reset(token)
+        for events in kept:
+            events.unpersist()
+
+
 def sequence_events(
     counted: DataFrame,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
@@ -138,10 +161,14 @@ def sequence_events(
     by default) because two plans read them: the join back and the slice
     summary. They hold ids and flags only, no attribute text, so keeping
     them costs a fraction of scanning and parsing the clickstream again; a
-    lost partition is recomputed from its lineage.
+    lost partition is recomputed from its lineage. Inside ``events_released``
+    they go when the block ends, else with the session.
     """
     keyed = key_events(counted, slice_seconds)
     level1 = rank_within_slices(keyed).persist(storage_level)
+    kept = _kept.get()
+    if kept is not None:
+        kept.append(level1)
     level2 = carry_across_slices(slice_summaries(level1))
     return join_levels(level1, level2)
 

@@ -393,8 +393,9 @@ def projection_ledger_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = tables.ledger(spark, tables_dir)
     refresh.write_sessions(events, f"{root}/sessions")
     stored_sessions = spark.read.parquet(f"{root}/sessions")
-    initial = maintenance.build_projection_by_purchase(events, ledger)
-    overwrite_parquet(initial, f"{root}/projection", [maintenance.BUCKET])
+    with session_ops.events_released():
+        initial = maintenance.build_projection_by_purchase(events, ledger)
+        overwrite_parquet(initial, f"{root}/projection", [maintenance.BUCKET])
     touched = maintenance.merge_ledger(spark, ledger, f"{root}/purchases")
     maintenance.upsert_projection(
         spark, stored_sessions, f"{root}/purchases", f"{root}/projection", touched

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.attribution import attribute_purchases
 from touchline.operators.reports import revenue_order, top_campaigns, top_channels
-from touchline.operators.sessions import sessionize
+from touchline.operators.sessions import events_released, sessionize
 from touchline.schemas import PROJECTION_COLUMNS, PROJECTION_RECORD, hold_to_record
 from touchline.sources.ledger import read_purchases
 from touchline.sources.store import overwrite_parquet
@@ -24,7 +24,8 @@ TOP_CHANNELS_LIMIT = 25
 
 def write_sessions(events: DataFrame, path: str) -> None:
     """Sessionize the clickstream and replace the sessions table at ``path``."""
-    overwrite_parquet(sessionize(events), path)
+    with events_released():
+        overwrite_parquet(sessionize(events), path)
 
 
 def write_purchases(ledger: DataFrame, path: str) -> None:
@@ -42,7 +43,8 @@ def refresh_projection(events: DataFrame, ledger: DataFrame, path: str) -> None:
 
     Fails, leaving no new projection, when sessionizing rejects the input.
     """
-    overwrite_parquet(build_projection(events, ledger), path)
+    with events_released():
+        overwrite_parquet(build_projection(events, ledger), path)
 
 
 def read_projection(spark: SparkSession, path: str) -> DataFrame:
