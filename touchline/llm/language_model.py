@@ -18,7 +18,9 @@ the probabilities of all words, seen or not, still add up to one.
 Counts come from every training text. The ``FREQUENT`` most frequent words
 travel with the tasks; the rest, rare by construction, are looked up by a join.
 
-Odd input: a null or wordless text is scored as its end token alone; a null id
+Odd input: a null or wordless text is scored as its end token alone; texts of any
+length are scored whole; columns other than the id and the text are not read, so
+their names can't clash; an empty table gives an empty result; a null id
 counts as the empty id and belongs to the training texts; repeated rows are
 scored one by one; with no training text, every word has the same probability.
 """
@@ -267,9 +269,11 @@ def _contrast(
     used, to_vectors = _sums(real, up[:, None] * predicted)
     to_bias = _sums(real, up)[1]
     at, place = np.unique(np.concatenate([used, noise]), return_inverse=True)
-    slopes = np.zeros((len(at), predicted.shape[1] + 1), np.float32)
-    np.add.at(slopes, place, np.column_stack([np.vstack([to_vectors, down.T @ predicted]), [*to_bias, *down.sum(axis=0)]]))
-    return up[:, None] * vectors[real] + down @ vectors[noise], (at, slopes[:, :-1]), (at, slopes[:, -1])
+    vector_slopes = np.zeros((len(at), predicted.shape[1]), np.float32)
+    bias_slopes = np.zeros(len(at), np.float32)
+    np.add.at(vector_slopes, place, np.concatenate([to_vectors, down.T @ predicted]))
+    np.add.at(bias_slopes, place, np.concatenate([to_bias, down.sum(axis=0)]))
+    return up[:, None] * vectors[real] + down @ vectors[noise], (at, vector_slopes), (at, bias_slopes)
 
 
 def _batch_symbols(batch: pa.RecordBatch, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
