@@ -118,3 +118,13 @@ def test_passages_without_a_whole_line_and_special_characters(spark):
     assert found[2] == f"{marks} {marks}\n{marks}"
     assert (found[1], found[3], found[4]) == (rows[0][1], rows[2][1], "")
     assert found[5] == rows[4][1]  # a single line, which stands nowhere else
+
+
+def test_filter_on_the_cleaned_text_repeats_no_step(spark):
+    docs = spark.createDataFrame([(1, line("p", 60)), (2, line("p", 60))], "doc_id long, text string")
+
+    def steps(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all")
+
+    result = without_repeats(docs)
+    assert steps(result.where("length(document.text) > 3")) == steps(result) > 0

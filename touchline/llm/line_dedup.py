@@ -250,7 +250,7 @@ def without_repeats(
     given = F.col("document")[text]
     joined = _remaining_lines(joined.withColumn("text", F.when(F.col("cuts").isNotNull(), _escaped(given))))
     cleaned = F.when(F.col("remaining").isNull(), given).otherwise(_restored(F.array_join("remaining", "\n")))
-    return joined.select(
+    result = F.struct(
         F.struct(
             *[
                 (cleaned if name == text else F.col("document")[name]).alias(name)
@@ -262,3 +262,5 @@ def without_repeats(
         .cast("long")
         .alias("n_removed_lines"),
     )
+    # Out of a generator, as a filter on the cleaned text would else repeat all the steps above many times over.
+    return joined.select(F.explode_outer(F.array(result)).alias("result")).select("result.*")
