@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from touchline.operators.events import dedupe_events
 from touchline.plans import jobs
 from touchline.schemas import MissingColumnError
 from touchline.sources import tables
@@ -125,3 +126,12 @@ def test_typed_purchases_names_missing_column(spark, tiny):
 
     with pytest.raises(MissingColumnError, match="isConfirmed"):
         typed_purchases(tables.ledger(spark, tiny).drop("isConfirmed"))
+
+
+def test_dedupe_sorts_no_rows_before_they_are_divided_by_event_id(spark):
+    text = [f"string(id) as {name}" for name in ("eventId", "userId", "eventType", "attributes", "sourceFile")]
+    times = ["timestamp_seconds(id) as eventTime", "timestamp_seconds(id) as receivedAt"]
+    kept = dedupe_events(spark.range(0, 20, numPartitions=4).selectExpr(*text, *times))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.rindex("SortAggregate") < plan.index("Exchange")
+    assert kept.count() == 20
