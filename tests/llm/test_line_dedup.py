@@ -1,6 +1,8 @@
 import random
 
-from touchline.llm.line_dedup import without_repeats
+from pyspark.sql import functions as F
+
+from touchline.llm.line_dedup import shared_lines, without_repeats
 
 
 def line(tag, n):
@@ -128,3 +130,15 @@ def test_filter_on_the_cleaned_text_repeats_no_step(spark):
 
     result = without_repeats(docs)
     assert steps(result.where("length(document.text) > 3")) == steps(result) > 0
+
+
+def test_shared_lines_are_stored_before_texts_are_shuffled(spark):
+    # Words that end in a letter, as lines are also cut after some numbers.
+    p, a, b, c, q = (" ".join(f"{tag}{i}x" for i in range(60)) for tag in "pabcq")
+    texts = [f"{p}\n{a}", f"{p}\n{a}", f"{p}\n{b}", f"{p}\n{c}", q]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = shared_lines(docs.withColumn("hash", F.xxhash64("text")), 50)
+    # Equal texts count once, and no shuffle is left to keep on disk.
+    hashes = {r.hash for r in docs.where("id in (0, 2, 3)").select(F.xxhash64("text").alias("hash")).collect()}
+    assert {r.hash: r.shared for r in found.collect()} == {h: [0] for h in hashes}
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()

@@ -87,14 +87,17 @@ def fingerprints(rows: DataFrame, min_words: int) -> DataFrame:
 def shared_lines(rows: DataFrame, min_words: int) -> DataFrame:
     """Per text the lines of fingerprints that also stand elsewhere, equal texts aside."""
     marks = written(fingerprints(rows, min_words), "fingerprints")
-    place = F.struct("hash", "line")
-    several = marks.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b")
-    return (
+    # Numbers alone, as Spark would have to sort all rows for the least of a struct.
+    ends = [end(name).alias(f"{end.__name__}_{name}") for name in ("hash", "line") for end in (F.min, F.max)]
+    several = marks.groupBy("fingerprint").agg(*ends).where("min_hash < max_hash or min_line < max_line")
+    shared = (
         marks.join(several.select("fingerprint"), "fingerprint", "left_semi")
         .select("hash", F.explode(F.sequence("line", F.col("line") + F.col("span") - 1)).alias("line"))
         .groupBy("hash")
         .agg(F.collect_set("line").alias("shared"))
     )
+    # Stored, so that the shuffles behind it are deleted before those of the texts begin.
+    return written(shared, "shared-lines")
 
 
 def _doubled(length: int) -> list[str]:
