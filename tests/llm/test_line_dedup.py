@@ -142,3 +142,21 @@ def test_shared_lines_are_stored_before_texts_are_shuffled(spark):
     hashes = {r.hash for r in docs.where("id in (0, 2, 3)").select(F.xxhash64("text").alias("hash")).collect()}
     assert {r.hash: r.shared for r in found.collect()} == {h: [0] for h in hashes}
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_of_letters_that_name_a_space_elsewhere(spark):
+    # Made-up texts: "f" alone is a word, though it stands for a form feed after a backslash.
+    passage = line("p", 60)
+    rows = [(1, passage, "x", 1), (2, f"f\nff\n\f\n{passage} end", "x", 1)]
+    assert sorted(cleaned(spark, rows))[1] == (2, "f\nff\n\f\nend", 0)
+
+
+def test_only_shared_lines_and_cuts_stay_stored(spark, tmp_path):
+    # The tables of single runs of words are larger than the texts.
+    spark.conf.set("touchline.store.dir", str(tmp_path))
+    try:
+        rows = [(i, f"{line('p', 60)}\n{line(f'own{i}_', 5)}", "x", 1) for i in range(3)]
+        assert sorted(n for *_, n in cleaned(spark, rows)) == [0, 1, 1]
+    finally:
+        spark.conf.unset("touchline.store.dir")
+    assert sorted(path.name.rsplit("-", 1)[0] for path in tmp_path.iterdir()) == ["cuts", "shared-lines"]

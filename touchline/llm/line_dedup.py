@@ -30,11 +30,13 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.texts import WORD_PATTERN
-from touchline.sources.store import written
+from touchline.sources.store import written, written_for_now
 
 DOC = ["id", "hash"]  # tells documents apart: their id and the hash of their text
 RUN = ["head", "tail"]  # tells runs of words apart: the hashes of their first and last words
@@ -48,7 +50,14 @@ def _lines(text: str) -> str:
     """Expression for the lines of ``text`` that have a word."""
     for end in LINE_ENDS:
         text = f"replace({text}, '{end} ', '{end}\\n')"
-    return f"filter(split({text}, '\\n'), l -> trim(BOTH '\\t\\u000B\\f\\r ' FROM l) != '')"
+    return f"filter(split({text}, '\\n'), l -> trim(BOTH '\\t\\u000B\\u000C\\r ' FROM l) != '')"
+
+
+def _words(line: str) -> str:
+    """Expression for the words of ``line``."""
+    for space in ("\\t", "\\u000B", "\\u000C", "\\r"):
+        line = f"replace({line}, '{space}', ' ')"
+    return f"array_remove(split({line}, ' '), '')"
 
 
 def _first_of_equals(rows: DataFrame) -> DataFrame:
@@ -60,7 +69,7 @@ def _first_of_equals(rows: DataFrame) -> DataFrame:
 def fingerprints(rows: DataFrame, min_words: int) -> DataFrame:
     """Per text (``hash``) its ``fingerprint`` values, and the ``lines`` each was made from."""
     enough, long = max(1, min_words // 3), max(1, min_words // 2)
-    words = "length(l) - length(replace(l, ' ', '')) + 1"
+    words = "octet_length(l) - octet_length(replace(l, ' ', '')) + 1"
     parts = f"transform({_lines('text')}, l -> struct(xxhash64(l) as hash, {words} as n, 1 as span))"
     found = rows.select("hash", F.expr(parts).alias("parts"))
     # Lines that are too short stand together with the next one, three or seven.
@@ -70,90 +79,75 @@ def fingerprints(rows: DataFrame, min_words: int) -> DataFrame:
                 struct(xxhash64(a.hash, b.hash) as hash, a.n + b.n as n, a.span + b.span as span)))
         """
         found = found.withColumn("parts", F.expr(joined))
-    # A window is two neighbouring parts, or one that is long by itself.
+    # A window is two neighbouring parts, or one that is long by itself. One row per part, as Spark compiles steps on
+    # rows. Plain explode makes Spark test the array's size before all steps, which repeats them many times over.
+    lines = "if(size(parts) > 0, sequence(0, size(parts) - 1), null)"
+    found = found.select("hash", "parts", F.explode_outer(F.expr(lines)).alias("line")).where("line is not null")
+    part, next, last = "parts[line]", "get(parts, line + 1)", "get(parts, line - 1)"
     smallest = f"""
-        filter(
-            transform(parts, (p, i) -> if(
-                p.n >= {long} or i = size(parts) - 1 or p.hash <= get(parts, i + 1).hash
-                    or (i > 0 and get(parts, i - 1).n < {long} and p.hash < get(parts, i - 1).hash),
-                struct(p.hash as fingerprint, i as line, p.span as span), null)),
-            p -> p is not null)
+        {part}.n >= {long} or line = size(parts) - 1 or {part}.hash <= {next}.hash
+            or (line > 0 and {last}.n < {long} and {part}.hash < {last}.hash)
     """
-    # Plain explode makes Spark test the array's size before all steps, which repeats them many times over.
-    found = found.select("hash", F.explode_outer(F.expr(smallest)).alias("found")).where("found is not null")
-    return found.select("hash", "found.*")
+    return found.where(smallest).selectExpr("hash", f"{part}.hash as fingerprint", "line", f"{part}.span as span")
 
 
 def shared_lines(rows: DataFrame, min_words: int) -> DataFrame:
     """Per text the lines of fingerprints that also stand elsewhere, equal texts aside."""
-    marks = written(fingerprints(rows, min_words), "fingerprints")
     # Numbers alone, as Spark would have to sort all rows for the least of a struct.
     ends = [end(name).alias(f"{end.__name__}_{name}") for name in ("hash", "line") for end in (F.min, F.max)]
-    several = marks.groupBy("fingerprint").agg(*ends).where("min_hash < max_hash or min_line < max_line")
-    shared = (
-        marks.join(several.select("fingerprint"), "fingerprint", "left_semi")
-        .select("hash", F.explode(F.sequence("line", F.col("line") + F.col("span") - 1)).alias("line"))
-        .groupBy("hash")
-        .agg(F.collect_set("line").alias("shared"))
-    )
-    # Stored, so that the shuffles behind it are deleted before those of the texts begin.
-    return written(shared, "shared-lines")
-
-
-def _doubled(length: int) -> list[str]:
-    """Steps from the hashes of ``words`` to those of the run of ``length`` words from each on."""
-    steps, covered = [], 1
-    while covered < length:
-        by = min(covered, length - covered)
-        later = f"slice(words, {by + 1}, size(words))"
-        steps.append(f"slice(zip_with(words, {later}, (a, b) -> xxhash64(a, b)), 1, greatest(size(words) - {by}, 0))")
-        covered += by
-    return steps
+    with written_for_now(fingerprints(rows, min_words), "fingerprints") as marks:
+        several = marks.groupBy("fingerprint").agg(*ends).where("min_hash < max_hash or min_line < max_line")
+        shared = (
+            marks.join(several.select("fingerprint").hint("shuffle_hash"), "fingerprint", "left_semi")
+            .select("hash", F.explode(F.sequence("line", F.col("line") + F.col("span") - 1)).alias("line"))
+            .groupBy("hash")
+            .agg(F.collect_set("line").alias("shared"))
+        )
+        # Stored, so that the shuffles behind it are deleted before those of the texts begin.
+        return written(shared, "shared-lines")
 
 
 def runs(rows: DataFrame, min_words: int) -> DataFrame:
     """Runs of ``min_words`` words that touch a shared line: document, first word and ``RUN``."""
     seeds = shared_lines(rows, min_words).join(_first_of_equals(rows), "hash")
     seeds = seeds.select(F.col("hash").alias("seed_hash"), F.col("first.id").alias("seed_id"), "shared")
+    # The small side is hashed, so that no text has to be sorted.
+    seeds = seeds.hint("shuffle_hash")
     texts = rows.join(seeds, (F.col("hash") == F.col("seed_hash")) & F.col("id").eqNullSafe(F.col("seed_id")))
     found = texts.dropDuplicates(DOC).select(
-        *DOC,
-        "shared",
-        F.expr(f"transform({_lines('text')}, l -> regexp_extract_all(l, r'{WORD_PATTERN}', 0))").alias("lines"),
+        *DOC, "shared", F.expr(f"transform({_lines('text')}, l -> {_words('l')})").alias("lines")
     )
+    # In order, a shared line's number stands twice; a search per line would take too long in texts of many lines.
+    found = found.withColumn("numbers", F.expr("sort_array(concat(sequence(0, size(lines) - 1), shared))"))
+    twice = """
+        filter(
+            transform(numbers, (n, i) -> if(n = get(numbers, i - 1), null, coalesce(n = get(numbers, i + 1), false))),
+            n -> n is not null)
+    """
     found = found.select(
         *DOC,
         F.expr("flatten(transform(lines, l -> transform(l, w -> xxhash64(w))))").alias("words"),
-        F.expr("flatten(transform(lines, (l, i) -> array_repeat(array_contains(shared, i), size(l))))").alias("near"),
+        F.expr(f"flatten(zip_with(lines, {twice}, (l, n) -> array_repeat(n, size(l))))").alias("near"),
     )
-    *steps, last = _doubled(min_words)
-    for step in steps:
-        found = found.withColumn("words", F.expr(step))
-    found = found.withColumn("words", F.expr(last.replace("xxhash64(a, b)", "struct(a as head, b as tail)")))
+    # One row per run, as Spark compiles steps on rows, but not those on the elements of an array.
+    starts = f"if(size(words) >= {min_words}, sequence(0, size(words) - {min_words}), null)"
+    found = found.select(*DOC, "words", "near", F.explode_outer(F.expr(starts)).alias("start"))
     # Shared lines have so many words together that a run can't reach over them between these places.
     places = [*range(0, min_words, max(1, min_words // 3)), min_words - 1]
-    touches = " or ".join(f"near[i + {place}]" for place in places)
-    touching = f"""
-        filter(
-            transform(words, (w, i) -> if({touches}, struct(i as start, w.head as head, w.tail as tail), null)),
-            r -> r is not null)
-    """
-    found = found.select(*DOC, F.explode_outer(F.expr(touching)).alias("run"))
-    return found.where("run is not null").select(*DOC, "run.*")
+    found = found.where(" or ".join(f"near[start + {place}]" for place in places))
+    half = min_words // 2
+    return found.select(
+        *DOC,
+        "start",
+        F.expr(f"xxhash64(slice(words, start + 1, {half}))").alias("head"),
+        F.expr(f"xxhash64(slice(words, start + 1 + {half}, {min_words - half}))").alias("tail"),
+    )
 
 
-def repeated_passages(rows: DataFrame, min_words: int = 50) -> DataFrame:
-    """Per document its stretches of words (``from``, ``to``) that repeat earlier text, as ``cuts``."""
-    found = written(runs(rows, min_words), "runs")
+def _passages(found: DataFrame, first_places: DataFrame, min_words: int) -> DataFrame:
+    """Per document the stretches that its later runs cover, as ``cuts``."""
     place = F.struct(*DOC, "start")
-    several = (
-        found.groupBy(*RUN)
-        .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("places"))
-        .where("places > 1")
-    )
-    # Stored, so that the join below reads plain rows on both sides and Spark can split a common run's places.
-    several = written(several.drop("places"), "first-places")
-    later = found.join(several, RUN).where(place > F.col("first"))
+    later = found.join(first_places, RUN).where(place > F.col("first"))
     apart = F.col("start") - F.col("first.start")
     overlaps = F.struct(*DOC).eqNullSafe(F.struct("first.id", "first.hash")) & (apart < min_words)
     # Of words that repeat at once, again and again, as many whole rounds stay as make a passage.
@@ -164,19 +158,23 @@ def repeated_passages(rows: DataFrame, min_words: int = 50) -> DataFrame:
         overlaps.alias("joins"),
     )
     merged = """
-        aggregate(array_sort(cuts), cast(array() as array<struct<from: int, to: int>>), (done, c) ->
+        aggregate(sort_array(cuts), cast(array() as array<struct<from: int, to: int>>), (done, c) ->
             if(size(done) > 0 and c.from < element_at(done, -1).to + int(c.joins),
                 if(c.to > element_at(done, -1).to,
                     concat(slice(done, 1, size(done) - 1), array(struct(element_at(done, -1).from as from, c.to as to))),
                     done),
                 concat(done, array(struct(c.from as from, c.to as to)))))
     """
-    passages = (
+    return (
         later.select(*DOC, cut.alias("cut"))
         .groupBy(*DOC)
         .agg(F.collect_list("cut").alias("cuts"))
         .withColumn("cuts", F.expr(merged))
     )
+
+
+def repeated_passages(rows: DataFrame, min_words: int = 50) -> DataFrame:
+    """Per document its stretches of words (``from``, ``to``) that repeat earlier text, as ``cuts``."""
     copied = _first_of_equals(rows).where("copied").select(F.col("hash").alias("first_hash"), "first")
     copies = (
         rows.select(*DOC)
@@ -184,7 +182,16 @@ def repeated_passages(rows: DataFrame, min_words: int = 50) -> DataFrame:
         .select(*DOC, F.expr(f"array(struct(0 as from, {WHOLE} as to))").alias("cuts"))
         .distinct()
     )
-    return written(passages.union(copies), "cuts")
+    with ExitStack() as tables:
+        with written_for_now(runs(rows, min_words), "runs") as found:
+            # Counted first, as Spark has to sort all rows for the least of a struct.
+            several = found.groupBy(*RUN).count().where("count > 1").select(*RUN)
+            repeated = found.join(several.hint("shuffle_hash"), RUN, "left_semi")
+            repeated = tables.enter_context(written_for_now(repeated, "repeated-runs"))
+        first_places = repeated.groupBy(*RUN).agg(F.min(F.struct(*DOC, "start")).alias("first"))
+        # Stored, so that the join reads plain rows on both sides and Spark can split a common run's places.
+        first_places = tables.enter_context(written_for_now(first_places, "first-places"))
+        return written(_passages(repeated, first_places, min_words).union(copies), "cuts")
 
 
 def _escaped(text: Column) -> Column:
@@ -245,7 +252,7 @@ def without_repeats(
     cuts = cuts.withColumnsRenamed({"id": "cut_id", "hash": "cut_hash"})
     rows = docs.select(*hashed, F.struct(*[docs[name] for name in docs.columns]).alias("document"))
     joined = rows.join(
-        cuts, (F.col("hash") == F.col("cut_hash")) & F.col("id").eqNullSafe(F.col("cut_id")), "left"
+        cuts.hint("shuffle_hash"), (F.col("hash") == F.col("cut_hash")) & F.col("id").eqNullSafe(F.col("cut_id")), "left"
     )
     # Copies of a text too short to be a passage stay.
     long_enough = F.regexp_count(F.col("document")[text], F.lit(WORD_PATTERN)) >= min_words
