@@ -14,6 +14,7 @@ from touchline.operators.attribution import attribute_purchases
 from touchline.operators.reports import campaign_revenue, top_channels
 from touchline.operators.sessions import sessionize
 from touchline.sources.ledger import read_purchases
+from touchline.sources.store import stable
 from touchline.streaming.attribution import StreamingAttribution
 from touchline.streaming.ingest import ShardStreamLoader
 
@@ -99,6 +100,55 @@ def test_incremental_sessions_follow_late_events(spark, scratch_dir):
     assert as_multiset(state.sessions().collect()) == expected
 
 
+def test_a_batch_is_parsed_once_and_only_users_are_checkpointed(spark, scratch_dir, monkeypatch):
+    from touchline.streaming import session_state
+
+    kept = []
+
+    def checkpointed(df):
+        kept.append(stable(df))
+        return kept[-1]
+
+    monkeypatch.setattr(session_state, "stable", checkpointed)
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            scans.add(1)
+            yield row
+
+    events = clickstream(spark, EDGE_EVENTS)
+    state = session_state.IncrementalSessions(spark, scratch_dir, buckets=4)
+    for n in range(2):
+        state.apply(spark.createDataFrame(events.rdd.mapPartitions(counted), events.schema), f"b{n}")
+    assert scans.value == 2 * len(EDGE_EVENTS)
+    users = {e[0] for e in EDGE_EVENTS if e[2] in ("app_open", "purchase")}
+    assert kept and all(df.count() == len(users) for df in kept)
+
+
+def test_incremental_sessions_with_equal_events_and_no_users(spark, scratch_dir):
+    from touchline.streaming.session_state import IncrementalSessions
+
+    # Made up: events without a user, an event that comes twice, a purchase without an id.
+    opened = "{'campaign_id': 'spring', 'channel_id': 'ads'}"
+    waves = [
+        [(None, "n2", "purchase", "2024-03-02 09:00:00", "{'purchase_id': 'p1'}"),
+         ("", "n3", "purchase", "2024-03-02 09:00:00", "{}")],
+        [("", "n4", "search_product", "2024-03-02 09:00:00", None)],
+        [(None, "n1", "app_open", "2024-03-01 09:00:00", opened),
+         (None, "n1", "app_open", "2024-03-01 09:00:00", opened),
+         (None, "n2", "purchase", "2024-03-02 09:00:00", "{'purchase_id': 'p1'}")],
+        [(None, "n0", "purchase", "2000-01-01 00:00:00", "{'purchase_id': 'p0'}"),
+         ("", "n5", "app_open", "2024-03-09 09:00:00", opened)],
+    ]
+    state = IncrementalSessions(spark, scratch_dir, buckets=4)
+    assert [bool(state.apply(clickstream(spark, wave), f"b{n}")) for n, wave in enumerate(waves)] == [
+        True, False, True, True
+    ]
+    whole = clickstream(spark, [event for wave in waves for event in wave])
+    assert as_multiset(state.sessions().collect()) == as_multiset(sessionize(whole).collect())
+
+
 def test_incremental_sessions_on_the_given_clickstream(spark, tiny, scratch_dir):
     from touchline.sources import tables
     from touchline.streaming.session_state import IncrementalSessions

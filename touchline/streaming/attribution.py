@@ -14,7 +14,7 @@ user buckets the batch touches:
    first time slice the new events touch (``session_state``), with the
    same skew-safe two-level scan as the batch job;
 3. buckets whose sessions carry a purchase id with new ledger records are
-   added (found through an index of purchase ids by purchase bucket), and the projection of every touched bucket is rebuilt from its
+   added, and the projection of every touched bucket is rebuilt from its
    sessions and the ledger records of their purchase ids, reading only the
    ledger partitions of those ids' purchase buckets;
 4. per-bucket partial aggregates for the campaign and channel reports are
@@ -39,9 +39,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from touchline.operators.events import is_attribution_event
 from touchline.operators.reports import _leading_channel
 from touchline.sources.store import BUCKET, DEFAULT_BUCKETS, path_exists, purchase_bucket
-from touchline.schemas import PROJECTION_COLUMNS, REVENUE_TYPE, SESSION_COLUMNS
+from touchline.schemas import CLICKSTREAM_COLUMNS, PROJECTION_COLUMNS, REVENUE_TYPE, SESSION_COLUMNS
 from touchline.sources.ledger import read_purchases
 from touchline.sources.store import overwrite_partitions
 from touchline.streaming.session_state import IncrementalSessions
@@ -105,8 +106,12 @@ class StreamingAttribution:
                 reader = reader.option("maxFilesPerTrigger", files_per_batch)
             return reader.parquet(path)
 
-        events = source(EVENT_SCHEMA, self.events_landing).select(
-            F.lit("event").alias(_KIND), *[f.name for f in EVENT_SCHEMA.fields]
+        # A micro-batch takes no filters or columns into its scan, so events are narrowed here.
+        # Those without a time stay, as sessionizing fails on them.
+        events = (
+            source(EVENT_SCHEMA, self.events_landing)
+            .where(is_attribution_event() | F.col("eventTime").isNull())
+            .select(F.lit("event").alias(_KIND), *CLICKSTREAM_COLUMNS)
         )
         if self.ledger_landing is None:
             return events
@@ -131,6 +136,9 @@ class StreamingAttribution:
         return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
 
     def _process(self, batch: DataFrame, epoch_id: int) -> None:
+        if self.ledger_landing is None:  # read once
+            self._apply(batch, epoch_id)
+            return
         batch = batch.persist()
         try:
             self._apply(batch, epoch_id)
@@ -138,9 +146,7 @@ class StreamingAttribution:
             batch.unpersist()
 
     def _apply(self, batch: DataFrame, epoch_id: int) -> None:
-        events = batch.where(F.col(_KIND) == "event").select(
-            *[f.name for f in EVENT_SCHEMA.fields]
-        )
+        events = batch.where(F.col(_KIND) == "event").select(*CLICKSTREAM_COLUMNS)
         event_buckets = self.sessionizer.apply(events, str(epoch_id))
 
         touched = set(event_buckets)
@@ -153,7 +159,7 @@ class StreamingAttribution:
             new_ids = records.where(F.col("purchaseId").isNotNull()).select("purchaseId").distinct()
             if new_ids.limit(1).count():
                 overwrite_partitions(records, self.ledger_path, [_PURCHASE_BUCKET, _EPOCH])
-                touched |= set(self.sessionizer.owner_buckets(new_ids))
+                touched |= set(self.sessionizer.owner_buckets(new_ids, event_buckets))
         if not touched or not path_exists(self.spark, self.sessions_path):
             return
         self._rebuild(sorted(touched))

@@ -10,17 +10,19 @@ first slice its new events touch, and:
 * the user's events from the cut on (the suffix) are read back (events are
   stored by user bucket and week, so older weeks are pruned) and ranked
   within their slices;
-* the summaries before the cut stay; with the suffix's new summaries they
-  give, per slice, the purchases and last touch carried in from earlier
-  slices (one row per active slice, small even for the busiest device);
+* the summaries before the cut stay and are added up to one row per user;
+  with the suffix's new summaries it gives, per slice, the purchases and last
+  touch carried in from earlier slices (one row per active slice of the
+  suffix, small even for the busiest device);
 * the suffix's session rows replace the user's old rows from the cut on,
   and the user's other rows and all other users' rows stay.
 
-So a batch costs in proportion to the suffixes it touches, not to the
-history of the users it touches. Every state table is rewritten per bucket
-from a checkpointed result (dynamic partition overwrite); the batch's own
-events are written under its batch id, so a replayed batch reproduces the
-same tables.
+So a batch ranks the suffixes it touches, not the history of the users it
+touches. Its events are first stored under its batch id, so a replayed batch
+reproduces the same tables, and everything after that reads them back by
+column. Summaries and sessions are rewritten per bucket by dynamic partition
+overwrite, which replaces the old files once all new ones are written, so a
+rewrite can read the table that it replaces.
 """
 
 from __future__ import annotations
@@ -45,16 +47,15 @@ from touchline.schemas import SESSION_COLUMNS
 from touchline.sources.store import (
     BUCKET,
     DEFAULT_BUCKETS,
+    bucket_values,
     overwrite_partitions,
     path_exists,
-    purchase_bucket,
     stable,
     user_bucket,
 )
 
 DAY = "day"
 BATCH = "batch"
-PURCHASE_BUCKET = "purchaseBucket"
 _CUT = "_cut"
 
 _EVENT_COLUMNS = [
@@ -67,15 +68,6 @@ _EVENT_COLUMNS = [
     "channelId",
     "purchaseId",
 ]
-_SUMMARY_COLUMNS = [*_KEY, _SLICE, "_slicePurchases", "_sliceLastTouch", BUCKET]
-_SESSION_STATE_COLUMNS = [
-    "userId",
-    "seq",
-    "isTail",
-    *SESSION_COLUMNS,
-    *_KEY,
-    BUCKET,
-]
 
 
 class IncrementalSessions:
@@ -99,16 +91,16 @@ class IncrementalSessions:
         self.events_path = f"{self.root}/events"
         self.summaries_path = f"{self.root}/summaries"
         self.sessions_path = f"{self.root}/sessions"
-        self.index_path = f"{self.root}/purchase_index"
 
     def _day(self, slice_col) -> F.Column:
         """Time partition of a slice: ``days_per_partition`` days per partition."""
         return F.floor(slice_col / F.lit(self.slices_per_partition)).cast("long")
 
-    def _read(self, path: str, touched: list[int]) -> DataFrame | None:
+    def _stored(self, path: str, like: DataFrame) -> DataFrame:
+        """The table at ``path`` with the columns of ``like``; empty before it is first written."""
         if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+            return like.limit(0)
+        return self.spark.read.schema(like.schema).parquet(path)
 
     def apply(self, events: DataFrame, batch_id: str) -> list[int]:
         """Fold new raw events into the state; returns the user buckets touched.
@@ -121,37 +113,31 @@ class IncrementalSessions:
             *_KEY,
             _SLICE,
             user_bucket(self.buckets).alias(BUCKET),
+            self._day(F.col(_SLICE)).alias(DAY),
+            F.lit(batch_id).alias(BATCH),
         )
-        keyed = stable(keyed.select("*", self._day(F.col(_SLICE)).alias(DAY)))
-        touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
+        # The raw events are read and parsed only here; all else reads the stored columns it needs.
+        overwrite_partitions(keyed, self.events_path, [BUCKET, DAY, BATCH])
+        stored = self._stored(self.events_path, keyed)
+        new = stored.where(F.col(BATCH) == batch_id)
+
+        cuts = stable(new.groupBy(*_KEY, BUCKET).agg(F.min(_SLICE).alias(_CUT)))
+        touched, first_slice = cuts.agg(
+            F.sort_array(F.collect_set(BUCKET)), F.min(_CUT)
+        ).first()
         if not touched:
             return []
-        overwrite_partitions(
-            keyed.select(*_EVENT_COLUMNS, *_KEY, _SLICE, BUCKET, DAY, F.lit(batch_id).alias(BATCH)),
-            self.events_path,
-            [BUCKET, DAY, BATCH],
-        )
-
-        # Which user bucket owns each purchase id never changes once its
-        # event has arrived, so the index only grows.
-        owners = keyed.where(F.col("isPurchase") & F.col("purchaseId").isNotNull()).select(
-            "purchaseId",
-            F.col(BUCKET).alias("userBucket"),
-            purchase_bucket(self.buckets).alias(PURCHASE_BUCKET),
-            F.lit(batch_id).alias(BATCH),
-        )
-        overwrite_partitions(owners, self.index_path, [PURCHASE_BUCKET, BATCH])
-
-        cuts = stable(keyed.groupBy(*_KEY).agg(F.min(_SLICE).alias(_CUT)))
-        first_day = cuts.select(self._day(F.min(_CUT))).first()[0]
-        stored = self.spark.read.parquet(self.events_path).where(
-            F.col(BUCKET).isin(touched) & (F.col(DAY) >= F.lit(first_day))
-        )
-        suffix = (
-            stored.join(cuts, on=_KEY, how="inner")
+        cuts = cuts.drop(BUCKET)
+
+        first_day = first_slice // self.slices_per_partition
+        # New events are never before their user's cut, so only older ones are joined with it.
+        older = (
+            stored.where(F.col(BUCKET).isin(touched) & (F.col(DAY) >= first_day))
+            .where(F.col(BATCH) != batch_id)
+            .join(cuts, on=_KEY, how="inner")
             .where(F.col(_SLICE) >= F.col(_CUT))
-            .select(*_EVENT_COLUMNS)
         )
+        suffix = new.select(*_EVENT_COLUMNS).unionByName(older.select(*_EVENT_COLUMNS))
         level1 = rank_within_slices(key_events(suffix, self.slice_seconds))
         level1 = level1.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -161,68 +147,57 @@ class IncrementalSessions:
         return touched
 
     def _fold(self, level1: DataFrame, cuts: DataFrame, touched: list[int]) -> None:
-        new_summaries = slice_summaries(level1).select(
+        fresh_summaries = slice_summaries(level1)
+        summaries = fresh_summaries.select(
             "*", user_bucket(self.buckets, F.when(~F.col(_KEY[1]), F.col(_KEY[0]))).alias(BUCKET)
         )
-        old = self._read(self.summaries_path, touched)
-        kept = None
-        if old is not None:
-            kept = (
-                old.join(cuts, on=_KEY, how="left")
-                .where(F.col(_CUT).isNull() | (F.col(_SLICE) < F.col(_CUT)))
-                .select(*_SUMMARY_COLUMNS)
+        old_summaries = self._stored(self.summaries_path, summaries).where(
+            F.col(BUCKET).isin(touched)
+        )
+        # All that a suffix needs of its user's earlier slices, as if they were one.
+        earlier = (
+            old_summaries.join(cuts, on=_KEY, how="inner")
+            .where(F.col(_SLICE) < F.col(_CUT))
+            .groupBy(*_KEY)
+            .agg(
+                F.max(_SLICE).alias(_SLICE),
+                F.sum("_slicePurchases").alias("_slicePurchases"),
+                F.max_by("_sliceLastTouch", _SLICE).alias("_sliceLastTouch"),
             )
-        summaries = new_summaries.select(*_SUMMARY_COLUMNS)
-        if kept is not None:
-            summaries = kept.unionByName(summaries)
-        summaries = stable(summaries)
-        overwrite_partitions(summaries, self.summaries_path, [BUCKET])
-
-        affected = summaries.join(cuts.select(*_KEY), on=_KEY, how="left_semi")
-        level2 = carry_across_slices(affected)
-        fresh = session_rows(join_levels(level1, level2)).select(
+        )
+        affected = stable(cuts.join(earlier, on=_KEY, how="left"))
+        kept_summaries = old_summaries.join(cuts, on=_KEY, how="left").where(
+            F.col(_CUT).isNull() | (F.col(_SLICE) < F.col(_CUT))
+        )
+        overwrite_partitions(
+            kept_summaries.drop(_CUT).unionByName(summaries), self.summaries_path, [BUCKET]
+        )
+
+        earlier = affected.where(F.col(_SLICE).isNotNull()).drop(_CUT)
+        level2 = carry_across_slices(fresh_summaries.unionByName(earlier))
+        sessions = session_rows(join_levels(level1, level2)).select(
             "*",
             F.coalesce(F.col("userId"), F.lit("")).alias(_KEY[0]),
             F.col("userId").isNull().alias(_KEY[1]),
-        ).select("*", user_bucket(self.buckets).alias(BUCKET))
-
-        sessions = fresh.select(*_SESSION_STATE_COLUMNS)
-        old_sessions = self._read(self.sessions_path, touched)
-        if old_sessions is not None:
-            prefix = (
-                summaries.join(cuts, on=_KEY, how="inner")
-                .where(F.col(_SLICE) < F.col(_CUT))
-                .groupBy(*_KEY)
-                .agg(F.sum("_slicePurchases").alias("_prefixPurchases"))
-            )
-            untouched_users = old_sessions.join(cuts.select(*_KEY), on=_KEY, how="left_anti")
-            kept_prefix = (
-                old_sessions.join(prefix, on=_KEY, how="inner")
-                .where(~F.col("isTail") & (F.col("seq") <= F.col("_prefixPurchases")))
-            )
-            sessions = (
-                untouched_users.select(*_SESSION_STATE_COLUMNS)
-                .unionByName(kept_prefix.select(*_SESSION_STATE_COLUMNS))
-                .unionByName(sessions)
-            )
-        overwrite_partitions(stable(sessions), self.sessions_path, [BUCKET])
-
-    def owner_buckets(self, purchase_ids: DataFrame) -> list[int]:
-        """User buckets holding sessions of the given purchase ids.
+            user_bucket(self.buckets).alias(BUCKET),
+        )
+        # Other users keep all their rows, affected ones the sessions closed before their cut.
+        closed_before = F.coalesce(F.col("_slicePurchases"), F.lit(0))
+        kept_sessions = (
+            self._stored(self.sessions_path, sessions)
+            .where(F.col(BUCKET).isin(touched))
+            .join(affected.select(*_KEY, _CUT, "_slicePurchases"), on=_KEY, how="left")
+            .where(F.col(_CUT).isNull() | (~F.col("isTail") & (F.col("seq") <= closed_before)))
+            .select(*sessions.columns)
+        )
+        overwrite_partitions(kept_sessions.unionByName(sessions), self.sessions_path, [BUCKET])
 
-        Reads only the index partitions of those ids' purchase buckets.
-        """
-        if not path_exists(self.spark, self.index_path):
-            return []
-        keyed = purchase_ids.select("purchaseId", purchase_bucket(self.buckets).alias(PURCHASE_BUCKET))
-        wanted = sorted(r[0] for r in keyed.select(PURCHASE_BUCKET).distinct().collect())
-        if not wanted:
+    def owner_buckets(self, purchase_ids: DataFrame, known: list[int]) -> list[int]:
+        """User buckets, besides the ``known`` ones, with sessions of the given purchase ids."""
+        if len(known) == self.buckets or not path_exists(self.spark, self.sessions_path):
             return []
-        index = self.spark.read.parquet(self.index_path).where(
-            F.col(PURCHASE_BUCKET).isin(wanted)
-        )
-        owners = index.join(keyed, on=[PURCHASE_BUCKET, "purchaseId"], how="left_semi")
-        return sorted(r[0] for r in owners.select("userBucket").distinct().collect())
+        others = self.spark.read.parquet(self.sessions_path).where(~F.col(BUCKET).isin(known))
+        return bucket_values(others.join(purchase_ids, on="purchaseId", how="left_semi"))
 
     def sessions(self) -> DataFrame:
         return self.spark.read.parquet(self.sessions_path).select(*SESSION_COLUMNS)
