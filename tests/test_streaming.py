@@ -14,7 +14,7 @@ from touchline.operators.attribution import attribute_purchases
 from touchline.operators.reports import campaign_revenue, top_channels
 from touchline.operators.sessions import sessionize
 from touchline.sources.ledger import read_purchases
-from touchline.sources.store import stable
+from touchline.sources.store import overwrite_partitions, stable
 from touchline.streaming.attribution import StreamingAttribution
 from touchline.streaming.ingest import ShardStreamLoader
 
@@ -68,6 +68,36 @@ def test_streaming_attribution_matches_batch_after_restart(spark, scratch_dir):
     assert as_multiset(job.top_channels().collect()) == as_multiset(top_channels(batch_projection).collect())
 
 
+def _batch(spark, events, records):
+    """A micro-batch of both streams."""
+    billed = ledger(spark, records).withColumn("recordedAt", F.lit("2024-05-01").cast("timestamp"))
+    return clickstream(spark, events).select(F.lit("event").alias("_kind"), "*").unionByName(
+        billed.select(F.lit("ledger").alias("_kind"), "*"), allowMissingColumns=True
+    )
+
+
+def test_a_projection_is_rebuilt_from_one_read_of_each_side(spark, scratch_dir, monkeypatch):
+    from touchline.streaming import attribution
+
+    reads = []
+
+    def write(df, path, partition_by):
+        if path.endswith("/projection"):
+            reads.append(df._jdf.queryExecution().analyzed().collectLeaves().size())
+        overwrite_partitions(df, path, partition_by)
+
+    monkeypatch.setattr(attribution, "overwrite_partitions", write)
+    job = StreamingAttribution(spark, "", scratch_dir, "ledger", buckets=4)
+    no_id = (None, "2024-03-01 09:00:00", "1.00", True)
+    job._process(_batch(spark, EDGE_EVENTS, EDGE_LEDGER[:3]), 0)
+    job._process(_batch(spark, [], [*EDGE_LEDGER[3:], no_id]), 1)
+    job._process(_batch(spark, [], [no_id]), 2)
+    assert reads == [2, 2]
+    billed = read_purchases(ledger(spark, EDGE_LEDGER))
+    expected = attribute_purchases(sessionize(clickstream(spark, EDGE_EVENTS)), billed)
+    assert as_multiset(job.projection().collect()) == as_multiset(expected.collect())
+
+
 def test_replayed_batch_changes_nothing(spark, scratch_dir):
     events = clickstream(spark, EDGE_EVENTS).withColumn("receivedAt", F.col("eventTime"))
     job = StreamingAttribution(spark, os.path.join(scratch_dir, "none"), os.path.join(scratch_dir, "state"), buckets=4)

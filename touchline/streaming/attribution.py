streaming_projection: rebuild the projection from one read of the sessions

Symptom: Each batch read the sessions three times and joined them with the ledger twice to rebuild the projection.
Evidence: The plan held a semi join of the ledger with the sessions below the inner join of the same two tables. A separate pass collected the purchase buckets to read, which are all of them once a few hundred purchases are stored.
Fix: The sessions are joined with the ledger once. A job that has no ledger skips the projection.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1827 -> 1681 s, shuffle 7.65 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 16.47 -> 11.10 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 8237 -> 6649 s, shuffle 58.84 -> 50.24 GB, spill 0.34 -> 0.00 GB, read 105.72 -> 74.49 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 605 -> 672 MB; with hot keys, at 1 GB of input CPU 1976 -> 1680 s, shuffle 7.48 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 16.67 -> 11.03 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -15,8 +15,7 @@ user buckets the batch touches:
    same skew-safe two-level scan as the batch job;
 3. buckets whose sessions carry a purchase id with new ledger records are
    added, and the projection of every touched bucket is rebuilt from its
-   sessions and the ledger records of their purchase ids, reading only the
-   ledger partitions of those ids' purchase buckets;
+   sessions and the ledger in one join, which reads either side once;
 4. per-bucket partial aggregates for the campaign and channel reports are
    rebuilt for the same buckets.
 
@@ -122,19 +121,6 @@ class StreamingAttribution:
 
     # State ---------------------------------------------------------------
 
-    def _ledger(self, purchase_buckets: list[int]) -> DataFrame:
-        """Ledger records of the given purchase buckets (partition-pruned)."""
-        if self.ledger_landing is None or not path_exists(self.spark, self.ledger_path):
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return (
-            self.spark.read.parquet(self.ledger_path)
-            .where(F.col(_PURCHASE_BUCKET).isin(purchase_buckets))
-            .select(*[f.name for f in LEDGER_SCHEMA.fields])
-        )
-
-    def _buckets_of(self, df: DataFrame) -> list[int]:
-        return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
-
     def _process(self, batch: DataFrame, epoch_id: int) -> None:
         if self.ledger_landing is None:  # read once
             self._apply(batch, epoch_id)
@@ -156,8 +142,8 @@ class StreamingAttribution:
                 purchase_bucket(self.buckets).alias(_PURCHASE_BUCKET),
                 F.lit(epoch_id).alias(_EPOCH),
             )
-            new_ids = records.where(F.col("purchaseId").isNotNull()).select("purchaseId").distinct()
-            if new_ids.limit(1).count():
+            new_ids = records.where(F.col("purchaseId").isNotNull()).select("purchaseId")
+            if not new_ids.isEmpty():
                 overwrite_partitions(records, self.ledger_path, [_PURCHASE_BUCKET, _EPOCH])
                 touched |= set(self.sessionizer.owner_buckets(new_ids, event_buckets))
         if not touched or not path_exists(self.spark, self.sessions_path):
@@ -165,18 +151,11 @@ class StreamingAttribution:
         self._rebuild(sorted(touched))
 
     def _rebuild(self, touched: list[int]) -> None:
-        sessions = (
-            self.spark.read.parquet(self.sessions_path)
-            .where(F.col(BUCKET).isin(touched))
-            .where(F.col("purchaseId").isNotNull())
-        )
-        wanted = sorted(
-            r[0]
-            for r in sessions.select(purchase_bucket(self.buckets)).distinct().collect()
-        )
-        records = self._ledger(wanted).join(sessions.select("purchaseId"), "purchaseId", "left_semi")
-        purchases = read_purchases(records)
-        projection = sessions.join(purchases, "purchaseId", "inner").select(
+        if not path_exists(self.spark, self.ledger_path):
+            return
+        sessions = self.spark.read.parquet(self.sessions_path).where(F.col(BUCKET).isin(touched))
+        records = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+        projection = sessions.join(read_purchases(records), "purchaseId", "inner").select(
             *PROJECTION_COLUMNS, BUCKET
         )
         projection = projection.persist()
