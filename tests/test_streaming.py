@@ -98,6 +98,28 @@ def test_a_projection_is_rebuilt_from_one_read_of_each_side(spark, scratch_dir,
     assert as_multiset(job.projection().collect()) == as_multiset(expected.collect())
 
 
+def test_both_reports_come_from_one_table_that_older_stores_get_whole(spark, scratch_dir, monkeypatch):
+    from touchline.streaming import attribution
+
+    written = []
+
+    def write(df, path, partition_by):
+        written.append(path)
+        overwrite_partitions(df, path, partition_by)
+
+    monkeypatch.setattr(attribution, "overwrite_partitions", write)
+    job = StreamingAttribution(spark, "", scratch_dir, "ledger", buckets=4)
+    job._process(_batch(spark, EDGE_EVENTS, EDGE_LEDGER), 0)
+    assert len(written) == 3  # the ledger, the projection and the reports' table
+    # A store without the table gets it for all buckets, though one new record changes one.
+    job.partials_path = f"{scratch_dir}/partials/new"
+    job._process(_batch(spark, [], EDGE_LEDGER[:1]), 1)
+    billed = read_purchases(ledger(spark, [*EDGE_LEDGER, EDGE_LEDGER[0]]))
+    whole = attribute_purchases(sessionize(clickstream(spark, EDGE_EVENTS)), billed)
+    assert as_multiset(job.campaign_revenue().collect()) == as_multiset(campaign_revenue(whole).collect())
+    assert as_multiset(job.top_channels().collect()) == as_multiset(top_channels(whole).collect())
+
+
 def test_replayed_batch_changes_nothing(spark, scratch_dir):
     events = clickstream(spark, EDGE_EVENTS).withColumn("receivedAt", F.col("eventTime"))
     job = StreamingAttribution(spark, os.path.join(scratch_dir, "none"), os.path.join(scratch_dir, "state"), buckets=4)

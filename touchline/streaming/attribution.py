streaming_top_channels: count for both reports in one pass

Symptom: After each batch the new projection rows were grouped, shuffled and written twice, once for the revenue report and once for the channel report.
Evidence: The event log showed two jobs of equal length per batch over the same cached rows, each with its own shuffle and table.
Fix: One table by bucket, campaign and channel holds the session counts and the confirmed revenue; both reports read it. Stores kept by earlier versions get it for all buckets with the next batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2008 -> 1737 s, shuffle 7.66 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 16.36 -> 10.93 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 8397 -> 6629 s, shuffle 58.84 -> 50.24 GB, spill 0.33 -> 0.00 GB, read 104.73 -> 73.50 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 581 -> 672 MB; with hot keys, at 1 GB of input CPU 1874 -> 1613 s, shuffle 7.67 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 17.40 -> 10.87 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -16,8 +16,8 @@ user buckets the batch touches:
 3. buckets whose sessions carry a purchase id with new ledger records are
    added, and the projection of every touched bucket is rebuilt from its
    sessions and the ledger in one join, which reads either side once;
-4. per-bucket partial aggregates for the campaign and channel reports are
-   rebuilt for the same buckets.
+4. per-bucket partial aggregates by campaign and channel, which serve both
+   reports, are rebuilt for the same buckets.
 
 The reports read the partials, which are summed across buckets: a campaign's
 revenue row is updated in place by replacing the partials of the buckets
@@ -92,8 +92,7 @@ class StreamingAttribution:
         self.sessionizer = IncrementalSessions(spark, f"{self.root}/state/sessions", buckets)
         self.sessions_path = self.sessionizer.sessions_path
         self.projection_path = f"{self.root}/projection"
-        self.campaign_partials_path = f"{self.root}/partials/campaigns"
-        self.channel_partials_path = f"{self.root}/partials/channels"
+        self.partials_path = f"{self.root}/partials/campaign_channels"
         self.checkpoint_path = f"{self.root}/_checkpoint"
 
     # Input ---------------------------------------------------------------
@@ -158,19 +157,23 @@ class StreamingAttribution:
         projection = sessions.join(read_purchases(records), "purchaseId", "inner").select(
             *PROJECTION_COLUMNS, BUCKET
         )
+        # Stores kept by earlier versions have projection buckets, but not the table of partials.
+        fill = path_exists(self.spark, self.projection_path) and not path_exists(
+            self.spark, self.partials_path
+        )
         projection = projection.persist()
         try:
             overwrite_partitions(projection, self.projection_path, [BUCKET])
-            campaigns = (
-                projection.where(F.col("isConfirmed"))
-                .groupBy(BUCKET, "campaignId")
-                .agg(F.sum("billingCost").alias("revenue"))
-            )
-            overwrite_partitions(campaigns, self.campaign_partials_path, [BUCKET])
-            channels = projection.groupBy(BUCKET, "campaignId", "channelId").agg(
-                F.count("sessionId").alias("sessions")
+            changed = projection
+            if fill:
+                changed = self.spark.read.schema(projection.schema).parquet(self.projection_path)
+            confirmed = F.col("isConfirmed")
+            partials = changed.groupBy(BUCKET, "campaignId", "channelId").agg(
+                F.count("sessionId").alias("sessions"),
+                F.count_if(confirmed).alias("confirmed"),
+                F.sum(F.when(confirmed, F.col("billingCost"))).alias("revenue"),
             )
-            overwrite_partitions(channels, self.channel_partials_path, [BUCKET])
+            overwrite_partitions(partials, self.partials_path, [BUCKET])
         finally:
             projection.unpersist()
 
@@ -201,7 +204,8 @@ class StreamingAttribution:
     def campaign_revenue(self) -> DataFrame:
         """Confirmed revenue per campaign, summed from the per-bucket partials."""
         return (
-            self.spark.read.parquet(self.campaign_partials_path)
+            self.spark.read.parquet(self.partials_path)
+            .where(F.col("confirmed") > 0)
             .groupBy("campaignId")
             .agg(F.sum("revenue").cast(REVENUE_TYPE).alias("confirmedRevenue"))
         )
@@ -209,7 +213,7 @@ class StreamingAttribution:
     def top_channels(self) -> DataFrame:
         """Leading channel per campaign, from the per-bucket session counts."""
         counts = (
-            self.spark.read.parquet(self.channel_partials_path)
+            self.spark.read.parquet(self.partials_path)
             .groupBy("campaignId", "channelId")
             .agg(F.sum("sessions").alias("uniqueSessions"))
         )
